@@ -5,8 +5,9 @@ accepts a pair when neither end is taken yet. The same answer comes out of
 rounds of a parallel rule: accept every pair that is the best of its left end
 by (distance, right key) and the best of its right end by (distance, left
 key); drop every pair touching an accepted end; repeat. Each round accepts at
-least the globally shortest remaining pair, so the loop ends, and each round
-is two hash aggregates and two anti-joins, which partition on the keys.
+least the globally shortest remaining pair, so the loop ends. A round is two
+hash aggregates (with map-side partial aggregation) and two joins on the
+keys; no key's pairs are ever gathered in one place.
 
 This is how a competing record evicts a farther incumbent: the incumbent
 simply loses its pair and tries its next candidate in a later round.
@@ -23,6 +24,31 @@ MAX_ROUNDS = 10_000
 """Safety cap on assignment rounds; hitting it is an error, never a partial
 answer."""
 
+OPEN, DROPPED = 0, -1
+
+
+def _round(pairs: DataFrame, lk: str, rk: str, d: str, rnd: int) -> DataFrame:
+    """Tag every pair: accepted in this round (``round`` = rnd), dropped
+    because an end was taken (-1) or still open (0)."""
+    best_left = pairs.groupBy(lk).agg(
+        F.min(F.struct(F.col(d), F.col(rk))).alias("_b")
+    ).select(lk, F.col(f"_b.{rk}").alias(rk))
+    best_right = pairs.groupBy(rk).agg(
+        F.min(F.struct(F.col(d), F.col(lk))).alias("_b")
+    ).select(F.col(f"_b.{lk}").alias(lk), rk)
+    acc = best_left.join(best_right, [lk, rk], "inner")
+    # Each accepted pair marks its two ends; a pair is accepted itself only
+    # when its left end was taken together with this very right end.
+    taken_l = acc.select(lk, F.col(rk).alias("_partner"))
+    taken_r = acc.select(rk, F.lit(True).alias("_tr"))
+    tagged = pairs.join(taken_l, lk, "left").join(taken_r, rk, "left")
+    state = (
+        F.when(F.col("_partner") == F.col(rk), F.lit(rnd))
+        .when(F.col("_partner").isNotNull() | F.col("_tr").isNotNull(), F.lit(DROPPED))
+        .otherwise(F.lit(OPEN))
+    )
+    return tagged.select(lk, rk, d, state.alias("round"))
+
 
 def assign_exclusive(
     pairs: DataFrame,
@@ -36,43 +62,38 @@ def assign_exclusive(
     """Greedy one-to-one matching of ``pairs``.
 
     Returns the accepted pairs with ``left_key``, ``right_key``,
-    ``distance`` and ``round`` (1-based round that accepted the pair). Every
-    round's tables are written under ``scratch`` so the lineage stays short;
-    the driver only ever sees whether pairs remain.
+    ``distance`` and ``round`` (1-based round that accepted the pair).
+    ``pairs`` may be lazy: the first round reads it once and writes every
+    pair with its state, so ``round_tables(scratch)`` can give back all
+    candidates later. Each round's table is written under ``scratch`` so the
+    lineage stays short; the driver only ever learns whether pairs remain.
     """
     spark = pairs.sparkSession
     scratch = scratch or Scratch(spark, "assign")
     lk, rk, d = left_key, right_key, distance
-    table = scratch.save(
-        pairs.select(lk, rk, d).withColumn("round", F.lit(0)), "pairs"
-    )
-    remaining = table
-    accepted: list[DataFrame] = []
+    remaining = pairs.select(lk, rk, d)
+    tables: list[DataFrame] = []
     rnd = 0
-    while not remaining.isEmpty():
+    while True:
         rnd += 1
         if rnd > max_rounds:
-            raise RuntimeError(
-                f"assignment did not settle within {max_rounds} rounds"
-            )
-        best_left = remaining.groupBy(lk).agg(
-            F.min(F.struct(F.col(d), F.col(rk))).alias("_b")
-        ).select(lk, F.col(f"_b.{rk}").alias(rk))
-        best_right = remaining.groupBy(rk).agg(
-            F.min(F.struct(F.col(d), F.col(lk))).alias("_b")
-        ).select(F.col(f"_b.{lk}").alias(lk), rk, F.col(f"_b.{d}").alias(d))
-        acc = best_left.join(best_right, [lk, rk], "inner").withColumn(
-            "round", F.lit(rnd)
-        )
-        left_over = remaining.join(acc.select(lk), lk, "left_anti").join(
-            acc.select(rk), rk, "left_anti"
-        )
-        # One table per round: the pairs accepted in it (round = rnd) and
-        # the pairs still open (round = 0). Dropped pairs are gone.
-        table = scratch.save(acc.unionByName(left_over), f"round-{rnd}")
-        accepted.append(table.where(F.col("round") == rnd))
-        remaining = table.where(F.col("round") == 0)
-    out = remaining
-    for a in accepted:
-        out = out.unionByName(a)
-    return out.where(F.col("round") > 0).select(lk, rk, d, "round")
+            raise RuntimeError(f"assignment did not settle within {max_rounds} rounds")
+        table = scratch.save(_round(remaining, lk, rk, d, rnd), f"round-{rnd}")
+        tables.append(table.where(F.col("round") == rnd))
+        remaining = table.where(F.col("round") == OPEN).select(lk, rk, d)
+        if remaining.isEmpty():
+            break
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out
+
+
+def accepted_from_tables(tables: DataFrame) -> DataFrame:
+    """Accepted pairs from the union of round tables."""
+    return tables.where(F.col("round") > 0)
+
+
+def candidates_from_tables(first_round: DataFrame) -> DataFrame:
+    """Every input pair, from the first round's table."""
+    return first_round.drop("round")

@@ -17,6 +17,7 @@ table and a stopped run resumes after the last finished step.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from skymesh.functions.spatial import DEFAULT_RADIUS, ra_difference
 from skymesh.operators.assign import assign_exclusive
 from skymesh.operators.boxjoin import box_join
-from skymesh.session import Scratch
+from skymesh.session import Scratch, work_dir
 
 
 @dataclass
@@ -51,14 +52,6 @@ class Matching:
     candidates: DataFrame
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.json(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def catalog_ids(records: DataFrame) -> list[int]:
     """Distinct catalog ids in ascending order (one small aggregate)."""
     rows = records.select("catalog_id").distinct().collect()
@@ -156,6 +149,22 @@ def prior_state(priors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+COMMIT_SCHEMA = "step int, catalog_id int, path string, params string"
+
+
+def _read_commits(spark: SparkSession, state_dir: str) -> list:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).json(f"{state_dir}/_commits").collect()
+    except AnalysisException:
+        return []
+
+
+def _commit(spark: SparkSession, state_dir: str, step: int, cat: int, path: str, params: str) -> None:
+    spark.createDataFrame([(step, cat, path, params)], COMMIT_SCHEMA).coalesce(1).write.mode(
+        "append"
+    ).json(f"{state_dir}/_commits")
+
+
 def run_matching(
     records: DataFrame,
     radius: float = DEFAULT_RADIUS,
@@ -175,106 +184,93 @@ def run_matching(
     keep their position until they gain a member. Cluster keys are the
     founding record's key in a cold pass and ``struct(id, origin)`` in a warm
     one.
+
+    The records are written once, partitioned by catalog, so each step reads
+    only its own catalog's files. With ``state_dir`` the records and every
+    finished step are committed there, and a run started again with the same
+    ``state_dir`` continues after the last committed step.
     """
     spark = records.sparkSession
     by = list(by)
-    catalogs = catalog_ids(records)
-    if state_dir:
-        state_dir = state_dir.rstrip("/")
-        params = {
-            "radius": float(radius),
-            "key": key,
-            "by": by,
-            "wrap_ra": bool(wrap_ra),
-            "warm": priors is not None,
-            "catalogs": catalogs,
-        }
-        ppath = f"{state_dir}/_params"
-        if _path_exists(spark, ppath):
-            stored = json.loads(spark.read.text(ppath).first()[0])
-            if stored != params:
-                raise ValueError(
-                    f"state at {state_dir} belongs to another run: {stored}"
-                )
-        else:
-            spark.createDataFrame([(json.dumps(params),)], "value string").coalesce(
-                1
-            ).write.text(ppath)
-        scratch = Scratch(spark, "match", f"{state_dir}/scratch-{_run_tag()}")
-        done = _finished_steps(spark, state_dir)
-    else:
-        scratch = Scratch(spark, "match")
-        done = []
-
-    clusters = prior_state(priors, by) if priors is not None else None
     warm = priors is not None
+    params = json.dumps(
+        {"radius": float(radius), "key": key, "by": by, "wrap_ra": bool(wrap_ra), "warm": warm},
+        sort_keys=True,
+    )
+    root = state_dir.rstrip("/") if state_dir else work_dir(spark, "match")
+    commits = _read_commits(spark, root) if state_dir else []
+    if commits:
+        stored = {c["params"] for c in commits}
+        if stored != {params}:
+            raise ValueError(f"state at {root} belongs to a run with other settings")
+    by_step = {c["step"]: c for c in commits}
+
+    if 0 in by_step:
+        recs = spark.read.parquet(by_step[0]["path"])
+    else:
+        path = f"{root}/records-{_run_tag()}"
+        records.write.mode("overwrite").partitionBy("catalog_id").parquet(path)
+        recs = spark.read.parquet(path)
+        if state_dir:
+            _commit(spark, root, 0, -1, path, params)
+    catalogs = catalog_ids(recs)
+
+    clusters = prior_state(priors, by) if warm else None
     member_parts: list[DataFrame] = []
     accepted_parts: list[DataFrame] = []
     candidate_parts: list[DataFrame] = []
-    step_tables = {}
     for step, cat in enumerate(catalogs, start=1):
-        if step <= len(done):
-            if done[step - 1] != cat:
-                raise ValueError(f"state at {state_dir} has another catalog order")
-            base = f"{state_dir}/step-{step:03d}"
-            t = {n: spark.read.parquet(f"{base}/{n}") for n in ("members", "clusters", "accepted", "candidates")}
+        step_recs = recs.where(F.col("catalog_id") == cat)
+        if step in by_step:
+            c = by_step[step]
+            if c["catalog_id"] != cat:
+                raise ValueError(f"state at {root} has another catalog order")
+            folder = c["path"]
+            if clusters is None:
+                accepted = None
+                candidates = None
+            else:
+                accepted = spark.read.parquet(f"{folder}/*-round-*")
+                accepted = accepted.where(F.col("round") > 0)
+                candidates = spark.read.parquet(f"{folder}/0001-round-1").drop("round")
+            clusters_next = spark.read.parquet(f"{folder}/*-clusters")
         else:
-            t = _match_step(
-                records.where(F.col("catalog_id") == cat),
-                clusters,
-                cat,
-                step,
-                radius,
-                key,
-                by,
-                wrap_ra,
-                warm,
-                scratch,
+            folder = f"{root}/step-{step:03d}-{_run_tag()}"
+            scratch = Scratch(spark, "step", folder)
+            accepted, candidates, clusters_next = _match_step(
+                step_recs, clusters, key, by, radius, wrap_ra, warm, scratch
             )
             if state_dir:
-                base = f"{state_dir}/step-{step:03d}"
-                for n, df in t.items():
-                    df.write.mode("overwrite").parquet(f"{base}/{n}")
-                t = {n: spark.read.parquet(f"{base}/{n}") for n in t}
-                spark.createDataFrame([(step, cat)], "step int, catalog_id int").coalesce(
-                    1
-                ).write.mode("append").json(f"{state_dir}/_commits")
-        step_tables[step] = t
-        clusters = t["clusters"]
-        member_parts.append(t["members"])
-        accepted_parts.append(t["accepted"])
-        candidate_parts.append(t["candidates"])
+                _commit(spark, root, step, cat, folder, params)
+        members = _step_members(step_recs, accepted, key, warm).withColumn("step", F.lit(step))
+        member_parts.append(members)
+        if accepted is not None:
+            accepted_parts.append(
+                accepted.select(F.lit(cat).alias("catalog_id"), key, "ckey", "distance", "round")
+            )
+            candidate_parts.append(
+                candidates.select(F.lit(cat).alias("catalog_id"), key, "ckey", "distance")
+            )
+        clusters = clusters_next
 
     if clusters is None:
         raise ValueError("no records to match")
+    ckey_type = "struct<id: bigint, origin: int>" if warm else "bigint"
+    empty = spark.createDataFrame(
+        [], f"catalog_id int, {key} bigint, ckey {ckey_type}, distance double"
+    )
     return Matching(
         members=_union(member_parts),
         clusters=clusters,
-        accepted=_union(accepted_parts),
-        candidates=_union(candidate_parts),
+        accepted=_union(accepted_parts or [empty.withColumn("round", F.lit(0))]),
+        candidates=_union(candidate_parts or [empty]),
     )
 
 
 def _run_tag() -> str:
-    import uuid
-
     return uuid.uuid4().hex[:12]
 
 
-def _finished_steps(spark: SparkSession, state_dir: str) -> list[int]:
-    path = f"{state_dir}/_commits"
-    if not _path_exists(spark, path):
-        return []
-    rows = spark.read.schema("step int, catalog_id int").json(path).collect()
-    by_step = {}
-    for r in rows:
-        by_step[r["step"]] = r["catalog_id"]
-    out = []
-    while len(out) + 1 in by_step:
-        out.append(by_step[len(out) + 1])
-    return out
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -282,33 +278,39 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _founder(key: str, warm: bool) -> Column:
+    if warm:
+        return F.struct(F.col(key).cast("long").alias("id"), F.lit(1).alias("origin"))
+    return F.col(key).cast("long")
+
+
+def _step_members(step_recs: DataFrame, accepted: DataFrame | None, key: str, warm: bool) -> DataFrame:
+    """The step's records with their cluster key: the accepted cluster, or
+    a new cluster named after the record."""
+    if accepted is None:
+        return step_recs.withColumn("ckey", _founder(key, warm))
+    return step_recs.join(
+        accepted.select(key, F.col("ckey").alias("_acc")), key, "left"
+    ).withColumn("ckey", F.coalesce(F.col("_acc"), _founder(key, warm))).drop("_acc")
+
+
 def _match_step(
-    step_records: DataFrame,
+    step_recs: DataFrame,
     clusters: DataFrame | None,
-    cat: int,
-    step: int,
-    radius: float,
     key: str,
     by: Sequence[str],
+    radius: float,
     wrap_ra: bool,
     warm: bool,
     scratch: Scratch,
-) -> dict[str, DataFrame]:
-    founder: Column = (
-        F.struct(F.col(key).cast("long").alias("id"), F.lit(1).alias("origin"))
-        if warm
-        else F.col(key).cast("long")
-    )
+):
+    """Match one catalog's records to the frozen clusters; returns
+    (accepted, candidates, new cluster state)."""
     if clusters is None:
-        members = step_records.withColumn("ckey", founder)
-        empty = scratch.spark.createDataFrame(
-            [], f"catalog_id int, {key} long, ckey long, distance double"
-        )
-        accepted = empty.withColumn("round", F.lit(0))
-        candidates = empty
+        accepted = candidates = None
     else:
         pairs = box_join(
-            step_records,
+            step_recs,
             clusters,
             radius,
             left_key=key,
@@ -316,22 +318,11 @@ def _match_step(
             by=by,
             wrap_ra=wrap_ra,
         ).select(key, "ckey", "distance")
-        pairs = scratch.save(pairs, f"candidates-{step}")
         accepted = assign_exclusive(pairs, key, "ckey", scratch=scratch)
-        members = step_records.join(
-            accepted.select(key, F.col("ckey").alias("_acc")), key, "left"
-        ).withColumn("ckey", F.coalesce(F.col("_acc"), founder)).drop("_acc")
-        accepted = accepted.select(F.lit(cat).alias("catalog_id"), key, "ckey", "distance", "round")
-        candidates = pairs.select(F.lit(cat).alias("catalog_id"), key, "ckey", "distance")
-    members = scratch.save(members.withColumn("step", F.lit(step)), f"members-{step}")
-    new_clusters = _cluster_state(clusters, members, key, by, wrap_ra)
-    new_clusters = scratch.save(new_clusters, f"clusters-{step}")
-    return {
-        "members": members,
-        "clusters": new_clusters,
-        "accepted": accepted,
-        "candidates": candidates,
-    }
+        candidates = scratch.spark.read.parquet(f"{scratch.path}/0001-round-1").drop("round")
+    members = _step_members(step_recs, accepted, key, warm)
+    new_clusters = scratch.save(_cluster_state(clusters, members, key, by, wrap_ra), "clusters")
+    return accepted, candidates, new_clusters
 
 
 def match_catalogs(
