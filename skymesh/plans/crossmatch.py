@@ -1,4 +1,10 @@
-"""Cross-match jobs over the clean detections table."""
+"""Cross-match jobs over the clean detections and the reports built on
+their memberships.
+
+Every job takes the folder holding the survey tables; jobs that write take
+an output folder, by default a fresh folder under the session's checkpoint
+root (see ``skymesh.session``).
+"""
 
 from __future__ import annotations
 
@@ -6,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import DEFAULT_RADIUS
-from skymesh.operators.matching import match_catalogs
-from skymesh.plans.inputs import clean
+from skymesh.functions.zones import zone_id_of
+from skymesh.operators import quality, summaries
+from skymesh.operators.boxjoin import box_join
+from skymesh.operators.matching import Matching, match_catalogs, run_matching
+from skymesh.plans.inputs import clean, table
+from skymesh.sources.cuts import cut_values, read_cut_points
 from skymesh.session import work_dir
 
 MEMBER_COLUMNS = ["detection_id", "cluster_id", "catalog_id", "ra", "decl", "object_id", "true_size"]
+RECORD_COLUMNS = ["detection_id", "catalog_id", "ra", "decl", "object_id", "true_size", "field_id"]
 
 
 def crossmatch(
@@ -22,13 +33,22 @@ def crossmatch(
     wrap_ra: bool = False,
     state_dir: str | None = None,
 ) -> DataFrame:
-    """Cold cross-match of the clean detections (not written)."""
-    recs = clean(spark, data_dir).select(
-        "detection_id", "catalog_id", "ra", "decl", "object_id", "true_size", "field_id"
-    )
+    """Cold cross-match of the clean detections: their columns plus
+    ``cluster_id`` (not written)."""
+    recs = clean(spark, data_dir).select(*RECORD_COLUMNS)
     return match_catalogs(recs, radius, by=by, wrap_ra=wrap_ra, state_dir=state_dir)
 
 
+def crossmatch_run(spark: SparkSession, data_dir: str, radius: float = DEFAULT_RADIUS) -> Matching:
+    """Cold cross-match with its per-step candidates and accepted pairs."""
+    recs = clean(spark, data_dir).select(*RECORD_COLUMNS)
+    return run_matching(recs, radius)
+
+
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return (out_dir or work_dir(spark, name)).rstrip("/")
+
+
 def crossmatch_detections(
     spark: SparkSession,
     data_dir: str,
@@ -43,7 +63,188 @@ def crossmatch_detections(
     stopped run started again with the same folders resumes after the last
     finished catalog and gives the same result.
     """
-    out = (out_dir or work_dir(spark, "crossmatch")).rstrip("/")
+    out = _out(spark, out_dir, "crossmatch")
     members = crossmatch(spark, data_dir, state_dir=state_dir or f"{out}/state")
     members.select(*MEMBER_COLUMNS).write.mode("overwrite").parquet(f"{out}/members")
     return spark.read.parquet(f"{out}/members")
+
+
+def object_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each cross-matched object with its centroid and detection count;
+    writes the object table."""
+    out = _out(spark, out_dir, "objects")
+    summaries.centroids(crossmatch(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def judge_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict of every cluster against the truth labels."""
+    return quality.judge_clusters(crossmatch(spark, data_dir))
+
+
+def crossmatch_quality_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Precision, recall and F-measure of the cross-match in one row;
+    writes the report row."""
+    out = _out(spark, out_dir, "quality")
+    quality.quality_report(crossmatch(spark, data_dir)).coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(out)
+    return spark.read.parquet(out)
+
+
+def complete_match_quality(spark: SparkSession, data_dir: str, n_catalogs: int = 5) -> DataFrame:
+    """Scoring without truth sizes, for a survey of ``n_catalogs``."""
+    return quality.complete_match_quality(crossmatch(spark, data_dir), n_catalogs)
+
+
+def cluster_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters by member count, with the correct and unknown ones."""
+    j = quality.judge_clusters(crossmatch(spark, data_dir))
+    return j.groupBy("n_members").agg(
+        F.count(F.lit(1)).alias("n_clusters"),
+        F.count_if(F.col("verdict") == "correct").alias("n_correct"),
+        F.count_if(F.col("verdict") == "unknown").alias("n_unknown"),
+    )
+
+
+def quality_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision per survey field; a cluster belongs to the field of its
+    member with the smallest detection id."""
+    m = crossmatch(spark, data_dir)
+    fields = m.groupBy("cluster_id").agg(
+        F.min_by("field_id", "detection_id").alias("field_id")
+    )
+    j = quality.judge_clusters(m).join(fields, "cluster_id")
+    per = j.where(F.col("verdict") != "unknown").groupBy("field_id").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("verdict") == "correct").alias("correct"),
+    )
+    kinds = table(spark, data_dir, "sky_fields").select("field_id", "kind")
+    return per.join(kinds, "field_id", "left").select(
+        "field_id",
+        "kind",
+        "total",
+        "correct",
+        quality.ratio(F.col("correct"), F.col("total")).alias("precision"),
+    )
+
+
+def six(c):
+    """Fixed six decimals, rounded half away from zero."""
+    return F.format_string("%.6f", c)
+
+
+def describe_members(spark: SparkSession, data_dir: str, cut_set: str = "quarters") -> DataFrame:
+    """Each member and its centroid as printable text lines."""
+    cuts = cut_values(read_cut_points(table(spark, data_dir, "cut_points"), cut_set))
+    m = summaries.with_centroid(crossmatch(spark, data_dir))
+    label = F.concat(F.lit("p_"), zone_id_of(F.col("ra"), cuts).cast("string"))
+    member_text = F.concat(
+        label,
+        F.lit(" "),
+        F.col("detection_id").cast("string"),
+        F.lit(", ["),
+        six(F.col("ra")),
+        F.lit(", "),
+        six(F.col("decl")),
+        F.lit("], "),
+        F.col("catalog_id").cast("string"),
+        F.lit(" "),
+        F.coalesce(F.col("true_size").cast("string"), F.lit("null")),
+    )
+    centroid_text = F.concat(F.lit("["), six(F.col("cra")), F.lit(", "), six(F.col("cdecl")), F.lit("]"))
+    return m.select(
+        "detection_id", "cluster_id", member_text.alias("member_text"), centroid_text.alias("centroid_text")
+    )
+
+
+def collect_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster with its members nested in one row."""
+    return summaries.collect_clusters(crossmatch(spark, data_dir))
+
+
+def catalog_counterpart(spark: SparkSession, data_dir: str, catalog_id: int = 3) -> DataFrame:
+    """For each cluster, its member from ``catalog_id`` if any."""
+    return summaries.catalog_counterpart(crossmatch(spark, data_dir), catalog_id)
+
+
+def crossmatch_wrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-match with RA wrapped at 0/360."""
+    return crossmatch(spark, data_dir, wrap_ra=True).select("detection_id", "cluster_id", "catalog_id")
+
+
+def crossmatch_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-match each survey field on its own."""
+    return crossmatch(spark, data_dir, by=("field_id",)).select("detection_id", "field_id", "cluster_id")
+
+
+def fragmented_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.fragmented_objects(crossmatch(spark, data_dir))
+
+
+def catalog_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.catalog_pair_overlap(crossmatch(spark, data_dir))
+
+
+def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.catalog_completeness(crossmatch(spark, data_dir))
+
+
+def match_offsets_by_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.match_offsets(crossmatch(spark, data_dir))
+
+
+def member_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.member_distance_histogram(crossmatch(spark, data_dir))
+
+
+def match_rounds_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches settled by each assignment round of each catalog step."""
+    acc = crossmatch_run(spark, data_dir).accepted
+    return acc.groupBy("catalog_id", "round").agg(F.count(F.lit(1)).alias("matches"))
+
+
+def match_ambiguity(spark: SparkSession, data_dir: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
+    """How crowded matching was: sum, mean and normalised count of
+    candidates beyond the first per detection.
+
+    Seed detections count the seed detections in their box (themselves
+    included); later detections count the centroids in their box when their
+    catalog's step began. A detection with no candidate adds -1.
+    """
+    run = crossmatch_run(spark, data_dir, radius)
+    members = run.members
+    first = members.agg(F.min("catalog_id")).scalar()
+    seeds = members.where(F.col("catalog_id") == first).select("detection_id", "ra", "decl")
+    seed_pairs = box_join(
+        seeds, seeds, radius, left_key="detection_id", right_key="detection_id", right_as="other_id"
+    )
+    n_seed_pairs = seed_pairs.agg(F.count(F.lit(1))).scalar()
+    n_later_pairs = run.candidates.agg(F.count(F.lit(1))).scalar()
+    totals = members.agg(
+        F.count(F.lit(1)).alias("detections"),
+        F.count_distinct("ckey").alias("clusters"),
+    )
+    s = (n_seed_pairs + n_later_pairs - F.col("detections")).cast("long")
+    return totals.select(
+        s.alias("ambiguity_sum"),
+        quality.ratio(s, F.col("detections")).alias("ambiguity_mean"),
+        quality.ratio(s, (F.col("clusters") - 1) * F.col("detections")).alias("ambiguity_normalised"),
+    )
+
+
+def seed_clusters(spark: SparkSession, data_dir: str, seed_catalog: int = 1) -> DataFrame:
+    """One memberless cluster at each detection of the seed catalog (or of
+    the smallest catalog present when the seed catalog has none)."""
+    c = clean(spark, data_dir)
+    seed = c.agg(
+        F.coalesce(
+            F.max(F.when(F.col("catalog_id") == seed_catalog, F.col("catalog_id"))),
+            F.min("catalog_id"),
+        )
+    ).scalar()
+    return c.where(F.col("catalog_id") == seed).select(
+        F.col("detection_id").alias("cluster_id"), "ra", "decl", F.lit(0).cast("long").alias("n_members")
+    )
