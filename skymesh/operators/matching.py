@@ -206,11 +206,11 @@ def run_matching(
     by_step = {c["step"]: c for c in commits}
 
     if 0 in by_step:
-        recs = spark.read.parquet(by_step[0]["path"])
+        recs = spark.read.schema(records.schema).parquet(by_step[0]["path"])
     else:
         path = f"{root}/records-{_run_tag()}"
         records.write.mode("overwrite").partitionBy("catalog_id").parquet(path)
-        recs = spark.read.parquet(path)
+        recs = spark.read.schema(records.schema).parquet(path)
         if state_dir:
             _commit(spark, root, 0, -1, path, params)
     catalogs = catalog_ids(recs)
@@ -253,12 +253,23 @@ def run_matching(
             )
         clusters = clusters_next
 
-    if clusters is None:
-        raise ValueError("no records to match")
     ckey_type = "struct<id: bigint, origin: int>" if warm else "bigint"
     empty = spark.createDataFrame(
         [], f"catalog_id int, {key} bigint, ckey {ckey_type}, distance double"
     )
+    if not member_parts:
+        # No records at all: an empty result with the usual columns.
+        member_parts = [
+            recs.withColumn("ckey", F.lit(None).cast(ckey_type)).withColumn("step", F.lit(0))
+        ]
+    if clusters is None:
+        clusters = spark.createDataFrame(
+            [],
+            f"ckey {ckey_type}, ra double, decl double, n_members bigint, ref_ra double, "
+            "sum_dra double, sum_decl double, first_member bigint",
+        )
+        for b in by:
+            clusters = clusters.withColumn(b, F.lit(None).cast(recs.schema[b].dataType))
     return Matching(
         members=_union(member_parts),
         clusters=clusters,

@@ -72,7 +72,7 @@ def catalog_pair_overlap(members: DataFrame) -> DataFrame:
     idx = F.array_position(F.array(*[F.lit(c) for c in cats]), F.col("catalog_id")) - 1
     masks = (
         members.groupBy("cluster_id")
-        .agg(F.sum(F.shiftleft(F.lit(1).cast("long"), idx.cast("int"))).alias("mask"))
+        .agg(F.sum(F.call_function("shiftleft", F.lit(1).cast("long"), idx.cast("int"))).alias("mask"))
         .groupBy("mask")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -19,6 +19,7 @@ from skymesh.operators.matching import Matching, match_catalogs, run_matching
 from skymesh.plans.inputs import clean, table
 from skymesh.sources.cuts import cut_values, read_cut_points
 from skymesh.session import work_dir
+from skymesh.sources.detections import over_clean
 
 MEMBER_COLUMNS = ["detection_id", "cluster_id", "catalog_id", "ra", "decl", "object_id", "true_size"]
 RECORD_COLUMNS = ["detection_id", "catalog_id", "ra", "decl", "object_id", "true_size", "field_id"]
@@ -248,3 +249,12 @@ def seed_clusters(spark: SparkSession, data_dir: str, seed_catalog: int = 1) ->
     return c.where(F.col("catalog_id") == seed).select(
         F.col("detection_id").alias("cluster_id"), "ra", "decl", F.lit(0).cast("long").alias("n_members")
     )
+
+
+SEED_CLUSTERS_SQL = over_clean("""
+SELECT detection_id AS cluster_id, ra, decl, CAST(0 AS BIGINT) AS n_members
+FROM clean
+WHERE catalog_id = coalesce((SELECT min(catalog_id) FROM clean WHERE catalog_id = 1),
+                            (SELECT min(catalog_id) FROM clean))
+""")
+"""Plain SQL for seed_clusters over a ``detections`` view."""

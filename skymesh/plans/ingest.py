@@ -152,3 +152,59 @@ def estimate_candidate_pairs(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Plain SQL stating what the jobs above return, over views named after the
+# tables; used to check the jobs on small data.
+
+LOAD_DETECTIONS_SQL = det_source.CLEAN_DETECTIONS_SQL
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT detection_id, count(*) AS n_rows, count(DISTINCT ingest_time) AS n_versions,
+       min(ingest_time) AS first_ingest, max(ingest_time) AS last_ingest
+FROM detections GROUP BY detection_id HAVING count(*) > 1
+"""
+
+LATE_ARRIVALS_SQL = det_source.over_clean("""
+SELECT catalog_id,
+       CAST(date_trunc('month', CAST(epoch_us(obs_time) // 86400000000 AS INTEGER) * INTERVAL 1 DAY + DATE '1970-01-01') AS DATE) AS obs_month,
+       count(*) AS n,
+       count(*) FILTER (WHERE epoch_us(ingest_time) - epoch_us(obs_time) > 30 * 86400000000) AS n_late,
+       max(epoch_us(ingest_time) - epoch_us(obs_time)) / 86400000000.0 AS max_delay_days
+FROM clean GROUP BY 1, 2
+""")
+
+FIELD_DENSITY_SQL = det_source.over_clean("""
+SELECT c.field_id, c.catalog_id, f.kind, f.name, c.n,
+       c.n / sum(c.n) OVER (PARTITION BY c.catalog_id) AS share
+FROM (SELECT field_id, catalog_id, count(*) AS n FROM clean GROUP BY 1, 2) AS c
+LEFT JOIN sky_fields AS f ON f.field_id = c.field_id
+""")
+
+TRUE_SIZE_MISMATCH_SQL = det_source.over_clean("""
+SELECT object_id, count(*) AS n_rows, min(true_size) AS min_true_size, max(true_size) AS max_true_size
+FROM clean WHERE object_id IS NOT NULL GROUP BY object_id
+HAVING min(true_size) <> count(*) OR max(true_size) <> count(*)
+""")
+
+CATALOG_SUMMARY_SQL = det_source.over_clean("""
+SELECT c.catalog_id, s.name, c.n_detections
+FROM (SELECT catalog_id, count(*) AS n_detections FROM clean GROUP BY 1) AS c
+LEFT JOIN survey_catalogs AS s ON s.catalog_id = c.catalog_id
+""")
+
+TRUTH_CENTROIDS_SQL = det_source.over_clean("""
+SELECT object_id, avg(ra) AS ra, avg(decl) AS decl, count(*) AS n_detections,
+       count(DISTINCT catalog_id) AS n_catalogs
+FROM clean WHERE object_id IS NOT NULL GROUP BY object_id
+""")
+
+SELECT_CATALOG_SQL = det_source.over_clean("""
+SELECT detection_id, catalog_id, ra, decl FROM clean WHERE catalog_id = 3
+""")
+
+CROWDED_CELLS_SQL = det_source.over_clean("""
+SELECT CAST(floor(ra * 256) AS BIGINT) AS cell_ra, CAST(floor(decl * 256) AS BIGINT) AS cell_decl,
+       count(*) AS n, count(DISTINCT catalog_id) AS n_catalogs
+FROM clean GROUP BY 1, 2 ORDER BY n DESC, cell_ra, cell_decl LIMIT 100
+""")

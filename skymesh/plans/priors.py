@@ -14,6 +14,7 @@ from skymesh.operators.matching import match_catalogs, refine_clusters
 from skymesh.plans.crossmatch import RECORD_COLUMNS
 from skymesh.plans.inputs import clean, priors
 from skymesh.session import Scratch, work_dir
+from skymesh.sources.detections import over_clean
 
 
 def prior_pairs(spark: SparkSession, data_dir: str, radius: float = DEFAULT_RADIUS, wrap_ra: bool = False) -> DataFrame:
@@ -124,3 +125,61 @@ def match_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.groupBy("catalog_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(same).alias("n_same")
     ).withColumn("n_changed", F.col("n") - F.col("n_same"))
+
+
+# Plain SQL stating what the jobs above return, over views named after the
+# tables; the box is written as a plain predicate so it shares nothing with
+# the grid join.
+
+_PRIOR_PAIRS = """
+pairs AS (
+  SELECT d.detection_id, p.cluster_id,
+         sqrt((d.ra - p.ra) * (d.ra - p.ra) + (d.decl - p.decl) * (d.decl - p.decl)) AS distance
+  FROM clean AS d JOIN prior_centroids AS p
+    ON abs(d.ra - p.ra) <= CAST(0.003 AS DOUBLE) AND abs(d.decl - p.decl) <= CAST(0.003 AS DOUBLE)
+)"""
+
+BOX_JOIN_SQL = over_clean(f", {_PRIOR_PAIRS}\nSELECT detection_id, cluster_id, distance FROM pairs")
+
+BOX_JOIN_WRAP_SQL = over_clean("""
+, w AS (
+  SELECT d.detection_id, p.cluster_id,
+         ((((d.ra - p.ra + 180) % 360) + 360) % 360) - 180 AS dra, d.decl - p.decl AS ddecl
+  FROM clean AS d JOIN prior_centroids AS p ON abs(d.decl - p.decl) <= CAST(0.003 AS DOUBLE)
+)
+SELECT detection_id, cluster_id, sqrt(dra * dra + ddecl * ddecl) AS distance
+FROM w WHERE abs(dra) <= CAST(0.003 AS DOUBLE)
+""")
+
+NEAREST_PRIOR_CENTROID_SQL = over_clean(f""", {_PRIOR_PAIRS}
+SELECT detection_id, cluster_id, distance, n_candidates FROM (
+  SELECT *, row_number() OVER (PARTITION BY detection_id ORDER BY distance, cluster_id) AS k,
+         count(*) OVER (PARTITION BY detection_id) AS n_candidates
+  FROM pairs
+) AS r WHERE k = 1
+""")
+
+UNMATCHED_DETECTIONS_SQL = over_clean(f""", {_PRIOR_PAIRS}
+SELECT detection_id, catalog_id, ra, decl FROM clean
+WHERE detection_id NOT IN (SELECT detection_id FROM pairs)
+""")
+
+STALE_PRIOR_CENTROIDS_SQL = over_clean(f""", {_PRIOR_PAIRS}
+SELECT cluster_id, run_id, ra, decl FROM prior_centroids
+WHERE cluster_id NOT IN (SELECT cluster_id FROM pairs)
+""")
+
+NEAREST_SAME_CATALOG_SQL = over_clean("""
+, pairs AS (
+  SELECT a.detection_id, b.detection_id AS neighbour_id,
+         sqrt((a.ra - b.ra) * (a.ra - b.ra) + (a.decl - b.decl) * (a.decl - b.decl)) AS distance
+  FROM clean AS a JOIN clean AS b
+    ON a.catalog_id = b.catalog_id AND a.detection_id <> b.detection_id
+   AND abs(a.ra - b.ra) <= CAST(0.003 AS DOUBLE) AND abs(a.decl - b.decl) <= CAST(0.003 AS DOUBLE)
+)
+SELECT detection_id, neighbour_id, distance, n_neighbours FROM (
+  SELECT *, row_number() OVER (PARTITION BY detection_id ORDER BY distance, neighbour_id) AS k,
+         count(*) OVER (PARTITION BY detection_id) AS n_neighbours
+  FROM pairs
+) AS r WHERE k = 1
+""")

@@ -16,6 +16,7 @@ from skymesh.plans.inputs import clean, table
 from skymesh.session import Scratch, work_dir
 from skymesh.sources import catalog_text
 from skymesh.sources.cuts import DEFAULT_CUT_SET, cut_values, read_cut_points
+from skymesh.sources.detections import over_clean
 from skymesh.sources.sinks import write_report
 
 
@@ -225,3 +226,96 @@ def zoned_crossmatch_report(
     merged = zones.rematch_boundaries(spread, radius)
     report = quality_by_label(merged)
     return write_report(report, f"{out}/report")
+
+
+# Plain SQL stating what the jobs above return, over views named after the
+# tables, for the 'quarters' cut set.
+
+CUTS_SQL = """
+cut_values AS (
+  SELECT DISTINCT CAST(regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS DOUBLE) AS cut_ra
+  FROM cut_points
+  WHERE cut_set = 'quarters' AND regexp_replace(line, '^\\s+|\\s+$', '', 'g') <> ''
+), cuts AS (
+  SELECT CAST(row_number() OVER (ORDER BY cut_ra) - 1 AS INTEGER) AS cut_index, cut_ra FROM cut_values
+), zoned AS (
+  SELECT c.*, CAST((SELECT count(*) FROM cuts WHERE cuts.cut_ra <= c.ra) AS INTEGER) AS zone_id
+  FROM clean AS c
+)"""
+
+READ_CUT_POINTS_SQL = f"""
+WITH clean AS (SELECT 0.0 AS ra WHERE false), {CUTS_SQL}
+SELECT cut_index, cut_ra FROM cuts
+"""
+
+ASSIGN_ZONES_SQL = over_clean(f""", {CUTS_SQL}
+SELECT detection_id, zone_id, 'p_' || zone_id AS label FROM zoned
+""")
+
+LABEL_BOUNDARIES_SQL = f"""
+WITH clean AS (SELECT 0.0 AS ra WHERE false), {CUTS_SQL}, n AS (SELECT count(*) AS n FROM cuts)
+SELECT cut_ra,
+       CASE WHEN n = 1 THEN 'p1p2' ELSE 'p' || (cut_index + 2) || 'p' || (cut_index + 1) END AS label,
+       cut_index AS priority
+FROM cuts, n
+UNION ALL
+SELECT 0.0, CASE WHEN n = 1 THEN 'p2p1' ELSE 'p' || (n + 1) || 'p1' END, CAST(n AS INTEGER) FROM n
+UNION ALL
+SELECT 360.0, CASE WHEN n = 1 THEN 'p2p1' ELSE 'p' || (n + 1) || 'p1' END, CAST(n + 1 AS INTEGER) FROM n
+"""
+
+FLAG_BOUNDARY_RECORDS_SQL = over_clean(f""", {CUTS_SQL}, n AS (SELECT count(*) AS n FROM cuts),
+strips AS (
+  SELECT cut_ra, CASE WHEN n = 1 THEN 'p1p2' ELSE 'p' || (cut_index + 2) || 'p' || (cut_index + 1) END AS label,
+         cut_index AS priority FROM cuts, n
+  UNION ALL SELECT 0.0, CASE WHEN n = 1 THEN 'p2p1' ELSE 'p' || (n + 1) || 'p1' END, n FROM n
+  UNION ALL SELECT 360.0, CASE WHEN n = 1 THEN 'p2p1' ELSE 'p' || (n + 1) || 'p1' END, n + 1 FROM n
+), hits AS (
+  SELECT z.detection_id, s.label,
+         row_number() OVER (PARTITION BY z.detection_id ORDER BY s.priority DESC) AS k
+  FROM zoned AS z JOIN strips AS s ON abs(z.ra - s.cut_ra) <= CAST(0.000287 AS DOUBLE)
+)
+SELECT z.detection_id, z.zone_id, h.label IS NOT NULL AS is_boundary,
+       coalesce(h.label, 'p_' || z.zone_id) AS label
+FROM zoned AS z LEFT JOIN (SELECT * FROM hits WHERE k = 1) AS h ON h.detection_id = z.detection_id
+""")
+
+ZONE_EDGE_OBJECTS_SQL = over_clean(f""", {CUTS_SQL}
+SELECT object_id, count(DISTINCT zone_id) AS n_zones, count(*) AS n_detections,
+       bool_or(zone_id = 0) AND bool_or(zone_id = (SELECT count(*) FROM cuts)) AS across_seam
+FROM zoned WHERE object_id IS NOT NULL GROUP BY object_id HAVING count(DISTINCT zone_id) >= 2
+""")
+
+BOUNDARY_PAIRS_MISSED_SQL = over_clean(f""", {CUTS_SQL}, pairs AS (
+  SELECT k.cut_ra, a.ra AS lo_ra, b.ra AS hi_ra
+  FROM cuts AS k
+  JOIN clean AS a ON a.ra < k.cut_ra AND a.ra >= k.cut_ra - CAST(0.003 AS DOUBLE)
+  JOIN clean AS b ON b.ra >= k.cut_ra AND b.ra <= k.cut_ra + CAST(0.003 AS DOUBLE)
+   AND a.catalog_id <> b.catalog_id
+   AND abs(a.ra - b.ra) <= CAST(0.003 AS DOUBLE) AND abs(a.decl - b.decl) <= CAST(0.003 AS DOUBLE)
+)
+SELECT k.cut_ra, count(p.cut_ra) AS straddling_pairs,
+       count(p.cut_ra) FILTER (WHERE abs(p.lo_ra - p.cut_ra) > CAST(0.000287 AS DOUBLE)
+                                  OR abs(p.hi_ra - p.cut_ra) > CAST(0.000287 AS DOUBLE)) AS missed_pairs
+FROM cuts AS k LEFT JOIN pairs AS p ON p.cut_ra = k.cut_ra
+GROUP BY k.cut_ra
+""")
+
+DETECTIONS_PER_ZONE_SQL = over_clean("""
+, vals AS (
+  SELECT DISTINCT cut_set, CAST(regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS DOUBLE) AS cut_ra
+  FROM cut_points WHERE regexp_replace(line, '^\\s+|\\s+$', '', 'g') <> ''
+), idx AS (
+  SELECT cut_set, cut_ra, CAST(row_number() OVER (PARTITION BY cut_set ORDER BY cut_ra) AS INTEGER) AS zone_to
+  FROM vals
+), sets AS (SELECT cut_set, count(*) AS n FROM idx GROUP BY cut_set
+), zones AS (
+  SELECT s.cut_set, CAST(z.zone_id AS INTEGER) AS zone_id,
+         coalesce((SELECT cut_ra FROM idx WHERE idx.cut_set = s.cut_set AND idx.zone_to = z.zone_id), 0.0) AS ra_from,
+         coalesce((SELECT cut_ra FROM idx WHERE idx.cut_set = s.cut_set AND idx.zone_to = z.zone_id + 1), 360.0) AS ra_to
+  FROM sets AS s, LATERAL (SELECT unnest(range(0, s.n + 1)) AS zone_id) AS z
+)
+SELECT z.cut_set, z.zone_id, z.ra_from, z.ra_to,
+       (SELECT count(*) FROM clean AS c WHERE c.ra >= z.ra_from AND (c.ra < z.ra_to OR z.ra_to = 360.0)) AS n_detections
+FROM zones AS z
+""")

@@ -13,12 +13,12 @@ DEFAULT_CUT_SET = "quarters"
 def parse_cuts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Distinct cut values with ``cut_index`` = 0-based ascending rank.
 
-    Lines are trimmed and empty lines dropped. A line that is not a decimal
+    White space around a line is trimmed and empty lines dropped. A line that is not a decimal
     or exponent number fails the job. Repeated values count once, whatever
     their spelling. Cut files are small (a few lines), so ranking them in one
     window is fine.
     """
-    v = F.trim(F.col(line_col))
+    v = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
     vals = lines.select(v.alias("_v")).where(F.col("_v") != "")
     vals = vals.select(
         F.when(

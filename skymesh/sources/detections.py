@@ -116,3 +116,23 @@ def load_detections(spark: SparkSession, source: str, out_dir: str) -> DataFrame
         f"{out}/quarantine"
     )
     return spark.read.parquet(f"{out}/clean")
+
+
+CLEAN_DETECTIONS_SQL = """
+SELECT detection_id, catalog_id, object_id, ra, decl, field_id, mag, flags,
+       obs_time, ingest_time, true_size
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY detection_id ORDER BY ingest_time DESC) AS rev
+  FROM detections
+) AS d
+WHERE rev = 1
+  AND ra IS NOT NULL AND decl IS NOT NULL AND NOT isnan(ra)
+  AND ra >= 0 AND ra < 360 AND decl >= -90 AND decl <= 90
+"""
+"""Plain SQL for the clean detections table over a ``detections`` view:
+the latest revision of each detection, kept when its position is valid."""
+
+
+def over_clean(body: str) -> str:
+    """``body`` with the clean detections available as the view ``clean``."""
+    return f"WITH clean AS ({CLEAN_DETECTIONS_SQL})\n{body}"
