@@ -148,3 +148,24 @@ def rematch_boundaries(
     rematched = match_epochs(boundary, epochs, radius, by=("label",))
     cols = interior.columns
     return interior.unionByName(rematched.select(*cols))
+
+
+def crossmatch_zoned(
+    records: DataFrame,
+    cuts: Sequence[float],
+    radius: float = DEFAULT_RADIUS,
+    eps: float = DEFAULT_EPS,
+    transitive: bool = False,
+) -> DataFrame:
+    """The whole zoned match: match every zone, flag clusters near a
+    boundary record, spread the flags, rematch the boundary records per
+    label and unite them with the interior clusters.
+
+    ``records`` need ``detection_id``, ``catalog_id``, ``ra`` and ``decl``.
+    Returns the records with ``cluster_id``, ``zone_id``, ``is_boundary``
+    and ``label``.
+    """
+    members = match_zones(records, cuts, radius)
+    flagged = flag_boundary_clusters(members, flag_boundary_records(records, cuts, eps), eps)
+    spread = spread_influence(members, flagged, eps, transitive)
+    return rematch_boundaries(spread, radius)

@@ -219,11 +219,7 @@ def zoned_crossmatch_report(
     good = catalog_text.good_records(lines)
     recs = catalog_text.number_records(good, scratch, "detection_id")
     cuts = cuts_of(spark, data_dir, cut_set)
-    m = zones.match_zones(recs, cuts, radius)
-    brec = zones.flag_boundary_records(recs, cuts, eps)
-    cl = zones.flag_boundary_clusters(m, brec, eps)
-    spread = zones.spread_influence(m, cl, eps)
-    merged = zones.rematch_boundaries(spread, radius)
+    merged = zones.crossmatch_zoned(recs, cuts, radius, eps)
     report = quality_by_label(merged)
     return write_report(report, f"{out}/report")
 

@@ -80,19 +80,28 @@ def stream_ingest(
 
 
 def stream_ingest_detections(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = 1,
+    source: str | None = None,
 ) -> DataFrame:
     """Read detections as a stream and keep an upserted table of the latest
-    valid revision of each detection."""
+    valid revision of each detection. ``source`` (a folder of arriving
+    Parquet files) defaults to the detections table of ``data_dir``."""
     out = _out(spark, out_dir, "stream-ingest")
-    return stream_ingest(spark, detections_source(data_dir), out, files_per_batch)
+    return stream_ingest(spark, source or detections_source(data_dir), out, files_per_batch)
 
 
 COUNT_SCHEMA = "field_id int, ingest_day date, n bigint"
 
 
 def stream_field_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = 1,
+    source: str | None = None,
 ) -> DataFrame:
     """Running count of clean detections per field and UTC ingest day.
 
@@ -125,7 +134,7 @@ def stream_field_counts(
         )
         counts.write(merged.where(F.col("n") > 0), batch_id)
 
-    run_stream(spark, detections_source(data_dir), out, handle, files_per_batch, "field-counts")
+    run_stream(spark, source or detections_source(data_dir), out, handle, files_per_batch, "field-counts")
     return counts.read(counts.current(), COUNT_SCHEMA)
 
 
@@ -148,6 +157,7 @@ def stream_nearest_prior(
     out_dir: str | None = None,
     files_per_batch: int = 1,
     radius: float = DEFAULT_RADIUS,
+    source: str | None = None,
 ) -> DataFrame:
     """Tag each arriving detection with its nearest prior centroid inside
     the match box (null when there is none).
@@ -175,7 +185,7 @@ def stream_nearest_prior(
         )
         rows.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
 
-    run_stream(spark, detections_source(data_dir), out, handle, files_per_batch, "nearest-prior")
+    run_stream(spark, source or detections_source(data_dir), out, handle, files_per_batch, "nearest-prior")
     try:
         results = spark.read.schema(RESULT_SCHEMA + ", batch_id long").parquet(f"{out}/results")
     except Exception:
@@ -192,6 +202,7 @@ def stream_crossmatch(
     out_dir: str | None = None,
     files_per_batch: int = 1,
     radius: float = DEFAULT_RADIUS,
+    source: str | None = None,
 ) -> DataFrame:
     """Keep the cross-match current while detections stream in.
 
@@ -214,6 +225,6 @@ def stream_crossmatch(
         clean_now = current.where(F.col("is_valid")).select(*CLEAN_COLUMNS)
         members.write(rematch_changed(clean_now, before, ch, radius, f"{out}/state/{batch_id:012d}"), batch_id)
 
-    run_stream(spark, detections_source(data_dir), out, handle, files_per_batch, "crossmatch")
+    run_stream(spark, source or detections_source(data_dir), out, handle, files_per_batch, "crossmatch")
     return members.read(members.current(), MEMBER_SCHEMA)
 
