@@ -15,7 +15,7 @@ simply loses its pair and tries its next candidate in a later round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skymesh.session import Scratch
@@ -66,7 +66,9 @@ def assign_exclusive(
     ``pairs`` may be lazy: the first round reads it once and writes every
     pair with its state, so ``round_tables(scratch)`` can give back all
     candidates later. Each round's table is written under ``scratch`` so the
-    lineage stays short; the driver only ever learns whether pairs remain.
+    lineage stays short; the count of pairs still open is observed during
+    that write, so the driver learns whether pairs remain without another
+    job.
     """
     spark = pairs.sparkSession
     scratch = scratch or Scratch(spark, "assign")
@@ -78,10 +80,15 @@ def assign_exclusive(
         rnd += 1
         if rnd > max_rounds:
             raise RuntimeError(f"assignment did not settle within {max_rounds} rounds")
-        table = scratch.save(_round(remaining, lk, rk, d, rnd), f"round-{rnd}")
+        still_open = Observation(f"round-{rnd}")
+        tagged = _round(remaining, lk, rk, d, rnd).observe(
+            still_open, F.count_if(F.col("round") == OPEN).alias("open")
+        )
+        table = scratch.save(tagged, f"round-{rnd}")
         tables.append(table.where(F.col("round") == rnd))
         remaining = table.where(F.col("round") == OPEN).select(lk, rk, d)
-        if remaining.isEmpty():
+        # Observed while the table was written: no extra job.
+        if still_open.get["open"] == 0:
             break
     out = tables[0]
     for t in tables[1:]:

@@ -16,19 +16,18 @@ table and a stopped run resumes after the last finished step.
 
 from __future__ import annotations
 
+import hashlib
 import json
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import DEFAULT_RADIUS, ra_difference
 from skymesh.operators.assign import assign_exclusive
 from skymesh.operators.boxjoin import box_join
-from skymesh.session import Scratch, work_dir
+from skymesh.session import Scratch, path_exists, work_dir
 
 
 @dataclass
@@ -149,20 +148,10 @@ def prior_state(priors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-COMMIT_SCHEMA = "step int, catalog_id int, path string, params string"
-
-
-def _read_commits(spark: SparkSession, state_dir: str) -> list:
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).json(f"{state_dir}/_commits").collect()
-    except AnalysisException:
-        return []
-
-
-def _commit(spark: SparkSession, state_dir: str, step: int, cat: int, path: str, params: str) -> None:
-    spark.createDataFrame([(step, cat, path, params)], COMMIT_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).json(f"{state_dir}/_commits")
+def _finished(spark: SparkSession, path: str) -> bool:
+    """True when the table at ``path`` was written completely: its job
+    committed and left the ``_SUCCESS`` marker."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def run_matching(
@@ -186,9 +175,11 @@ def run_matching(
     one.
 
     The records are written once, partitioned by catalog, so each step reads
-    only its own catalog's files. With ``state_dir`` the records and every
-    finished step are committed there, and a run started again with the same
-    ``state_dir`` continues after the last committed step.
+    only its own catalog's files; the catalog ids are observed during that
+    write. Every step writes its tables into its own folder and the cluster
+    state last. With ``state_dir`` the folders are named by the settings and
+    the step, so a run started again with the same ``state_dir`` skips the
+    steps whose cluster state is complete and continues after them.
     """
     spark = records.sparkSession
     by = list(by)
@@ -197,23 +188,21 @@ def run_matching(
         {"radius": float(radius), "key": key, "by": by, "wrap_ra": bool(wrap_ra), "warm": warm},
         sort_keys=True,
     )
-    root = state_dir.rstrip("/") if state_dir else work_dir(spark, "match")
-    commits = _read_commits(spark, root) if state_dir else []
-    if commits:
-        stored = {c["params"] for c in commits}
-        if stored != {params}:
-            raise ValueError(f"state at {root} belongs to a run with other settings")
-    by_step = {c["step"]: c for c in commits}
-
-    if 0 in by_step:
-        recs = spark.read.schema(records.schema).parquet(by_step[0]["path"])
+    if state_dir:
+        root = f"{state_dir.rstrip('/')}/match-{hashlib.sha1(params.encode()).hexdigest()[:12]}"
     else:
-        path = f"{root}/records-{_run_tag()}"
-        records.write.mode("overwrite").partitionBy("catalog_id").parquet(path)
-        recs = spark.read.schema(records.schema).parquet(path)
-        if state_dir:
-            _commit(spark, root, 0, -1, path, params)
-    catalogs = catalog_ids(recs)
+        root = work_dir(spark, "match")
+    rec_path = f"{root}/records"
+    if state_dir and _finished(spark, rec_path):
+        recs = spark.read.schema(records.schema).parquet(rec_path)
+        catalogs = catalog_ids(recs)
+    else:
+        seen = Observation("catalogs")
+        records.observe(seen, F.collect_set("catalog_id").alias("ids")).write.mode(
+            "overwrite"
+        ).partitionBy("catalog_id").parquet(rec_path)
+        recs = spark.read.schema(records.schema).parquet(rec_path)
+        catalogs = sorted(int(c) for c in seen.get["ids"])
 
     clusters = prior_state(priors, by) if warm else None
     member_parts: list[DataFrame] = []
@@ -221,11 +210,8 @@ def run_matching(
     candidate_parts: list[DataFrame] = []
     for step, cat in enumerate(catalogs, start=1):
         step_recs = recs.where(F.col("catalog_id") == cat)
-        if step in by_step:
-            c = by_step[step]
-            if c["catalog_id"] != cat:
-                raise ValueError(f"state at {root} has another catalog order")
-            folder = c["path"]
+        folder = f"{root}/step-{step:03d}-catalog-{cat}"
+        if state_dir and _finished(spark, f"{folder}/clusters"):
             if clusters is None:
                 accepted = None
                 candidates = None
@@ -233,15 +219,12 @@ def run_matching(
                 accepted = spark.read.parquet(f"{folder}/*-round-*")
                 accepted = accepted.where(F.col("round") > 0)
                 candidates = spark.read.parquet(f"{folder}/0001-round-1").drop("round")
-            clusters_next = spark.read.parquet(f"{folder}/*-clusters")
+            clusters_next = spark.read.parquet(f"{folder}/clusters")
         else:
-            folder = f"{root}/step-{step:03d}-{_run_tag()}"
             scratch = Scratch(spark, "step", folder)
             accepted, candidates, clusters_next = _match_step(
                 step_recs, clusters, key, by, radius, wrap_ra, warm, scratch
             )
-            if state_dir:
-                _commit(spark, root, step, cat, folder, params)
         members = _step_members(step_recs, accepted, key, warm).withColumn("step", F.lit(step))
         member_parts.append(members)
         if accepted is not None:
@@ -278,10 +261,6 @@ def run_matching(
     )
 
 
-def _run_tag() -> str:
-    return uuid.uuid4().hex[:12]
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -332,8 +311,9 @@ def _match_step(
         accepted = assign_exclusive(pairs, key, "ckey", scratch=scratch)
         candidates = scratch.spark.read.parquet(f"{scratch.path}/0001-round-1").drop("round")
     members = _step_members(step_recs, accepted, key, warm)
-    new_clusters = scratch.save(_cluster_state(clusters, members, key, by, wrap_ra), "clusters")
-    return accepted, candidates, new_clusters
+    path = f"{scratch.path}/clusters"
+    _cluster_state(clusters, members, key, by, wrap_ra).write.mode("overwrite").parquet(path)
+    return accepted, candidates, scratch.spark.read.parquet(path)
 
 
 def match_catalogs(

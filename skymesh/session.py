@@ -83,3 +83,12 @@ class Scratch:
         target = f"{self.path}/{self._n:04d}-{label}"
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object
+    store), asked through the Hadoop file system of the session."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

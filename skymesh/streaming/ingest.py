@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import valid_position
+from skymesh.session import path_exists
 from skymesh.sources.detections import CLEAN_COLUMNS, DETECTION_SCHEMA, invalid_reason, latest_revisions
 
 COMMIT_SCHEMA = "batch_id long, path string"
@@ -34,10 +34,10 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _commits(self) -> list:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
-        except AnalysisException:
+        log = f"{self.root}/_commits"
+        if not path_exists(self.spark, log):
             return []
+        return self.spark.read.schema(COMMIT_SCHEMA).json(log).collect()
 
     def latest_before(self, batch_id: int) -> str | None:
         """Path of the newest committed version older than ``batch_id``."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skymesh.functions.spatial import DEFAULT_RADIUS
 from skymesh.operators.boxjoin import box_join, nearest
 from skymesh.plans.inputs import priors as prior_table
-from skymesh.session import work_dir
+from skymesh.session import path_exists, work_dir
 from skymesh.sources.detections import CLEAN_COLUMNS
 from skymesh.streaming.ingest import (
     LATEST_COLUMNS,
@@ -186,9 +186,9 @@ def stream_nearest_prior(
         rows.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
 
     run_stream(spark, source or detections_source(data_dir), out, handle, files_per_batch, "nearest-prior")
-    try:
+    if path_exists(spark, f"{out}/results"):
         results = spark.read.schema(RESULT_SCHEMA + ", batch_id long").parquet(f"{out}/results")
-    except Exception:
+    else:
         results = spark.createDataFrame([], RESULT_SCHEMA)
     return latest_results(results)
 

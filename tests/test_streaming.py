@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -20,14 +21,13 @@ def split_into_files(data_dir: str, n_files: int, seed: int = 7) -> tuple[str, l
     """Write the detections, shuffled, as ``n_files`` Parquet files of a
     fresh folder that is not yet the stream source; returns the folder and
     the file names in arrival order."""
-    t = pq.read_table(f"{data_dir}/detections.parquet").to_pandas()
-    t = t.sample(frac=1.0, random_state=seed).reset_index(drop=True)
+    t = pq.read_table(f"{data_dir}/detections.parquet")
+    order = np.random.default_rng(seed).permutation(t.num_rows)
     staging = tempfile.mkdtemp(prefix="skymesh-arrivals-")
     names = []
     for i in range(n_files):
-        part = t.iloc[i::n_files]
         name = f"part-{i:04d}.parquet"
-        part.to_parquet(f"{staging}/{name}", index=False)
+        pq.write_table(t.take(order[i::n_files]), f"{staging}/{name}")
         names.append(name)
     return staging, names
 
