@@ -372,3 +372,32 @@ def refine_clusters(
         live.select("ckey", "cluster_id", "prior_id"), "ckey", "inner"
     ).drop("ckey", "step")
     return members, live.drop("ckey")
+
+
+def ambiguity(records: DataFrame, radius: float = DEFAULT_RADIUS, *, key: str = "detection_id") -> DataFrame:
+    """How crowded a cold match is: one row with the sum, mean and
+    normalised count of candidates beyond the first per record.
+
+    Seed records (the first catalog) count the seed records in their box,
+    themselves included; later records count the cluster centroids in their
+    box as they stood when their catalog's step began. A record with no
+    candidate adds -1. mean = sum / records; normalised =
+    sum / ((clusters - 1) * records); zero denominators give null.
+    """
+    from skymesh.operators.quality import ratio
+
+    run = run_matching(records, radius, key=key)
+    members = run.members
+    first = members.agg(F.min("catalog_id")).scalar()
+    seeds = members.where(F.col("catalog_id") == first).select(key, "ra", "decl")
+    seed_pairs = box_join(seeds, seeds, radius, left_key=key, right_key=key, right_as="_other")
+    n_pairs = seed_pairs.agg(F.count(F.lit(1))).scalar() + run.candidates.agg(F.count(F.lit(1))).scalar()
+    totals = members.agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("ckey").alias("clusters")
+    )
+    s = (F.lit(n_pairs) - F.col("records")).cast("long")
+    return totals.select(
+        s.alias("ambiguity_sum"),
+        ratio(s, F.col("records")).alias("ambiguity_mean"),
+        ratio(s, (F.col("clusters") - 1) * F.col("records")).alias("ambiguity_normalised"),
+    )

@@ -15,7 +15,7 @@ from skymesh.functions.spatial import DEFAULT_RADIUS
 from skymesh.functions.zones import zone_id_of
 from skymesh.operators import quality, summaries
 from skymesh.operators.boxjoin import box_join
-from skymesh.operators.matching import Matching, match_catalogs, run_matching
+from skymesh.operators.matching import Matching, ambiguity, match_catalogs, run_matching
 from skymesh.plans.inputs import clean, table
 from skymesh.sources.cuts import cut_values, read_cut_points
 from skymesh.session import work_dir
@@ -208,32 +208,10 @@ def match_rounds_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_ambiguity(spark: SparkSession, data_dir: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
-    """How crowded matching was: sum, mean and normalised count of
-    candidates beyond the first per detection.
-
-    Seed detections count the seed detections in their box (themselves
-    included); later detections count the centroids in their box when their
-    catalog's step began. A detection with no candidate adds -1.
-    """
-    run = crossmatch_run(spark, data_dir, radius)
-    members = run.members
-    first = members.agg(F.min("catalog_id")).scalar()
-    seeds = members.where(F.col("catalog_id") == first).select("detection_id", "ra", "decl")
-    seed_pairs = box_join(
-        seeds, seeds, radius, left_key="detection_id", right_key="detection_id", right_as="other_id"
-    )
-    n_seed_pairs = seed_pairs.agg(F.count(F.lit(1))).scalar()
-    n_later_pairs = run.candidates.agg(F.count(F.lit(1))).scalar()
-    totals = members.agg(
-        F.count(F.lit(1)).alias("detections"),
-        F.count_distinct("ckey").alias("clusters"),
-    )
-    s = (n_seed_pairs + n_later_pairs - F.col("detections")).cast("long")
-    return totals.select(
-        s.alias("ambiguity_sum"),
-        quality.ratio(s, F.col("detections")).alias("ambiguity_mean"),
-        quality.ratio(s, (F.col("clusters") - 1) * F.col("detections")).alias("ambiguity_normalised"),
-    )
+    """How crowded the flagship match was: sum, mean and normalised count of
+    candidates beyond the first per detection (see
+    ``skymesh.operators.matching.ambiguity``)."""
+    return ambiguity(clean(spark, data_dir).select(*RECORD_COLUMNS), radius)
 
 
 def seed_clusters(spark: SparkSession, data_dir: str, seed_catalog: int = 1) -> DataFrame:

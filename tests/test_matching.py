@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skymesh.operators.assign import assign_exclusive
-from skymesh.operators.matching import match_catalogs, refine_clusters
+from skymesh.operators.matching import ambiguity, match_catalogs, refine_clusters
 from skymesh.plans import crossmatch as xm
 from skymesh.plans import priors as pr
 from skymesh.plans.inputs import clean
@@ -140,3 +140,46 @@ def test_assign_exclusive_on_ties(spark):
     pairs = spark.createDataFrame(rows, "detection_id bigint, cluster_id bigint, distance double")
     got = {r[0]: r[1] for r in assign_exclusive(pairs, "detection_id", "cluster_id").collect()}
     assert got == {1: 10, 2: 20}
+
+
+def _records(spark, rows):
+    return spark.createDataFrame(
+        [(i + 1, r[3], float(r[1]), float(r[2])) for i, r in enumerate(rows)], SCHEMA
+    )
+
+
+def test_ambiguity_on_fallback(spark):
+    r = ambiguity(_records(spark, CASES["fallback"][0])).first()
+    assert (r["ambiguity_sum"], r["ambiguity_mean"], r["ambiguity_normalised"]) == (4, 1.0, 1.0)
+
+
+# The five example rows of a catalog file, with a true size of 1 added.
+EXAMPLE = [
+    ("1", 315.024512, -35.236652, 1),
+    ("2", 315.058928, -35.286324, 2),
+    ("3", 315.090892, -35.277237, 3),
+    ("4", 315.001386, -35.20591, 1),
+    ("5", 315.008551, -35.208263, 2),
+]
+
+
+def test_example_rows_stay_single(spark):
+    assert run_case(spark, EXAMPLE) == ["1", "2", "3", "4", "5"]
+    r = ambiguity(_records(spark, EXAMPLE)).first()
+    assert r["ambiguity_sum"] == -3
+
+
+def test_catalog_files_match_equals_plain_greedy(spark, odd_dir, out_dir):
+    from skymesh.plans import catalog_files
+
+    good = catalog_files.parse_catalog_lines(spark, odd_dir).collect()
+    recs = [
+        {"rank": r["record_id"], "catalog_id": r["catalog_id"], "ra": r["ra"], "decl": r["decl"],
+         "key": (r["file_name"], r["line_no"])}
+        for r in good
+    ]
+    member, _ = brute.crossmatch(recs, key="rank")
+    want = {r["key"]: member[r["rank"]] for r in recs}
+    got = catalog_files.crossmatch_catalog_files(spark, odd_dir, out_dir)
+    assert {(r["file_name"], r["line_no"]): r["cluster_id"] for r in got.collect()} == want
+    assert got.count() == len(recs)
