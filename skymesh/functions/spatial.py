@@ -46,6 +46,19 @@ def planar_distance(dra: Column, ddecl: Column) -> Column:
     return F.sqrt(dra * dra + ddecl * ddecl)
 
 
+def vector_distance(a: Column, b: Column) -> Column:
+    """Euclidean distance between two numeric arrays of equal length, as a
+    double; arrays of unequal length raise an error."""
+    sq = F.aggregate(
+        F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double"))),
+        F.lit(0.0),
+        lambda acc, v: acc + v,
+    )
+    return F.when(F.size(a) == F.size(b), F.sqrt(sq)).otherwise(
+        F.raise_error(F.lit("vectors of unequal length")).cast("double")
+    )
+
+
 def in_box(dra: Column, ddecl: Column, radius: float) -> Column:
     """Square match box, edges included."""
     r = F.lit(float(radius))

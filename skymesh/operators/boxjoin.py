@@ -10,9 +10,9 @@ so dense sky regions spread over many tasks and AQE can split skewed cells.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import (
@@ -23,6 +23,7 @@ from skymesh.functions.spatial import (
     in_box,
     planar_distance,
     ra_difference,
+    vector_distance,
 )
 
 
@@ -40,6 +41,7 @@ def box_join(
     left_cols: Sequence[str] = (),
     right_cols: Sequence[str] = (),
     right_as: str | None = None,
+    distance: Callable[[Column, Column], Column] = planar_distance,
 ) -> DataFrame:
     """All (left, right) pairs with |dra| <= radius and |ddecl| <= radius.
 
@@ -48,6 +50,8 @@ def box_join(
     columns, and any extra ``left_cols`` / ``right_cols``. ``left`` is the
     exploded side, so pass the smaller input there. Pairs must share every
     ``by`` column. With ``wrap_ra`` the RA difference wraps at 360.
+    ``distance`` turns (dra, ddecl) into the ranking distance; it changes
+    how candidates rank, never which pairs are in the box.
     """
     w = cell_width(radius)
     n_ra_cells = round(360.0 / w)
@@ -93,7 +97,7 @@ def box_join(
     return joined.select(
         F.col("_lk").alias(left_key),
         F.col("_rk").alias(rk_out),
-        planar_distance(F.col("dra"), F.col("ddecl")).alias("distance"),
+        distance(F.col("dra"), F.col("ddecl")).alias("distance"),
         "dra",
         "ddecl",
         *[F.col(f"_by{i}").alias(b) for i, b in enumerate(by)],
@@ -124,3 +128,17 @@ def nearest(
     if count_as:
         cols.append(F.col(count_as))
     return out.select(*cols)
+
+
+def score_pairs(
+    pairs: DataFrame,
+    left: str,
+    right: str,
+    distance: Callable[[Column, Column], Column] | None = None,
+    name: str = "distance",
+) -> DataFrame:
+    """Add ``name``: the distance between the vectors in array columns
+    ``left`` and ``right`` of each pair (Euclidean by default). Vectors of
+    unequal length fail the job rather than give a number."""
+    fn = distance or vector_distance
+    return pairs.withColumn(name, fn(F.col(left), F.col(right)))

@@ -18,13 +18,13 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skymesh.functions.spatial import DEFAULT_RADIUS, ra_difference
+from skymesh.functions.spatial import DEFAULT_RADIUS, planar_distance, ra_difference
 from skymesh.operators.assign import assign_exclusive
 from skymesh.operators.boxjoin import box_join
 from skymesh.session import Scratch, path_exists, work_dir
@@ -163,6 +163,7 @@ def run_matching(
     wrap_ra: bool = False,
     priors: DataFrame | None = None,
     state_dir: str | None = None,
+    distance: Callable[[Column, Column], Column] = planar_distance,
 ) -> Matching:
     """One matching pass over ``records``.
 
@@ -172,7 +173,9 @@ def run_matching(
     ``priors`` starts the pass from memberless clusters (a warm start); they
     keep their position until they gain a member. Cluster keys are the
     founding record's key in a cold pass and ``struct(id, origin)`` in a warm
-    one.
+    one. ``distance`` maps (dra, ddecl) to the distance that ranks
+    candidates; the box stays the same. A custom function must be
+    deterministic; its name is part of the state folder's key.
 
     The records are written once, partitioned by catalog, so each step reads
     only its own catalog's files; the catalog ids are observed during that
@@ -185,7 +188,14 @@ def run_matching(
     by = list(by)
     warm = priors is not None
     params = json.dumps(
-        {"radius": float(radius), "key": key, "by": by, "wrap_ra": bool(wrap_ra), "warm": warm},
+        {
+            "radius": float(radius),
+            "key": key,
+            "by": by,
+            "wrap_ra": bool(wrap_ra),
+            "warm": warm,
+            "distance": f"{distance.__module__}.{distance.__qualname__}",
+        },
         sort_keys=True,
     )
     if state_dir:
@@ -223,7 +233,7 @@ def run_matching(
         else:
             scratch = Scratch(spark, "step", folder)
             accepted, candidates, clusters_next = _match_step(
-                step_recs, clusters, key, by, radius, wrap_ra, warm, scratch
+                step_recs, clusters, key, by, radius, wrap_ra, warm, scratch, distance
             )
         members = _step_members(step_recs, accepted, key, warm).withColumn("step", F.lit(step))
         member_parts.append(members)
@@ -293,6 +303,7 @@ def _match_step(
     wrap_ra: bool,
     warm: bool,
     scratch: Scratch,
+    distance: Callable[[Column, Column], Column] = planar_distance,
 ):
     """Match one catalog's records to the frozen clusters; returns
     (accepted, candidates, new cluster state)."""
@@ -307,6 +318,7 @@ def _match_step(
             right_key="ckey",
             by=by,
             wrap_ra=wrap_ra,
+            distance=distance,
         ).select(key, "ckey", "distance")
         accepted = assign_exclusive(pairs, key, "ckey", scratch=scratch)
         candidates = scratch.spark.read.parquet(f"{scratch.path}/0001-round-1").drop("round")
@@ -324,11 +336,12 @@ def match_catalogs(
     by: Sequence[str] = (),
     wrap_ra: bool = False,
     state_dir: str | None = None,
+    distance: Callable[[Column, Column], Column] = planar_distance,
 ) -> DataFrame:
     """Cold cross-match: ``records`` plus ``cluster_id``, the key of the
     record that founded its cluster."""
     m = run_matching(
-        records, radius, key=key, by=by, wrap_ra=wrap_ra, state_dir=state_dir
+        records, radius, key=key, by=by, wrap_ra=wrap_ra, state_dir=state_dir, distance=distance
     )
     return m.members.withColumnRenamed("ckey", "cluster_id").drop("step")
 

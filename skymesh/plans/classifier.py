@@ -28,7 +28,7 @@ FEATURES = ["distance", "abs_dra", "abs_ddecl", "n_cand", "rank", "excess", "see
 def candidate_pairs(spark: SparkSession, data_dir: str, radius: float = DEFAULT_RADIUS, seed_catalog: int = 1) -> DataFrame:
     """Pairs (detection of a later catalog, seed detection) in the match
     box, with features and the truth label."""
-    c = clean(spark, data_dir).select("detection_id", "catalog_id", "object_id", "ra", "decl", "mag", "field_id")
+    c = clean(spark, data_dir, "detection_id", "catalog_id", "object_id", "ra", "decl", "mag", "field_id")
     seeds = c.where(F.col("catalog_id") == seed_catalog).select(
         F.col("detection_id").alias("seed_id"), "ra", "decl",
         F.col("object_id").alias("seed_object"), F.col("mag").alias("seed_mag"), F.col("field_id").alias("seed_field"),

@@ -36,13 +36,13 @@ def crossmatch(
 ) -> DataFrame:
     """Cold cross-match of the clean detections: their columns plus
     ``cluster_id`` (not written)."""
-    recs = clean(spark, data_dir).select(*RECORD_COLUMNS)
+    recs = clean(spark, data_dir, *RECORD_COLUMNS)
     return match_catalogs(recs, radius, by=by, wrap_ra=wrap_ra, state_dir=state_dir)
 
 
 def crossmatch_run(spark: SparkSession, data_dir: str, radius: float = DEFAULT_RADIUS) -> Matching:
     """Cold cross-match with its per-step candidates and accepted pairs."""
-    recs = clean(spark, data_dir).select(*RECORD_COLUMNS)
+    recs = clean(spark, data_dir, *RECORD_COLUMNS)
     return run_matching(recs, radius)
 
 
@@ -211,13 +211,13 @@ def match_ambiguity(spark: SparkSession, data_dir: str, radius: float = DEFAULT_
     """How crowded the flagship match was: sum, mean and normalised count of
     candidates beyond the first per detection (see
     ``skymesh.operators.matching.ambiguity``)."""
-    return ambiguity(clean(spark, data_dir).select(*RECORD_COLUMNS), radius)
+    return ambiguity(clean(spark, data_dir, *RECORD_COLUMNS), radius)
 
 
 def seed_clusters(spark: SparkSession, data_dir: str, seed_catalog: int = 1) -> DataFrame:
     """One memberless cluster at each detection of the seed catalog (or of
     the smallest catalog present when the seed catalog has none)."""
-    c = clean(spark, data_dir)
+    c = clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl")
     seed = c.agg(
         F.coalesce(
             F.max(F.when(F.col("catalog_id") == seed_catalog, F.col("catalog_id"))),

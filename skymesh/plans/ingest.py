@@ -48,7 +48,7 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_days: int = 30) -> Da
     """Per catalog and observing month (UTC): clean detections, those
     delivered more than ``late_days`` after observation, and the longest
     delay in days."""
-    c = clean(spark, data_dir)
+    c = clean(spark, data_dir, "catalog_id", "obs_time", "ingest_time")
     delay = F.unix_micros(F.col("ingest_time")) - F.unix_micros(F.col("obs_time"))
     return (
         c.select("catalog_id", F.trunc(utc_date(F.col("obs_time")), "month").alias("obs_month"), delay.alias("_d"))
@@ -64,7 +64,7 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_days: int = 30) -> Da
 def field_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean detections per survey field and catalog, with the field's kind
     and name and the share of the catalog's detections."""
-    per = clean(spark, data_dir).groupBy("field_id", "catalog_id").agg(F.count(F.lit(1)).alias("n"))
+    per = clean(spark, data_dir, "field_id", "catalog_id").groupBy("field_id", "catalog_id").agg(F.count(F.lit(1)).alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("catalog_id"))
     fields = table(spark, data_dir, "sky_fields").select("field_id", "kind", "name")
     return per.join(fields, "field_id", "left").select(
@@ -75,7 +75,7 @@ def field_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def true_size_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truth objects whose delivered detections disagree with a stated
     true size."""
-    c = clean(spark, data_dir).where(F.col("object_id").isNotNull())
+    c = clean(spark, data_dir, "object_id", "true_size").where(F.col("object_id").isNotNull())
     agg = c.groupBy("object_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("true_size").alias("min_true_size"),
@@ -90,14 +90,14 @@ def true_size_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogs present in the clean detections with their sizes and names."""
-    per = clean(spark, data_dir).groupBy("catalog_id").agg(F.count(F.lit(1)).alias("n_detections"))
+    per = clean(spark, data_dir, "catalog_id").groupBy("catalog_id").agg(F.count(F.lit(1)).alias("n_detections"))
     names = table(spark, data_dir, "survey_catalogs").select("catalog_id", "name")
     return per.join(names, "catalog_id", "left").select("catalog_id", "name", "n_detections")
 
 
 def truth_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean position and detection count of every truth object."""
-    c = clean(spark, data_dir).where(F.col("object_id").isNotNull())
+    c = clean(spark, data_dir, "object_id", "catalog_id", "ra", "decl").where(F.col("object_id").isNotNull())
     return c.groupBy("object_id").agg(
         F.avg("ra").alias("ra"),
         F.avg("decl").alias("decl"),
@@ -108,15 +108,15 @@ def truth_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_catalog(spark: SparkSession, data_dir: str, catalog_id: int = 3) -> DataFrame:
     """One catalog's clean detections."""
-    return clean(spark, data_dir).where(F.col("catalog_id") == catalog_id).select(
-        "detection_id", "catalog_id", "ra", "decl"
+    return clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl").where(
+        F.col("catalog_id") == catalog_id
     )
 
 
 def crowded_cells(spark: SparkSession, data_dir: str, top: int = 100, cells_per_degree: int = 256) -> DataFrame:
     """The ``top`` densest match-grid cells (a top-k report)."""
     w = 1.0 / cells_per_degree
-    c = clean(spark, data_dir).select(
+    c = clean(spark, data_dir, "catalog_id", "ra", "decl").select(
         cell_of(F.col("ra"), w).alias("cell_ra"), cell_of(F.col("decl"), w).alias("cell_decl"), "catalog_id"
     )
     per = c.groupBy("cell_ra", "cell_decl").agg(
@@ -127,7 +127,7 @@ def crowded_cells(spark: SparkSession, data_dir: str, top: int = 100, cells_per_
 
 def approx_distinct_objects(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct truth objects per catalog."""
-    c = clean(spark, data_dir).where(F.col("object_id").isNotNull())
+    c = clean(spark, data_dir, "catalog_id", "object_id").where(F.col("object_id").isNotNull())
     return c.groupBy("catalog_id").agg(
         F.approx_count_distinct("object_id", rsd).alias("est_objects"), F.count(F.lit(1)).alias("n_rows")
     )
@@ -141,7 +141,7 @@ def estimate_candidate_pairs(
     Each count comes from the grid join itself, counted without keeping the
     pairs, so the estimate is exact; one join per radius.
     """
-    c = clean(spark, data_dir).select("detection_id", "catalog_id", "ra", "decl")
+    c = clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl")
     left = c.where(F.col("catalog_id") == left_catalog)
     right = c.where(F.col("catalog_id") == right_catalog)
     parts = []

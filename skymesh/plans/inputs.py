@@ -17,9 +17,11 @@ def detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_detections(spark, f"{data_dir.rstrip('/')}/detections.parquet")
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean detections: latest valid revision of each detection_id."""
-    return clean_detections(detections(spark, data_dir))
+def clean(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Clean detections: latest valid revision of each detection_id, with
+    only ``columns`` (all clean columns when none are named), so the scan
+    and the revision collapse carry nothing else."""
+    return clean_detections(detections(spark, data_dir), columns or None)
 
 
 def priors(spark: SparkSession, data_dir: str) -> DataFrame:

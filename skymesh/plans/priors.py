@@ -21,7 +21,7 @@ def prior_pairs(spark: SparkSession, data_dir: str, radius: float = DEFAULT_RADI
     """(detection_id, cluster_id, distance) for every clean detection and
     prior centroid within the match box. The prior centroids are the
     exploded side of the grid join."""
-    d = clean(spark, data_dir).select("detection_id", "ra", "decl")
+    d = clean(spark, data_dir, "detection_id", "ra", "decl")
     p = priors(spark, data_dir).select("cluster_id", "ra", "decl")
     pairs = grid_box_join(p, d, radius, left_key="cluster_id", right_key="detection_id", wrap_ra=wrap_ra)
     return pairs.select("detection_id", "cluster_id", "distance")
@@ -45,7 +45,7 @@ def nearest_prior_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean detections with no prior centroid in their box."""
-    c = clean(spark, data_dir).select("detection_id", "catalog_id", "ra", "decl")
+    c = clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl")
     return c.join(prior_pairs(spark, data_dir).select("detection_id"), "detection_id", "left_anti")
 
 
@@ -58,7 +58,9 @@ def stale_prior_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_exclusive(spark: SparkSession, data_dir: str, catalog_id: int = 2) -> DataFrame:
     """Greedy one-to-one assignment of one catalog's detections to prior
     centroids, closest pairs first."""
-    c = clean(spark, data_dir).where(F.col("catalog_id") == catalog_id).select("detection_id", "ra", "decl")
+    c = clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl").where(
+        F.col("catalog_id") == catalog_id
+    ).select("detection_id", "ra", "decl")
     p = priors(spark, data_dir).select("cluster_id", "ra", "decl")
     pairs = grid_box_join(p, c, DEFAULT_RADIUS, left_key="cluster_id", right_key="detection_id")
     acc = assign_pairs(pairs, "detection_id", "cluster_id", scratch=Scratch(spark, "assign"))
@@ -68,7 +70,7 @@ def assign_exclusive(spark: SparkSession, data_dir: str, catalog_id: int = 2) ->
 def nearest_same_catalog(spark: SparkSession, data_dir: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """For each clean detection, its nearest other detection of the same
     catalog in the match box (ties to the smaller id), with the count."""
-    c = clean(spark, data_dir).select("detection_id", "catalog_id", "ra", "decl")
+    c = clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl")
     pairs = grid_box_join(
         c, c, radius, left_key="detection_id", right_key="detection_id", right_as="neighbour_id", by=("catalog_id",)
     ).where(F.col("detection_id") != F.col("neighbour_id"))
@@ -76,7 +78,7 @@ def nearest_same_catalog(spark: SparkSession, data_dir: str, radius: float = DEF
 
 
 def refine(spark: SparkSession, data_dir: str, state_dir: str | None = None):
-    recs = clean(spark, data_dir).select(*RECORD_COLUMNS)
+    recs = clean(spark, data_dir, *RECORD_COLUMNS)
     p = priors(spark, data_dir).select("cluster_id", "ra", "decl")
     return refine_clusters(recs, p, state_dir=state_dir)
 
@@ -110,7 +112,7 @@ def match_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     the same members, i.e. when the two clusters share all their members;
     that is checked with three counts, never by listing mates.
     """
-    recs = clean(spark, data_dir).select(*RECORD_COLUMNS)
+    recs = clean(spark, data_dir, *RECORD_COLUMNS)
     cold = match_catalogs(recs).select("detection_id", "catalog_id", F.col("cluster_id").alias("c1"))
     warm, _ = refine(spark, data_dir)
     j = cold.join(warm.select("detection_id", F.col("cluster_id").alias("c2")), "detection_id")

@@ -25,7 +25,7 @@ def cuts_of(spark: SparkSession, data_dir: str, cut_set: str = DEFAULT_CUT_SET)
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(spark, data_dir).select(*RECORD_COLUMNS)
+    return clean(spark, data_dir, *RECORD_COLUMNS)
 
 
 def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,10 +83,14 @@ def latest_revisions(detections: DataFrame, columns=CLEAN_COLUMNS) -> DataFrame:
     ).select(*columns)
 
 
-def clean_detections(detections: DataFrame) -> DataFrame:
-    """Latest valid revision of each detection, with the clean columns."""
-    latest = latest_revisions(detections)
-    return latest.where(valid_position(F.col("ra"), F.col("decl")))
+def clean_detections(detections: DataFrame, columns=None) -> DataFrame:
+    """Latest valid revision of each detection, with the clean columns (or
+    only ``columns``). The revision collapse carries just the requested
+    columns plus the position it validates."""
+    columns = list(columns or CLEAN_COLUMNS)
+    need = [c for c in CLEAN_COLUMNS if c in columns or c in ("detection_id", "ingest_time", "ra", "decl")]
+    latest = latest_revisions(detections, need)
+    return latest.where(valid_position(F.col("ra"), F.col("decl"))).select(*columns)
 
 
 def quarantined_detections(detections: DataFrame) -> DataFrame:
