@@ -2,13 +2,13 @@
 
 Detections land as Parquet files in a source folder. Each micro-batch is
 handled in ``foreachBatch``: it is collapsed to the latest revision per
-detection, invalid rows go to a quarantine, and the batch is merged into the
-target table by ``detection_id`` (a later ``ingest_time`` wins; copies change
-nothing). Every output a batch writes is keyed by its batch id and committed
-last, so a batch replayed after a failure overwrites its own output and a
+detection, invalid rows go to a quarantine, and the batch's revisions are
+added to the target by ``detection_id`` (a later ``ingest_time`` wins;
+copies change nothing). Every output a batch writes is keyed by its batch
+id, so a batch replayed after a failure overwrites its own output and a
 restarted query continues from the stream checkpoint without loss or double
-counting. The merge is copy-on-write: each batch writes a new version of the
-target from the previous committed one.
+counting. The target is merge-on-read: batches append their revisions and
+readers collapse them to the latest one per detection.
 """
 
 from __future__ import annotations
@@ -83,15 +83,6 @@ def _batch_latest(batch: DataFrame) -> DataFrame:
     return latest_revisions(batch).withColumn("is_valid", valid_position(F.col("ra"), F.col("decl")))
 
 
-def merge_latest(target: DataFrame, batch_latest: DataFrame) -> DataFrame:
-    """Upsert: for each detection keep the revision with the later
-    ingest_time (the target's on a tie, which is the same row)."""
-    both = target.select(*LATEST_COLUMNS).unionByName(batch_latest.select(*LATEST_COLUMNS))
-    rest = [c for c in LATEST_COLUMNS if c not in ("detection_id", "ingest_time")]
-    m = both.groupBy("detection_id").agg(F.max(F.struct("ingest_time", *rest)).alias("_r"))
-    return m.select("detection_id", *[F.col(f"_r.{c}").alias(c) for c in LATEST_COLUMNS if c != "detection_id"])
-
-
 def run_stream(
     spark: SparkSession,
     source_dir: str,
@@ -116,15 +107,33 @@ def run_stream(
 
 
 class Ingest:
-    """The upserted detections table and its quarantine."""
+    """The upserted detections table and its quarantine, kept as a log.
+
+    Every batch writes only its own rows: the latest revision of each
+    detection it carries, with a validity flag, under ``batch_id=<id>`` of
+    the revision log. The table is read by collapsing the log to the latest
+    revision per detection, so a batch costs its own size to write. A
+    replayed batch overwrites its own folder; reads before a batch ignore
+    that batch's folder, so a replay sees exactly what the first attempt saw.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out = out_dir.rstrip("/")
-        self.target = VersionedTable(spark, f"{self.out}/target")
-
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, str]:
-        """Merge one batch; returns (previous version, new version, path)."""
+        self.log_path = f"{self.out}/revisions"
+
+    def log(self, before: int | None = None) -> DataFrame:
+        """Every revision written so far (or by batches before ``before``)."""
+        if not path_exists(self.spark, self.log_path):
+            return self.spark.createDataFrame([], LATEST_SCHEMA)
+        df = self.spark.read.schema(LATEST_SCHEMA + ", batch_id long").parquet(self.log_path)
+        if before is not None:
+            df = df.where(F.col("batch_id") < before)
+        return df.select(*LATEST_COLUMNS)
+
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Write one batch; returns (the previously stored latest revisions
+        of the batch's detections, the batch's own latest revisions)."""
         latest = _batch_latest(batch)
         quarantine = batch.withColumn("reason", invalid_reason(F.col("ra"), F.col("decl"))).where(
             F.col("reason").isNotNull()
@@ -132,11 +141,13 @@ class Ingest:
         quarantine.select(*CLEAN_COLUMNS, "reason").write.mode("overwrite").parquet(
             f"{self.out}/quarantine/batch_id={batch_id}"
         )
-        prev = self.target.read(self.target.latest_before(batch_id), LATEST_SCHEMA)
-        path = self.target.write(merge_latest(prev, latest), batch_id)
-        return prev, self.spark.read.parquet(path), path
+        delta = f"{self.log_path}/batch_id={batch_id}"
+        latest.select(*LATEST_COLUMNS).write.mode("overwrite").parquet(delta)
+        latest = self.spark.read.schema(LATEST_SCHEMA).parquet(delta)
+        earlier = self.log(before=batch_id).join(latest.select("detection_id"), "detection_id", "left_semi")
+        return latest_revisions(earlier, LATEST_COLUMNS), latest
 
     def current(self) -> DataFrame:
-        """The clean detections as of the last committed batch."""
-        t = self.target.read(self.target.current(), LATEST_SCHEMA)
+        """The clean detections as of the last written batch."""
+        t = latest_revisions(self.log(), LATEST_COLUMNS)
         return t.where(F.col("is_valid")).select(*CLEAN_COLUMNS)

@@ -18,7 +18,6 @@ from skymesh.functions.spatial import DEFAULT_RADIUS
 from skymesh.operators.boxjoin import box_join, nearest
 from skymesh.plans.inputs import priors as prior_table
 from skymesh.session import path_exists, work_dir
-from skymesh.sources.detections import CLEAN_COLUMNS
 from skymesh.streaming.ingest import (
     LATEST_COLUMNS,
     Ingest,
@@ -26,6 +25,7 @@ from skymesh.streaming.ingest import (
     _batch_latest,
     run_stream,
 )
+from skymesh.streaming.regions import rematch_changed
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -115,8 +115,8 @@ def stream_field_counts(
     counts = VersionedTable(spark, f"{out}/counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev, _, _ = ingest.merge_batch(batch, batch_id)
-        ch = changed_rows(prev, _batch_latest(batch))
+        prev, latest = ingest.merge_batch(batch, batch_id)
+        ch = changed_rows(prev, latest)
         minus = ch.where(F.col("old_is_valid")).select(
             F.col("old_field_id").alias("field_id"),
             utc_day(F.col("old_ingest_time")).alias("ingest_day"),
@@ -194,6 +194,21 @@ def stream_nearest_prior(
 
 
 MEMBER_SCHEMA = "detection_id bigint, cluster_id bigint, catalog_id int"
+MEMBER_LOG_SCHEMA = "detection_id bigint, cluster_id bigint, catalog_id int, alive boolean, batch_id long"
+
+
+def current_members(spark: SparkSession, log_path: str) -> DataFrame:
+    """Memberships from the membership log: for each detection, the row of
+    the latest batch that wrote it, unless that row removes it."""
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], MEMBER_SCHEMA)
+    log = spark.read.schema(MEMBER_LOG_SCHEMA).parquet(log_path)
+    last = log.groupBy("detection_id").agg(
+        F.max(F.struct("batch_id", "alive", "cluster_id", "catalog_id")).alias("_m")
+    )
+    return last.where(F.col("_m.alive")).select(
+        "detection_id", F.col("_m.cluster_id").alias("cluster_id"), F.col("_m.catalog_id").alias("catalog_id")
+    )
 
 
 def stream_crossmatch(
@@ -206,25 +221,23 @@ def stream_crossmatch(
 ) -> DataFrame:
     """Keep the cross-match current while detections stream in.
 
-    Each batch is upserted into the clean table; when it changes any clean
-    detection, the sky regions it touches are matched again (see
-    ``skymesh.streaming.regions``) and the memberships there are replaced in
-    the members table. After the stream is drained the members equal a cold
+    Each batch adds its revisions to the clean table; when it changes any
+    clean detection, the sky regions it touches are matched again (see
+    ``skymesh.streaming.regions``) and their memberships, plus removals of
+    detections that left the clean table, are written to the membership log
+    under the batch id. Once the stream is drained the members equal a cold
     cross-match of the clean table.
     """
-    from skymesh.streaming.regions import rematch_changed
-
     out = _out(spark, out_dir, "stream-crossmatch")
     ingest = Ingest(spark, f"{out}/ingest")
-    members = VersionedTable(spark, f"{out}/members")
+    log_path = f"{out}/memberships"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev, current, _ = ingest.merge_batch(batch, batch_id)
-        ch = changed_rows(prev, _batch_latest(batch))
-        before = members.read(members.latest_before(batch_id), MEMBER_SCHEMA)
-        clean_now = current.where(F.col("is_valid")).select(*CLEAN_COLUMNS)
-        members.write(rematch_changed(clean_now, before, ch, radius, f"{out}/state/{batch_id:012d}"), batch_id)
+        prev, latest = ingest.merge_batch(batch, batch_id)
+        ch = changed_rows(prev, latest)
+        delta = rematch_changed(ingest.current(), ch, radius, f"{out}/state/{batch_id:012d}")
+        if delta is not None:
+            delta.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
     run_stream(spark, source or detections_source(data_dir), out, handle, files_per_batch, "crossmatch")
-    return members.read(members.current(), MEMBER_SCHEMA)
-
+    return current_members(spark, log_path)

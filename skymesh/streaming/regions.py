@@ -77,17 +77,19 @@ def region_of(
 
 def rematch_changed(
     clean: DataFrame,
-    before: DataFrame,
     changed: DataFrame,
     radius: float = DEFAULT_RADIUS,
     state_dir: str | None = None,
-) -> DataFrame:
-    """Memberships of ``clean`` after the changes in ``changed``.
-
-    ``before``: (detection_id, cluster_id, catalog_id) of the previous
-    clean table. ``changed``: rows of ``changed_rows`` (old and new
-    revisions with validity flags). Returns the new memberships, equal to a
-    cold cross-match of ``clean``.
+) -> DataFrame | None:
+    """Membership rows to upsert after the changes in ``changed``.
+
+    ``clean``: the clean detections after the changes. ``changed``: rows of
+    ``changed_rows`` (old and new revisions with validity flags). Returns
+    (detection_id, cluster_id, catalog_id, alive): the new memberships of
+    every detection in the touched regions, and ``alive`` false for changed
+    detections that left the clean table; None when nothing clean changed.
+    Applied over the earlier memberships, the result equals a cold
+    cross-match of ``clean``.
     """
     spark = clean.sparkSession
     scratch = Scratch(spark, "region", f"{state_dir}/region" if state_dir else None)
@@ -99,18 +101,20 @@ def rematch_changed(
     )
     seeds = scratch.save(seeds, "seeds")
     if seeds.isEmpty():
-        return before
-    n_catalogs = clean.select("catalog_id").distinct().count()
-    region = region_of(clean, seeds, locality_reach(radius, n_catalogs), scratch)
-    recs = clean.select("detection_id", "catalog_id", "ra", "decl")
+        return None
+    recs = scratch.save(clean.select("detection_id", "catalog_id", "ra", "decl"), "clean")
+    n_catalogs = recs.select("catalog_id").distinct().count()
+    region = region_of(recs, seeds, locality_reach(radius, n_catalogs), scratch)
     if region is None:
-        return match_catalogs(recs, radius, state_dir=state_dir).select("detection_id", "cluster_id", "catalog_id")
-    if region.isEmpty():
-        return before.join(seeds.select("detection_id"), "detection_id", "left_anti")
-    redo = match_catalogs(
-        recs.join(region, "detection_id", "left_semi"), radius, state_dir=state_dir
-    ).select("detection_id", "cluster_id", "catalog_id")
-    keep = before.join(seeds.select("detection_id"), "detection_id", "left_anti").join(
-        region, "detection_id", "left_anti"
+        redo = match_catalogs(recs, radius, state_dir=state_dir)
+    elif region.isEmpty():
+        redo = spark.createDataFrame([], "detection_id bigint, cluster_id bigint, catalog_id int")
+    else:
+        redo = match_catalogs(recs.join(region, "detection_id", "left_semi"), radius, state_dir=state_dir)
+    redo = redo.select("detection_id", "cluster_id", "catalog_id")
+    gone = seeds.select("detection_id").distinct().join(redo, "detection_id", "left_anti").select(
+        "detection_id",
+        F.lit(None).cast("bigint").alias("cluster_id"),
+        F.lit(None).cast("int").alias("catalog_id"),
     )
-    return keep.unionByName(redo)
+    return redo.withColumn("alive", F.lit(True)).unionByName(gone.withColumn("alive", F.lit(False)))
