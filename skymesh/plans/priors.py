@@ -11,6 +11,7 @@ from skymesh.operators.assign import assign_exclusive as assign_pairs
 from skymesh.operators.boxjoin import box_join as grid_box_join
 from skymesh.operators.boxjoin import nearest
 from skymesh.operators.matching import match_catalogs, refine_clusters
+from skymesh.operators.summaries import mates_agreement
 from skymesh.plans.crossmatch import RECORD_COLUMNS
 from skymesh.plans.inputs import clean, priors
 from skymesh.session import Scratch, work_dir
@@ -106,27 +107,11 @@ def prior_centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog, detections whose cluster mates are the same in the cold
-    cross-match and in the warm-start result.
-
-    Mates are equal exactly when a detection's cold and warm clusters have
-    the same members, i.e. when the two clusters share all their members;
-    that is checked with three counts, never by listing mates.
-    """
+    cross-match and in the warm-start result."""
     recs = clean(spark, data_dir, *RECORD_COLUMNS)
-    cold = match_catalogs(recs).select("detection_id", "catalog_id", F.col("cluster_id").alias("c1"))
+    cold = match_catalogs(recs)
     warm, _ = refine(spark, data_dir)
-    j = cold.join(warm.select("detection_id", F.col("cluster_id").alias("c2")), "detection_id")
-    one = F.count(F.lit(1))
-    j = j.select(
-        "catalog_id",
-        one.over(Window.partitionBy("c1")).alias("n1"),
-        one.over(Window.partitionBy("c2")).alias("n2"),
-        one.over(Window.partitionBy("c1", "c2")).alias("k"),
-    )
-    same = (F.col("k") == F.col("n1")) & (F.col("k") == F.col("n2"))
-    return j.groupBy("catalog_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(same).alias("n_same")
-    ).withColumn("n_changed", F.col("n") - F.col("n_same"))
+    return mates_agreement(cold, warm)
 
 
 # Plain SQL stating what the jobs above return, over views named after the

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import DEFAULT_EPS, DEFAULT_RADIUS
 from skymesh.functions.zones import boundary_rows, zone_id_of, zone_label
-from skymesh.operators import quality, zones
+from skymesh.operators import quality, summaries, zones
 from skymesh.operators.boxjoin import box_join
 from skymesh.plans.crossmatch import RECORD_COLUMNS, crossmatch
 from skymesh.plans.inputs import clean, table
@@ -201,6 +201,30 @@ def balanced_cuts(spark: SparkSession, data_dir: str, k: int = 4, accuracy: int
     )
 
 
+def crossmatch_zoned_detections(
+    spark: SparkSession,
+    data_dir: str,
+    cut_set: str = DEFAULT_CUT_SET,
+    radius: float = DEFAULT_RADIUS,
+    eps: float = DEFAULT_EPS,
+) -> DataFrame:
+    """The zoned match on the clean detections: each RA zone matched on its
+    own, clusters near a boundary record flagged and rematched per boundary
+    label, interior clusters kept. One row per detection with its cluster,
+    zone and label."""
+    cuts = cuts_of(spark, data_dir, cut_set)
+    merged = zones.crossmatch_zoned(records(spark, data_dir), cuts, radius, eps)
+    return merged.select("detection_id", "cluster_id", "zone_id", "is_boundary", "label")
+
+
+def zoned_match_agreement(spark: SparkSession, data_dir: str, cut_set: str = DEFAULT_CUT_SET) -> DataFrame:
+    """Per catalog, detections whose cluster mates are the same in the zoned
+    match and in the flagship match, to measure what zoning with a narrow
+    boundary strip costs."""
+    flagship = crossmatch(spark, data_dir)
+    return summaries.mates_agreement(flagship, crossmatch_zoned_detections(spark, data_dir, cut_set))
+
+
 def zoned_crossmatch_report(
     spark: SparkSession,
     data_dir: str,
