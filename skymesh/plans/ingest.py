@@ -208,3 +208,12 @@ SELECT CAST(floor(ra * 256) AS BIGINT) AS cell_ra, CAST(floor(decl * 256) AS BIG
        count(*) AS n, count(DISTINCT catalog_id) AS n_catalogs
 FROM clean GROUP BY 1, 2 ORDER BY n DESC, cell_ra, cell_decl LIMIT 100
 """)
+
+ESTIMATE_CANDIDATE_PAIRS_SQL = det_source.over_clean("""
+, radii(radius) AS (VALUES (CAST(0.001 AS DOUBLE)), (CAST(0.003 AS DOUBLE)), (CAST(0.01 AS DOUBLE)))
+SELECT radius,
+       (SELECT count(*) FROM clean AS a JOIN clean AS b
+          ON a.catalog_id = 2 AND b.catalog_id = 1
+         AND abs(a.ra - b.ra) <= radius AND abs(a.decl - b.decl) <= radius) AS est_pairs
+FROM radii
+""")

@@ -17,6 +17,7 @@ CASES = [
     ("truth_centroids", ingest.truth_centroids, ingest.TRUTH_CENTROIDS_SQL),
     ("select_catalog", ingest.select_catalog, ingest.SELECT_CATALOG_SQL),
     ("crowded_cells", ingest.crowded_cells, ingest.CROWDED_CELLS_SQL),
+    ("estimate_candidate_pairs", ingest.estimate_candidate_pairs, ingest.ESTIMATE_CANDIDATE_PAIRS_SQL),
     ("seed_clusters", crossmatch.seed_clusters, crossmatch.SEED_CLUSTERS_SQL),
     ("box_join", priors.box_join, priors.BOX_JOIN_SQL),
     ("box_join_wrap", priors.box_join_wrap, priors.BOX_JOIN_WRAP_SQL),
