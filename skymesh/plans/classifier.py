@@ -55,9 +55,7 @@ def candidate_pairs(spark: SparkSession, data_dir: str, radius: float = DEFAULT_
         F.coalesce(dmag, F.lit(0.0)).alias("dmag"),
         dmag.isNotNull().cast("double").alias("mag_known"),
         F.col("catalog_id").cast("double").alias("cat"),
-        (
-            F.col("object_id").isNotNull() & (F.col("object_id") == F.col("seed_object"))
-        ).cast("double").alias("label"),
+        F.when(F.col("object_id") == F.col("seed_object"), 1.0).otherwise(0.0).alias("label"),
     )
 
 

@@ -3,13 +3,16 @@ area under the ROC curve of at least 0.9 against the truth labels."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from skymesh.plans import classifier
 
 
-def test_held_out_auc(spark, small_dir):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_held_out_auc(spark, request, which):
+    small_dir = request.getfixturevalue(which)
     scored = classifier.match_pair_classifier(spark, small_dir)
     pairs = classifier.candidate_pairs(spark, small_dir)
     held = pairs.where(F.col("seed_field") % 2 != 0).select("detection_id", "seed_id", "label")
