@@ -94,13 +94,3 @@ def assign_exclusive(
     for t in tables[1:]:
         out = out.unionByName(t)
     return out
-
-
-def accepted_from_tables(tables: DataFrame) -> DataFrame:
-    """Accepted pairs from the union of round tables."""
-    return tables.where(F.col("round") > 0)
-
-
-def candidates_from_tables(first_round: DataFrame) -> DataFrame:
-    """Every input pair, from the first round's table."""
-    return first_round.drop("round")

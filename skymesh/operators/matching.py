@@ -414,3 +414,23 @@ def ambiguity(records: DataFrame, radius: float = DEFAULT_RADIUS, *, key: str =
         ratio(s, F.col("records")).alias("ambiguity_mean"),
         ratio(s, (F.col("clusters") - 1) * F.col("records")).alias("ambiguity_normalised"),
     )
+
+
+def select_catalog(records: DataFrame, catalog_id: int) -> DataFrame:
+    """One catalog's records, the input of one catalog step."""
+    return records.where(F.col("catalog_id") == catalog_id)
+
+
+def seed_clusters(records: DataFrame, seed_catalog: int = 1, *, key: str = "detection_id") -> DataFrame:
+    """One memberless cluster at every record of the seed catalog, or of
+    the smallest catalog present when the seed catalog has no records:
+    cluster_id (the record's key), ra, decl and n_members = 0."""
+    seed = records.agg(
+        F.coalesce(
+            F.max(F.when(F.col("catalog_id") == seed_catalog, F.col("catalog_id"))),
+            F.min("catalog_id"),
+        )
+    ).scalar()
+    return select_catalog(records, seed).select(
+        F.col(key).cast("long").alias("cluster_id"), "ra", "decl", F.lit(0).cast("long").alias("n_members")
+    )

@@ -130,6 +130,11 @@ def spread_influence(
     return members.join(state.select("cluster_id", "is_boundary", "label"), "cluster_id")
 
 
+def split_clusters(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(interior, boundary) members by the boundary flag of their cluster."""
+    return members.where(~F.col("is_boundary")), members.where(F.col("is_boundary"))
+
+
 def rematch_boundaries(
     members: DataFrame,
     radius: float = DEFAULT_RADIUS,
@@ -143,8 +148,8 @@ def rematch_boundaries(
     clusters. Returns the union with ``cluster_id``, ``label`` and
     ``is_boundary``.
     """
-    interior = members.where(~F.col("is_boundary"))
-    boundary = members.where(F.col("is_boundary")).drop("cluster_id")
+    interior, boundary = split_clusters(members)
+    boundary = boundary.drop("cluster_id")
     rematched = match_epochs(boundary, epochs, radius, by=("label",))
     cols = interior.columns
     return interior.unionByName(rematched.select(*cols))

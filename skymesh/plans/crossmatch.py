@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import DEFAULT_RADIUS
 from skymesh.functions.zones import zone_id_of
-from skymesh.operators import quality, summaries
+from skymesh.operators import matching, quality, summaries
 from skymesh.operators.boxjoin import box_join
 from skymesh.operators.matching import Matching, ambiguity, match_catalogs, run_matching
 from skymesh.plans.inputs import clean, table
@@ -217,16 +217,7 @@ def match_ambiguity(spark: SparkSession, data_dir: str, radius: float = DEFAULT_
 def seed_clusters(spark: SparkSession, data_dir: str, seed_catalog: int = 1) -> DataFrame:
     """One memberless cluster at each detection of the seed catalog (or of
     the smallest catalog present when the seed catalog has none)."""
-    c = clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl")
-    seed = c.agg(
-        F.coalesce(
-            F.max(F.when(F.col("catalog_id") == seed_catalog, F.col("catalog_id"))),
-            F.min("catalog_id"),
-        )
-    ).scalar()
-    return c.where(F.col("catalog_id") == seed).select(
-        F.col("detection_id").alias("cluster_id"), "ra", "decl", F.lit(0).cast("long").alias("n_members")
-    )
+    return matching.seed_clusters(clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl"), seed_catalog)
 
 
 SEED_CLUSTERS_SQL = over_clean("""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import cell_of
+from skymesh.operators import matching
 from skymesh.operators.boxjoin import box_join
 from skymesh.plans.inputs import clean, detections, table
 from skymesh.session import work_dir
@@ -108,9 +109,7 @@ def truth_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_catalog(spark: SparkSession, data_dir: str, catalog_id: int = 3) -> DataFrame:
     """One catalog's clean detections."""
-    return clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl").where(
-        F.col("catalog_id") == catalog_id
-    )
+    return matching.select_catalog(clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl"), catalog_id)
 
 
 def crowded_cells(spark: SparkSession, data_dir: str, top: int = 100, cells_per_degree: int = 256) -> DataFrame:

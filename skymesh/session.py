@@ -54,17 +54,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint.
-
-    Used between iterations so the plan does not grow with every round.
-    ``localCheckpoint`` is never used: its blocks live on executors and are
-    lost with them.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class Scratch:
     """Written tables of one job run, under one fresh shared folder.
 

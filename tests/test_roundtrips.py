@@ -48,3 +48,12 @@ def test_mates_agreement(spark):
     b = spark.createDataFrame([(1, 1, 1), (2, 2, 1), (3, 1, 3), (4, 2, 5), (5, 1, 5)], schema)
     got = {r[0]: (r[1], r[2], r[3]) for r in mates_agreement(a, b).collect()}
     assert got == {1: (3, 1, 2), 2: (2, 1, 1)}
+
+
+def test_cut_file_round_trip(spark):
+    from skymesh.sources.cuts import cut_values, read_cut_file
+
+    root = tempfile.mkdtemp(prefix="skymesh-cuts-")
+    with open(f"{root}/cuts.txt", "w") as fh:
+        fh.write("270\n 90.0 \n\n1.8e2\n90\n")
+    assert cut_values(read_cut_file(spark, f"{root}/cuts.txt")) == [90.0, 180.0, 270.0]
