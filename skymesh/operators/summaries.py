@@ -194,3 +194,11 @@ def mates_agreement(first: DataFrame, second: DataFrame, key: str = "detection_i
     return j.groupBy("catalog_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(same).alias("n_same")
     ).withColumn("n_changed", F.col("n") - F.col("n_same"))
+
+
+def catalog_combinations(members: DataFrame) -> DataFrame:
+    """How many clusters hold each combination of catalogs: ``catalogs``
+    (the sorted catalog ids of a cluster) and ``n_clusters``. A cluster's
+    list is bounded by the number of catalogs."""
+    per = members.groupBy("cluster_id").agg(F.array_sort(F.collect_list("catalog_id")).alias("catalogs"))
+    return per.groupBy("catalogs").agg(F.count(F.lit(1)).alias("n_clusters"))

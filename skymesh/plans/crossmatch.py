@@ -189,6 +189,11 @@ def catalog_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.catalog_pair_overlap(crossmatch(spark, data_dir))
 
 
+def catalog_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters per combination of catalogs that detected the object."""
+    return summaries.catalog_combinations(crossmatch(spark, data_dir))
+
+
 def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.catalog_completeness(crossmatch(spark, data_dir))
 

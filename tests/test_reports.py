@@ -141,3 +141,10 @@ def test_offsets_and_distance_histogram(members):
     d = (sel["dra"] ** 2 + sel["dde"] ** 2) ** 0.5
     assert sum(hist.values()) == len(sel)
     assert max(b for _, b in hist) == int(math.floor(d.max() / 0.0001))
+
+
+def test_catalog_combinations(members):
+    pdf, sdf = members
+    want = pdf.groupby("cluster_id")["catalog_id"].apply(lambda s: tuple(sorted(s))).value_counts().to_dict()
+    got = {tuple(r["catalogs"]): r["n_clusters"] for r in summaries.catalog_combinations(sdf).collect()}
+    assert got == want
