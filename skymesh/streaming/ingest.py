@@ -106,30 +106,72 @@ def run_stream(
         raise RuntimeError(str(q.exception()))
 
 
+COMPACT_EVERY = 16
+"""Batches between compacted snapshots of the revision log."""
+
+
 class Ingest:
     """The upserted detections table and its quarantine, kept as a log.
 
     Every batch writes only its own rows: the latest revision of each
     detection it carries, with a validity flag, under ``batch_id=<id>`` of
     the revision log. The table is read by collapsing the log to the latest
-    revision per detection, so a batch costs its own size to write. A
-    replayed batch overwrites its own folder; reads before a batch ignore
-    that batch's folder, so a replay sees exactly what the first attempt saw.
+    revision per detection, so a batch costs its own size to write. Every
+    ``compact_every`` batches the collapsed table is written as a snapshot
+    (``base/upto=<id>``); reads start from the newest snapshot and add only
+    the later batches, so they never replay the whole log. A replayed batch
+    overwrites its own folder (and snapshot); reads before a batch ignore
+    that batch, so a replay sees exactly what the first attempt saw.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.log_path = f"{self.out}/revisions"
+        self.base_path = f"{self.out}/base"
+        self.compact_every = max(int(compact_every), 1)
+
+    def _snapshot(self, before: int | None) -> int | None:
+        """Last batch covered by the newest complete snapshot older than
+        ``before`` (any snapshot when None)."""
+        k = self.compact_every
+        top = (before - 1) if before is not None else self._last_batch()
+        if top is None:
+            return None
+        upto = top - ((top + 1) % k)
+        while upto >= 0:
+            if path_exists(self.spark, f"{self.base_path}/upto={upto}/_SUCCESS"):
+                return upto
+            upto -= k
+        return None
+
+    def _last_batch(self) -> int | None:
+        if not path_exists(self.spark, self.log_path):
+            return None
+        return self.spark.read.schema(LATEST_SCHEMA + ", batch_id long").parquet(self.log_path).agg(
+            F.max("batch_id")
+        ).first()[0]
 
     def log(self, before: int | None = None) -> DataFrame:
-        """Every revision written so far (or by batches before ``before``)."""
-        if not path_exists(self.spark, self.log_path):
+        """Revisions enough to give the table as of ``before`` (exclusive):
+        the newest snapshot plus the batches after it."""
+        parts = []
+        upto = self._snapshot(before)
+        if upto is not None:
+            parts.append(self.spark.read.schema(LATEST_SCHEMA).parquet(f"{self.base_path}/upto={upto}"))
+        if path_exists(self.spark, self.log_path):
+            df = self.spark.read.schema(LATEST_SCHEMA + ", batch_id long").parquet(self.log_path)
+            if upto is not None:
+                df = df.where(F.col("batch_id") > upto)
+            if before is not None:
+                df = df.where(F.col("batch_id") < before)
+            parts.append(df.select(*LATEST_COLUMNS))
+        if not parts:
             return self.spark.createDataFrame([], LATEST_SCHEMA)
-        df = self.spark.read.schema(LATEST_SCHEMA + ", batch_id long").parquet(self.log_path)
-        if before is not None:
-            df = df.where(F.col("batch_id") < before)
-        return df.select(*LATEST_COLUMNS)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Write one batch; returns (the previously stored latest revisions
@@ -145,6 +187,10 @@ class Ingest:
         latest.select(*LATEST_COLUMNS).write.mode("overwrite").parquet(delta)
         latest = self.spark.read.schema(LATEST_SCHEMA).parquet(delta)
         earlier = self.log(before=batch_id).join(latest.select("detection_id"), "detection_id", "left_semi")
+        if (batch_id + 1) % self.compact_every == 0:
+            latest_revisions(self.log(before=batch_id + 1), LATEST_COLUMNS).write.mode("overwrite").parquet(
+                f"{self.base_path}/upto={batch_id}"
+            )
         return latest_revisions(earlier, LATEST_COLUMNS), latest
 
     def current(self) -> DataFrame:

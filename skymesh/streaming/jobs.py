@@ -19,6 +19,7 @@ from skymesh.operators.boxjoin import box_join, nearest
 from skymesh.plans.inputs import priors as prior_table
 from skymesh.session import path_exists, work_dir
 from skymesh.streaming.ingest import (
+    COMPACT_EVERY,
     LATEST_COLUMNS,
     Ingest,
     VersionedTable,
@@ -65,12 +66,16 @@ def changed_rows(prev: DataFrame, batch_latest: DataFrame) -> DataFrame:
 
 
 def stream_ingest(
-    spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    files_per_batch: int = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Upsert a detection stream into ``<out_dir>/target`` (quarantine in
-    ``<out_dir>/quarantine``) and return the clean table once the source is
-    drained."""
-    ingest = Ingest(spark, out_dir)
+    """Upsert a detection stream into the revision log under ``out_dir``
+    (quarantine in ``<out_dir>/quarantine``) and return the clean table once
+    the source is drained."""
+    ingest = Ingest(spark, out_dir, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest.merge_batch(batch, batch_id)
@@ -85,12 +90,13 @@ def stream_ingest_detections(
     out_dir: str | None = None,
     files_per_batch: int = 1,
     source: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Read detections as a stream and keep an upserted table of the latest
     valid revision of each detection. ``source`` (a folder of arriving
     Parquet files) defaults to the detections table of ``data_dir``."""
     out = _out(spark, out_dir, "stream-ingest")
-    return stream_ingest(spark, source or detections_source(data_dir), out, files_per_batch)
+    return stream_ingest(spark, source or detections_source(data_dir), out, files_per_batch, compact_every)
 
 
 COUNT_SCHEMA = "field_id int, ingest_day date, n bigint"

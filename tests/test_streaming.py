@@ -58,6 +58,18 @@ def test_ingest_equals_batch_load_and_survives_restart(spark, odd_dir, arrivals,
     assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
+def test_ingest_with_snapshots_equals_batch_load(spark, odd_dir, arrivals, out_dir):
+    staging, names = arrivals
+    source = tempfile.mkdtemp(prefix="skymesh-source-")
+    deliver(staging, names[:3], source)
+    jobs.stream_ingest_detections(spark, odd_dir, out_dir, source=source, compact_every=2)
+    deliver(staging, names[3:], source)
+    got = jobs.stream_ingest_detections(spark, odd_dir, out_dir, source=source, compact_every=2)
+    assert os.path.exists(f"{out_dir}/base/upto=1/_SUCCESS") and os.path.exists(f"{out_dir}/base/upto=5/_SUCCESS")
+    want = ingest.load_detections(spark, odd_dir, tempfile.mkdtemp(prefix="skymesh-load-"))
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
 def test_field_counts_equal_batch_counts(spark, odd_dir, arrivals, out_dir):
     staging, names = arrivals
     source = tempfile.mkdtemp(prefix="skymesh-source-")
