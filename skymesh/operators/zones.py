@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymesh.functions.spatial import DEFAULT_EPS, DEFAULT_RADIUS
+from skymesh.functions.spatial import DEFAULT_EPS, DEFAULT_RADIUS, valid_position
 from skymesh.functions.zones import boundary_label_of, boundary_rows, zone_id_of, zone_label
 from skymesh.operators.boxjoin import box_join
 from skymesh.operators.matching import match_catalogs
@@ -23,9 +23,17 @@ from skymesh.operators.passes import match_epochs
 from skymesh.session import Scratch
 
 
+def checked_zone(ra, decl, cuts: Sequence[float]):
+    """Zone id of a position; a null, NaN or out-of-range position fails
+    the job instead of landing silently in the first or last zone."""
+    return F.when(valid_position(ra, decl), zone_id_of(ra, cuts)).otherwise(
+        F.raise_error(F.lit("position outside ra [0, 360) / decl [-90, 90], or null or NaN")).cast("int")
+    )
+
+
 def assign_zones(records: DataFrame, cuts: Sequence[float]) -> DataFrame:
     """Add ``zone_id`` and ``label`` ('p_<zone_id>')."""
-    z = zone_id_of(F.col("ra"), cuts)
+    z = checked_zone(F.col("ra"), F.col("decl"), cuts)
     return records.withColumn("zone_id", z).withColumn("label", zone_label(F.col("zone_id")))
 
 
@@ -38,7 +46,7 @@ def flag_boundary_records(records: DataFrame, cuts: Sequence[float], eps: float
     """Add ``zone_id``, ``is_boundary`` and ``label``: the boundary label
     for records in a strip, the zone label otherwise."""
     b = boundary_label_of(F.col("ra"), boundary_rows(cuts), eps) if cuts else F.lit(None).cast("string")
-    z = records.withColumn("zone_id", zone_id_of(F.col("ra"), cuts)).withColumn("_b", b)
+    z = records.withColumn("zone_id", checked_zone(F.col("ra"), F.col("decl"), cuts)).withColumn("_b", b)
     return z.select(
         *[c for c in records.columns],
         "zone_id",
@@ -49,7 +57,7 @@ def flag_boundary_records(records: DataFrame, cuts: Sequence[float], eps: float
 
 def match_zones(records: DataFrame, cuts: Sequence[float], radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Cross-match every zone on its own; adds ``zone_id`` and ``cluster_id``."""
-    z = records.withColumn("zone_id", zone_id_of(F.col("ra"), cuts))
+    z = records.withColumn("zone_id", checked_zone(F.col("ra"), F.col("decl"), cuts))
     return match_catalogs(z, radius, by=("zone_id",))
 
 

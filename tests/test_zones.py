@@ -62,3 +62,12 @@ def test_chain_influence(spark):
     assert {k for k, v in flags.items() if v[0]} == {"a", "b"}
     _, flags = zoned(spark, rows, transitive=True)
     assert {k for k, v in flags.items() if v[0]} == {"a", "b", "c"}
+
+
+def test_invalid_positions_fail(spark):
+    df = spark.createDataFrame([(1, 1, 400.25, 0.0)], SCHEMA)
+    with pytest.raises(Exception):
+        zones.assign_zones(df, QUARTERS).collect()
+    df = spark.createDataFrame([(1, 1, None, 0.0)], SCHEMA)
+    with pytest.raises(Exception):
+        zones.assign_zones(df, QUARTERS).collect()
