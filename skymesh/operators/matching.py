@@ -181,8 +181,9 @@ def run_matching(
     only its own catalog's files; the catalog ids are observed during that
     write. Every step writes its tables into its own folder and the cluster
     state last. With ``state_dir`` the folders are named by the settings and
-    the step, so a run started again with the same ``state_dir`` skips the
-    steps whose cluster state is complete and continues after them.
+    the step, so a run started again with the same ``state_dir`` (and the
+    same input files) skips the steps whose cluster state is complete and
+    continues after them.
     """
     spark = records.sparkSession
     by = list(by)
@@ -195,6 +196,9 @@ def run_matching(
             "wrap_ra": bool(wrap_ra),
             "warm": warm,
             "distance": f"{distance.__module__}.{distance.__qualname__}",
+            # The files the records come from: state kept for other input
+            # files is never reused.
+            "inputs": hashlib.sha1("\n".join(sorted(records.inputFiles())).encode()).hexdigest(),
         },
         sort_keys=True,
     )

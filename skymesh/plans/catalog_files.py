@@ -20,11 +20,18 @@ def catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def parse_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_catalog_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Good catalog lines as typed records with a unique ``record_id`` (the
-    record's rank in (file_name, line_no))."""
-    good = catalog_text.good_records(catalog_lines(spark, data_dir))
-    numbered = catalog_text.number_records(good, Scratch(spark, "parse"))
+    record's rank in (file_name, line_no)); the rejected lines go, with the
+    code of the first rule they break, to ``<out_dir>/quarantine``."""
+    out = (out_dir or work_dir(spark, "parse")).rstrip("/")
+    scratch = Scratch(spark, "parse", f"{out}/scratch")
+    parsed = scratch.save(catalog_text.parse_lines(catalog_lines(spark, data_dir)), "parsed")
+    parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/quarantine")
+    good = parsed.where(F.col("reason").isNull()).select(*catalog_text.RECORD_COLUMNS)
+    numbered = catalog_text.number_records(good, scratch)
     return numbered.select(
         "file_name", "line_no", "record_id", "object_id", "ra", "decl", "catalog_id", "true_size"
     )
