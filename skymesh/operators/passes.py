@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import DEFAULT_RADIUS
 from skymesh.operators.matching import Matching, run_matching
-from skymesh.session import work_dir
+from skymesh.session import Scratch, work_dir
 
 
 def _pass(records, radius, key, by, priors, state_dir) -> Matching:
@@ -47,12 +47,16 @@ def run_passes(
     """Run up to ``max_passes`` passes; with ``until_stable`` stop early once
     a pass leaves the number of clusters unchanged (the count before pass 1
     is the number of records of the first catalog). Returns the members of
-    the last pass and the number of passes run."""
+    the last pass and the number of passes run. With grouping columns and
+    ``until_stable`` each group stops on its own; the members then carry
+    ``passes`` per group and the number returned is the most passes run."""
     if max_passes < 1:
         raise ValueError("at least one pass is needed")
     spark = records.sparkSession
     root = (state_dir or work_dir(spark, "passes")).rstrip("/")
     records = records.select(*records.columns)
+    if until_stable and by:
+        return _passes_by_group(records, radius, key, list(by), max_passes, root)
     before = None
     if until_stable:
         first = records.agg(F.min("catalog_id")).scalar()
@@ -72,6 +76,51 @@ def run_passes(
     return _labelled(m, key), n
 
 
+def _passes_by_group(records, radius, key, by, max_passes, root) -> tuple[DataFrame, int]:
+    """Passes until each group's cluster count stops changing.
+
+    The count of every group is kept as a small table; groups that are
+    stable after a pass have their members written with the pass number and
+    leave, and the next pass runs only the groups still changing, warm
+    started from their centroids.
+    """
+    spark = records.sparkSession
+    scratch = Scratch(spark, "passes", f"{root}/groups")
+    first = records.agg(F.min("catalog_id")).scalar()
+    groups = records.select(*by).distinct()
+    seeds = records.where(F.col("catalog_id") == first).groupBy(*by).agg(F.count(F.lit(1)).alias("_seeds"))
+    before = scratch.save(
+        groups.join(seeds, by, "left").select(*by, F.coalesce(F.col("_seeds"), F.lit(0)).alias("_before")),
+        "counts-0",
+    )
+    active, priors = records, None
+    done: list[DataFrame] = []
+    n = 0
+    for n in range(1, max_passes + 1):
+        m = _pass(active, radius, key, by, priors, f"{root}/pass-{n:03d}")
+        after = m.clusters.where(F.col("n_members") > 0).groupBy(*by).agg(F.count(F.lit(1)).alias("_after"))
+        counts = scratch.save(
+            before.join(after, by, "left").select(
+                *by, "_before", F.coalesce(F.col("_after"), F.lit(0)).alias("_after")
+            ),
+            f"counts-{n}",
+        )
+        last = n == max_passes
+        leaving = counts if last else counts.where(F.col("_after") == F.col("_before"))
+        members = _labelled(m, key).join(leaving.select(*by), by, "left_semi")
+        done.append(scratch.save(members.withColumn("passes", F.lit(n)), f"done-{n}"))
+        going = counts.where(F.col("_after") != F.col("_before"))
+        if last or going.isEmpty():
+            break
+        active = records.join(going.select(*by), by, "left_semi")
+        priors = _live_centroids(m, by).join(going.select(*by), by, "left_semi")
+        before = going.select(*by, F.col("_after").alias("_before"))
+    out = done[0]
+    for d in done[1:]:
+        out = out.unionByName(d)
+    return out, n
+
+
 def match_epochs(
     records: DataFrame,
     epochs: int,
@@ -100,4 +149,6 @@ def match_until_stable(
     members, n = run_passes(
         records, radius, key=key, by=by, max_passes=max_epochs, until_stable=True, state_dir=state_dir
     )
+    if "passes" in members.columns:
+        return members
     return members.withColumn("passes", F.lit(n))

@@ -183,3 +183,21 @@ def test_catalog_files_match_equals_plain_greedy(spark, odd_dir, out_dir):
     got = catalog_files.crossmatch_catalog_files(spark, odd_dir, out_dir)
     assert {(r["file_name"], r["line_no"]): r["cluster_id"] for r in got.collect()} == want
     assert got.count() == len(recs)
+
+
+def test_until_stable_stops_each_group_on_its_own(spark, tiny_dir):
+    from skymesh.operators.passes import match_until_stable
+
+    recs = clean(spark, tiny_dir, "detection_id", "catalog_id", "ra", "decl").withColumn(
+        "north", F.col("decl") >= 0
+    )
+    grouped = {
+        r["detection_id"]: (r["cluster_id"], r["passes"])
+        for r in match_until_stable(recs, 6, by=("north",)).collect()
+    }
+    want = {}
+    for half in (True, False):
+        part = recs.where(F.col("north") == half).drop("north")
+        for r in match_until_stable(part, 6).collect():
+            want[r["detection_id"]] = (r["cluster_id"], r["passes"])
+    assert grouped == want
