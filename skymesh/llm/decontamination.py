@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +130,20 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
     yield Benchmark(ids, items)
 
 
+def _compared(shared: Broadcast, threshold: float):
+    """A column function from texts to the best coverage by the items of one block."""
+
+    @F.pandas_udf("coverage double, item_id long, item_ids array<long>")
+    def compare(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        cache = WordCache(plain_hash)
+        for texts in batches:
+            rows = [shared.value.best(plain_words(t, cache), threshold) for t in texts]
+            item_ids = pd.array([item for item, _, _ in rows], "Int64")
+            yield pd.DataFrame({"coverage": [c for _, c, _ in rows], "item_id": item_ids, "item_ids": [i for _, _, i in rows]})
+
+    return compare
+
+
 def with_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Add ``item_id`` and ``coverage`` of the item covered most, ``item_ids`` of all items covered to the threshold, and ``kept``.
 
@@ -139,17 +154,8 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
     found = docs
     for number, block in enumerate(benchmark_blocks(benchmark)):
         shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        @F.pandas_udf("coverage double, item_id long, item_ids array<long>")
-        def compare(batches: Iterator[pd.Series], shared=shared) -> Iterator[pd.DataFrame]:
-            cache = WordCache(plain_hash)
-            for texts in batches:
-                rows = [shared.value.best(plain_words(t, cache), threshold) for t in texts]
-                item_ids = pd.array([item for item, _, _ in rows], "Int64")
-                yield pd.DataFrame({"coverage": [c for _, c, _ in rows], "item_id": item_ids, "item_ids": [i for _, _, i in rows]})
-
         columns.append(f"_block{number}")
-        found = found.withColumn(columns[-1], compare(F.col("text")))
+        found = found.withColumn(columns[-1], _compared(shared, threshold)(F.col("text")))
     best = F.array_max(F.array(*(F.struct(f"{c}.coverage", (-F.col(f"{c}.item_id")).alias("item")) for c in columns)))
     found = found.withColumn("_best", best).withColumns({
         "item_id": -F.col("_best.item"),
