@@ -22,7 +22,7 @@ import math
 import re
 from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import accumulate
 from operator import sub
 
@@ -163,6 +163,12 @@ class PrefixCounter:
         return np.concatenate([*out, np.frombuffer(self._plain_steps(parts[-1]), "<i2")])
 
 
+@lru_cache(maxsize=1)
+def counter_of(tokenizer_path: str) -> PrefixCounter:
+    """One counter per Python process, so that later tasks find the words of earlier ones."""
+    return PrefixCounter(tokenizer_path)
+
+
 def with_token_counts(
     docs: DataFrame, tokenizer_path: str, budget: int, text: str = "text", profile: bool = False
 ) -> DataFrame:
@@ -176,7 +182,7 @@ def with_token_counts(
 
     @F.pandas_udf(fields)
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(tokenizer_path)
+        counter = counter_of(tokenizer_path)
         for texts in batches:
             rows = []
             for t in texts:
