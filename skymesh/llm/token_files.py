@@ -17,6 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,10 @@ from skymesh.llm.words import small_batches
 SHARD_TOKENS = 1 << 22
 RANK_BITS = 512
 NOT_SPACE = re.compile(f"[^{SPACE}]+")
+#: A run of Latin letters before something plain is encoded by itself, so its commas and stops don't make new words.
+WORD_OR_REST = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]+(?=[\x00-@\[-`{-~]|$)|\S+")
+#: Texts without these can be put into lower case as a whole, as the vocabulary does with each character.
+NOT_LATIN = re.compile("[^\x00-ɏ]|<\\|")
 
 SHARD_SCHEMA = pa.schema([
     ("shard", pa.int64()),
@@ -53,11 +58,14 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray, n_bits: int) -> WaveletMatrix:
-        planes, ranks, now = [], [], ids
+        planes, ranks = [], []
+        now = ids.astype(np.uint16 if n_bits <= 16 else np.uint32)
         for bit in range(n_bits - 1, -1, -1):
-            ones = (now >> bit) & 1 == 1
+            ones = (now & now.dtype.type(1 << bit)).astype(bool)
             packed = np.packbits(ones, bitorder="little")
-            blocks = np.add.reduceat(ones, np.arange(0, len(ones), RANK_BITS), dtype=np.int64) if len(ones) else np.zeros(0, int)
+            whole = np.zeros(-(-len(packed) // (RANK_BITS // 8)) * (RANK_BITS // 8), np.uint8)
+            whole[: len(packed)] = np.bitwise_count(packed)
+            blocks = whole.reshape(-1, RANK_BITS // 8).sum(1, dtype=np.int64)
             planes.append(packed.tobytes())
             ranks.append(np.append(0, np.cumsum(blocks)).astype("<u4").tobytes())
             now = np.concatenate([now[~ones], now[ones]])
@@ -115,13 +123,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, from the last plane up."""
-        now = np.zeros(self.n, np.uint32)
+        now = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], count=self.n, bitorder="little").astype(bool)
             zeros = self._zeros(level)
             above = np.empty_like(now)
             above[~ones] = now[:zeros]
-            above[ones] = now[zeros:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[ones] = now[zeros:] | now.dtype.type(1 << (len(self.planes) - 1 - level))
             now = above
         return now
 
@@ -138,17 +146,28 @@ class Encoder:
         self.entries = entries
         self.known: dict[str, bytes] = {}
 
+    def _words(self, text: str) -> list[str]:
+        if SEPARATORS.search(text):
+            return NOT_SPACE.findall(text)
+        return WORD_OR_REST.findall(text if NOT_LATIN.search(text) else text.lower())
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [NOT_SPACE.findall(t) if SEPARATORS.search(t) else t.split() for t in (t or "" for t in texts)]
+        split = [self._words(t or "") for t in texts]
         if len(self.known) > self.entries:
             self.known = {}
-        new = list({w for words in split for w in words} - self.known.keys())
+        new = list(set().union(*split) - self.known.keys())
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_path: str) -> Encoder:
+    """One encoder per Python process, so that later tasks find the words of earlier ones."""
+    return Encoder(tokenizer_path)
+
+
 def _shard(number: int, tokens: list[bytes], doc_ids: list, n_bits: int) -> pa.RecordBatch:
     ids = np.frombuffer(b"".join(tokens), "<u4")
     matrix = WaveletMatrix.build(ids, n_bits)
@@ -164,7 +183,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_path)
+        encoder = encoder_of(tokenizer_path)
         number = TaskContext.get().partitionId() << 32
         tokens, doc_ids, size = [], [], 0
         for batch in small_batches(batches):
