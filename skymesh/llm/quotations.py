@@ -9,7 +9,7 @@ a thread of its own.
 
 The reply links are followed to the thread's first message by doubling: each round
 replaces a message's link by the link of the message it leads to, so a chain of a
-million replies takes twenty rounds. Sorting by ``thread``, ``depth`` and ``turn``
+million replies takes twenty rounds. Messages that have arrived take no further part. Sorting by ``thread``, ``depth`` and ``turn``
 puts every message after the one it answers.
 
 Messages are known by conversation and turn. Copies of a turn count once (the first by
@@ -50,14 +50,15 @@ def thread_places(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``thread`` (its first turn) and ``depth`` of each message, from ``parent`` (null: it begins a thread)."""
     now = links.select(*MESSAGE, F.coalesce("parent", "turn").alias("thread"), F.col("parent").isNotNull().cast("long").alias("depth"))
     now = scratch.save(now, "places")
-    total = None
-    while True:
-        ahead = now.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("_thread"), F.col("depth").alias("_depth"))
-        further = now.join(ahead, ["conv_id", "thread"]).select(*MESSAGE, F.col("_thread").alias("thread"), (F.col("depth") + F.col("_depth")).alias("depth"))
-        now = scratch.save(further, "places")
-        before, total = total, now.agg(F.sum("depth")).first()[0]
-        if total == before:
-            return now
+    placed, open_ = now.where("depth = 0"), now.where("depth > 0")
+    while not open_.isEmpty():
+        ahead = placed.withColumn("placed", F.lit(True)).unionByName(open_.withColumn("placed", F.lit(False)))
+        ahead = ahead.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("_thread"), F.col("depth").alias("_depth"), "placed")
+        further = open_.join(ahead, ["conv_id", "thread"])
+        further = further.select(*MESSAGE, F.col("_thread").alias("thread"), (F.col("depth") + F.col("_depth")).alias("depth"), "placed")
+        further = scratch.save(further, "places")
+        placed, open_ = placed.unionByName(further.where("placed").drop("placed")), further.where("not placed").drop("placed")
+    return placed
 
 
 def linked_conversations(conversations: DataFrame, scratch: Scratch) -> DataFrame:
@@ -68,6 +69,6 @@ def linked_conversations(conversations: DataFrame, scratch: Scratch) -> DataFram
     links = messages.select(*MESSAGE).join(reply_links(quoted_lines(messages)), MESSAGE, "left")
     links = scratch.save(links, "links")
     own = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(QUOTE))
-    unquoted = messages.withColumn("text", F.trim(F.array_join(own, "\n")))
+    unquoted = messages.withColumn("text", F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", ""))
     threads = thread_places(links, scratch)
     return unquoted.join(links, MESSAGE).join(threads, MESSAGE).select("conv_id", "thread", "depth", "turn", "parent", "role", "text")
