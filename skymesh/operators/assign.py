@@ -15,15 +15,11 @@ simply loses its pair and tries its next candidate in a later round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymesh.session import Scratch
 
-MAX_ROUNDS = 10_000
-"""Safety cap on assignment rounds; hitting it is an error, never a partial
-answer."""
-
 OPEN, DROPPED = 0, -1
 
 
@@ -57,7 +53,6 @@ def assign_exclusive(
     distance: str = "distance",
     *,
     scratch: Scratch | None = None,
-    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Greedy one-to-one matching of ``pairs``.
 
@@ -66,9 +61,9 @@ def assign_exclusive(
     ``pairs`` may be lazy: the first round reads it once and writes every
     pair with its state, so ``round_tables(scratch)`` can give back all
     candidates later. Each round's table is written under ``scratch`` so the
-    lineage stays short; the count of pairs still open is observed during
-    that write, so the driver learns whether pairs remain without another
-    job.
+    lineage stays short; whether pairs remain is read from that table. Rounds
+    go on for as long as pairs are open. Each accepts at least one pair; only
+    distances that can't be compared could prevent that, and fail the job.
     """
     spark = pairs.sparkSession
     scratch = scratch or Scratch(spark, "assign")
@@ -78,18 +73,14 @@ def assign_exclusive(
     rnd = 0
     while True:
         rnd += 1
-        if rnd > max_rounds:
-            raise RuntimeError(f"assignment did not settle within {max_rounds} rounds")
-        still_open = Observation(f"round-{rnd}")
-        tagged = _round(remaining, lk, rk, d, rnd).observe(
-            still_open, F.count_if(F.col("round") == OPEN).alias("open")
-        )
-        table = scratch.save(tagged, f"round-{rnd}")
+        table = scratch.save(_round(remaining, lk, rk, d, rnd), f"round-{rnd}")
         tables.append(table.where(F.col("round") == rnd))
         remaining = table.where(F.col("round") == OPEN).select(lk, rk, d)
-        # Observed while the table was written: no extra job.
-        if still_open.get["open"] == 0:
+        left = table.agg(F.count_if(F.col("round") == OPEN), F.count_if(F.col("round") == rnd)).first()
+        if left[0] == 0:
             break
+        if left[1] == 0:
+            raise RuntimeError("no pair could be accepted: distances must be comparable and not null")
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t)

@@ -54,9 +54,9 @@ def box_join(
     how candidates rank, never which pairs are in the box.
     """
     w = cell_width(radius)
+    if wrap_ra and 360.0 % w:
+        w = 360.0 / max(1, int(360.0 // radius))
     n_ra_cells = round(360.0 / w)
-    if wrap_ra and abs(n_ra_cells * w - 360.0) > 1e-9:
-        raise ValueError("wrap_ra needs a radius of at most 8 degrees")
     by = list(by)
     rk_out = right_as or right_key
     if rk_out == left_key:
@@ -71,10 +71,11 @@ def box_join(
         *[F.col(b).alias(f"_by{i}") for i, b in enumerate(by)],
         *[F.col(c).alias(f"_l_{c}") for c in left_cols],
     )
-    lx = lx.withColumn("_cx", F.explode(cell_span(F.col("_lra"), radius, w)))
+    columns = cell_span(F.col("_lra"), radius, w)
     if wrap_ra:
         # Cells past the seam fold back; w divides 360, so they line up.
-        lx = lx.withColumn("_cx", F.pmod(F.col("_cx"), F.lit(n_ra_cells)))
+        columns = F.array_distinct(F.transform(columns, lambda x: F.pmod(x, F.lit(n_ra_cells))))
+    lx = lx.withColumn("_cx", F.explode(columns))
     lx = lx.withColumn("_cy", F.explode(cell_span(F.col("_ldec"), radius, w)))
 
     rx_ra = F.pmod(F.col(rra), F.lit(360.0)) if wrap_ra else F.col(rra)

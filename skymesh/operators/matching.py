@@ -21,7 +21,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import DEFAULT_RADIUS, planar_distance, ra_difference
@@ -154,6 +154,20 @@ def _finished(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def input_stamp(table: DataFrame | None) -> str:
+    """A digest of the files a table is read from: path, size and time of
+    change of each, so a new delivery under an old name gives another one."""
+    if table is None:
+        return ""
+    context = table.sparkSession.sparkContext
+    found = []
+    for name in sorted(table.inputFiles()):
+        path = context._jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path)
+        found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(found).encode()).hexdigest()
+
+
 def run_matching(
     records: DataFrame,
     radius: float = DEFAULT_RADIUS,
@@ -163,6 +177,7 @@ def run_matching(
     wrap_ra: bool = False,
     priors: DataFrame | None = None,
     state_dir: str | None = None,
+    state_label: str = "",
     distance: Callable[[Column, Column], Column] = planar_distance,
 ) -> Matching:
     """One matching pass over ``records``.
@@ -178,12 +193,13 @@ def run_matching(
     deterministic; its name is part of the state folder's key.
 
     The records are written once, partitioned by catalog, so each step reads
-    only its own catalog's files; the catalog ids are observed during that
-    write. Every step writes its tables into its own folder and the cluster
+    only its own catalog's files. Every step writes its tables into its own folder and the cluster
     state last. With ``state_dir`` the folders are named by the settings and
-    the step, so a run started again with the same ``state_dir`` (and the
-    same input files) skips the steps whose cluster state is complete and
-    continues after them.
+    the step, so a run started again with the same ``state_dir`` skips the
+    steps whose cluster state is complete and continues after them. State is
+    only used again for the same input: the files of records and priors must
+    have the same names, sizes and times of change. Filters over the same
+    files aren't seen; runs that differ in them need a ``state_label`` each.
     """
     spark = records.sparkSession
     by = list(by)
@@ -196,9 +212,9 @@ def run_matching(
             "wrap_ra": bool(wrap_ra),
             "warm": warm,
             "distance": f"{distance.__module__}.{distance.__qualname__}",
-            # The files the records come from: state kept for other input
-            # files is never reused.
-            "inputs": hashlib.sha1("\n".join(sorted(records.inputFiles())).encode()).hexdigest(),
+            "inputs": [input_stamp(records), input_stamp(priors)] if state_dir else [],
+            "columns": sorted(records.columns),
+            "label": state_label,
         },
         sort_keys=True,
     )
@@ -207,16 +223,10 @@ def run_matching(
     else:
         root = work_dir(spark, "match")
     rec_path = f"{root}/records"
-    if state_dir and _finished(spark, rec_path):
-        recs = spark.read.schema(records.schema).parquet(rec_path)
-        catalogs = catalog_ids(recs)
-    else:
-        seen = Observation("catalogs")
-        records.observe(seen, F.collect_set("catalog_id").alias("ids")).write.mode(
-            "overwrite"
-        ).partitionBy("catalog_id").parquet(rec_path)
-        recs = spark.read.schema(records.schema).parquet(rec_path)
-        catalogs = sorted(int(c) for c in seen.get["ids"])
+    if not (state_dir and _finished(spark, rec_path)):
+        records.write.mode("overwrite").partitionBy("catalog_id").parquet(rec_path)
+    recs = spark.read.schema(records.schema).parquet(rec_path)
+    catalogs = catalog_ids(recs)
 
     clusters = prior_state(priors, by) if warm else None
     member_parts: list[DataFrame] = []

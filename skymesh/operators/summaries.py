@@ -18,7 +18,7 @@ def centroids(members: DataFrame, key_col: str = "cluster_id") -> DataFrame:
         F.avg("ra").alias("ra"),
         F.avg("decl").alias("decl"),
         F.count(F.lit(1)).alias("n_members"),
-        F.count_distinct("catalog_id").alias("n_catalogs"),
+        F.size(F.collect_set("catalog_id")).cast("long").alias("n_catalogs"),
     )
 
 
@@ -62,48 +62,20 @@ def catalog_counterpart(members: DataFrame, catalog_id: int) -> DataFrame:
 def catalog_pair_overlap(members: DataFrame) -> DataFrame:
     """For each pair of catalogs a < b present, clusters holding both.
 
-    Each cluster is reduced to a bit mask of its catalogs; masks are counted
-    (at most 2^catalogs rows) and only then expanded to catalog pairs, so no
-    pairs are formed per cluster.
+    Clusters are first counted by their combination of catalogs; only the
+    combinations are expanded to pairs, so no pairs are formed per cluster.
     """
-    cats = sorted(r[0] for r in members.select("catalog_id").distinct().collect())
-    if len(cats) > 62:
-        raise ValueError("catalog_pair_overlap supports at most 62 catalogs")
-    idx = F.array_position(F.array(*[F.lit(c) for c in cats]), F.col("catalog_id")) - 1
-    masks = (
-        members.groupBy("cluster_id")
-        .agg(F.sum(F.call_function("shiftleft", F.lit(1).cast("long"), idx.cast("int"))).alias("mask"))
-        .groupBy("mask")
-        .agg(F.count(F.lit(1)).alias("n"))
+    pair = F.struct(F.col("a").alias("catalog_a"), F.col("b").alias("catalog_b"))
+    sets = catalog_combinations(members).select("n_clusters", "catalogs", F.explode("catalogs").alias("a"))
+    shared = sets.select("n_clusters", "a", F.explode("catalogs").alias("b")).where("a < b")
+    counted = shared.groupBy(pair.alias("p")).agg(F.sum("n_clusters").alias("n"))
+    present = members.select("catalog_id").distinct()
+    pairs = present.select(F.col("catalog_id").alias("catalog_a")).join(
+        present.select(F.col("catalog_id").alias("catalog_b")), F.col("catalog_a") < F.col("catalog_b")
     )
-    pairs = [(i, j) for i in range(len(cats)) for j in range(i + 1, len(cats))]
-    if not pairs:
-        return members.sparkSession.createDataFrame(
-            [], "catalog_a int, catalog_b int, shared_clusters bigint"
-        )
-
-    def both(i: int, j: int):
-        bits = F.lit((1 << i) | (1 << j)).cast("long")
-        return F.col("mask").bitwiseAND(bits) == bits
-
-    expanded = masks.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(cats[i]).alias("catalog_a"),
-                        F.lit(cats[j]).alias("catalog_b"),
-                        F.when(both(i, j), F.col("n")).otherwise(0).alias("n"),
-                    )
-                    for i, j in pairs
-                ]
-            )
-        ).alias("p")
+    return pairs.join(counted.select("p.*", "n"), ["catalog_a", "catalog_b"], "left").select(
+        "catalog_a", "catalog_b", F.coalesce("n", F.lit(0)).cast("long").alias("shared_clusters")
     )
-    return expanded.groupBy(
-        F.col("p.catalog_a").cast("int").alias("catalog_a"),
-        F.col("p.catalog_b").cast("int").alias("catalog_b"),
-    ).agg(F.sum("p.n").cast("long").alias("shared_clusters"))
 
 
 def catalog_completeness(members: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import DEFAULT_EPS, DEFAULT_RADIUS, valid_position
-from skymesh.functions.zones import boundary_label_of, boundary_rows, zone_id_of, zone_label
+from skymesh.functions.zones import boundary_label_of, cut_label, seam_label, zone_id_of, zone_label
 from skymesh.operators.boxjoin import box_join
 from skymesh.operators.matching import match_catalogs
 from skymesh.operators.passes import match_epochs
@@ -37,15 +37,24 @@ def assign_zones(records: DataFrame, cuts: Sequence[float]) -> DataFrame:
     return records.withColumn("zone_id", z).withColumn("label", zone_label(F.col("zone_id")))
 
 
-def label_boundaries(spark, cuts: Sequence[float]) -> DataFrame:
-    """The boundary strips as a small DataFrame (cut_ra, label, priority)."""
-    return spark.createDataFrame(boundary_rows(cuts), "cut_ra double, label string, priority int")
+def label_boundaries(cuts: DataFrame) -> DataFrame:
+    """The boundary strips (cut_ra, label, priority) of sorted cut points
+    (cut_index, cut_ra): one at each cut, then those at 0 and 360. Where
+    strips overlap, the highest priority wins. Fails without any cut."""
+    n = cuts.agg(F.count(F.lit(1)).cast("int").alias("n"))
+    at_cuts = cuts.join(F.broadcast(n)).select(
+        "cut_ra", cut_label(F.col("cut_index"), F.col("n")).alias("label"), F.col("cut_index").cast("int").alias("priority")
+    )
+    some = F.when(F.col("n") > 0, F.col("n")).otherwise(F.raise_error(F.lit("boundary labels need at least one cut")).cast("int"))
+    edges = n.select(some.alias("n"), F.posexplode(F.array(F.lit(0.0), F.lit(360.0))).alias("i", "cut_ra"))
+    at_edges = edges.select("cut_ra", seam_label(F.col("n")).alias("label"), (F.col("n") + F.col("i")).alias("priority"))
+    return at_cuts.unionByName(at_edges)
 
 
 def flag_boundary_records(records: DataFrame, cuts: Sequence[float], eps: float = DEFAULT_EPS) -> DataFrame:
     """Add ``zone_id``, ``is_boundary`` and ``label``: the boundary label
     for records in a strip, the zone label otherwise."""
-    b = boundary_label_of(F.col("ra"), boundary_rows(cuts), eps) if cuts else F.lit(None).cast("string")
+    b = boundary_label_of(F.col("ra"), cuts, eps) if cuts else F.lit(None).cast("string")
     z = records.withColumn("zone_id", checked_zone(F.col("ra"), F.col("decl"), cuts)).withColumn("_b", b)
     return z.select(
         *[c for c in records.columns],
@@ -93,7 +102,6 @@ def spread_influence(
     clusters: DataFrame,
     eps: float = DEFAULT_EPS,
     transitive: bool = False,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Pass each flagged cluster's flag and label to its members.
 
@@ -113,9 +121,7 @@ def spread_influence(
         frontier = state.where(F.col("is_boundary")).select("cluster_id", "label")
         rnd = 0
         while not frontier.isEmpty():
-            rnd += 1
-            if rnd > max_rounds:
-                raise RuntimeError(f"influence did not settle within {max_rounds} rounds")
+            rnd += 1  # each round flags at least one more cluster, so this ends
             touched = members.join(frontier, "cluster_id").select(
                 F.col("detection_id").alias("_src"), "ra", "decl", "zone_id", F.col("label").alias("_nl")
             )
@@ -178,7 +184,8 @@ def crossmatch_zoned(
     Returns the records with ``cluster_id``, ``zone_id``, ``is_boundary``
     and ``label``.
     """
-    members = match_zones(records, cuts, radius)
+    scratch = Scratch(records.sparkSession, "zoned-match")
+    members = scratch.save(match_zones(records, cuts, radius), "zone-members")
     flagged = flag_boundary_clusters(members, flag_boundary_records(records, cuts, eps), eps)
-    spread = spread_influence(members, flagged, eps, transitive)
+    spread = scratch.save(spread_influence(members, flagged, eps, transitive), "spread")
     return rematch_boundaries(spread, radius)

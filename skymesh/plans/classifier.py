@@ -6,7 +6,9 @@ the competition around it (how many candidates the detection has, how much
 farther this one is than the nearest), plus the brightness difference. A
 logistic regression from Spark ML is trained on pairs whose seed lies in an
 even-numbered field and scores the pairs of odd-numbered fields, so training
-and scoring are both distributed and the scored pairs are held out.
+and scoring are both distributed and the scored pairs are held out. Pairs with
+an unknown object teach nothing but are scored. Scoring is a column expression
+over the fitted coefficients, so tasks receive numbers and not the model.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from skymesh.functions.spatial import DEFAULT_RADIUS
 from skymesh.operators.boxjoin import box_join
 from skymesh.plans.inputs import clean
 
+LATER_CATALOGS = (2, 3, 4, 5)
 FEATURES = ["distance", "abs_dra", "abs_ddecl", "n_cand", "rank", "excess", "seed_cand", "dmag", "mag_known", "cat"]
 
 
@@ -33,7 +35,7 @@ def candidate_pairs(spark: SparkSession, data_dir: str, radius: float = DEFAULT_
         F.col("detection_id").alias("seed_id"), "ra", "decl",
         F.col("object_id").alias("seed_object"), F.col("mag").alias("seed_mag"), F.col("field_id").alias("seed_field"),
     )
-    later = c.where(F.col("catalog_id") > seed_catalog)
+    later = c.where(F.col("catalog_id").isin(*LATER_CATALOGS))
     pairs = box_join(
         later, seeds, radius, left_key="detection_id", right_key="seed_id",
         left_cols=("catalog_id", "object_id", "mag"), right_cols=("seed_object", "seed_mag", "seed_field"),
@@ -55,7 +57,7 @@ def candidate_pairs(spark: SparkSession, data_dir: str, radius: float = DEFAULT_
         F.coalesce(dmag, F.lit(0.0)).alias("dmag"),
         dmag.isNotNull().cast("double").alias("mag_known"),
         F.col("catalog_id").cast("double").alias("cat"),
-        F.when(F.col("object_id") == F.col("seed_object"), 1.0).otherwise(0.0).alias("label"),
+        (F.col("object_id") == F.col("seed_object")).cast("double").alias("label"),
     )
 
 
@@ -63,7 +65,7 @@ def match_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each held-out candidate pair (seed in an odd field)
     is the same object, from a model trained on even fields."""
     pairs = candidate_pairs(spark, data_dir)
-    train = pairs.where(F.col("seed_field") % 2 == 0)
+    train = pairs.where((F.col("seed_field") % 2 == 0) & F.col("label").isNotNull())
     test = pairs.where(F.col("seed_field") % 2 != 0)
     model = Pipeline(
         stages=[
@@ -72,7 +74,9 @@ def match_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4),
         ]
     ).fit(train)
-    scored = model.transform(test)
-    return scored.select(
-        "detection_id", "seed_id", vector_to_array("probability")[1].alias("probability")
-    )
+    spread, fitted = model.stages[1].std, model.stages[2]
+    weights = [float(w / s) if s else 0.0 for w, s in zip(fitted.coefficients, spread)]
+    score = F.lit(float(fitted.intercept))
+    for name, weight in zip(FEATURES, weights):
+        score = score + F.lit(weight) * F.col(name)
+    return test.select("detection_id", "seed_id", (1 / (1 + F.exp(-score))).alias("probability"))

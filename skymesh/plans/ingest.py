@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skymesh.functions.spatial import cell_of
+from skymesh.functions.spatial import cell_of, in_box
 from skymesh.operators import matching
 from skymesh.operators.boxjoin import box_join
 from skymesh.plans.inputs import clean, detections, table
@@ -137,20 +137,18 @@ def estimate_candidate_pairs(
 ) -> DataFrame:
     """Candidate-pair counts between two catalogs for several match radii.
 
-    Each count comes from the grid join itself, counted without keeping the
-    pairs, so the estimate is exact; one join per radius.
+    One grid join at the largest radius, whose pairs are counted for every
+    radius and not kept, so the counts are exact.
     """
     c = clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl")
     left = c.where(F.col("catalog_id") == left_catalog)
     right = c.where(F.col("catalog_id") == right_catalog)
-    parts = []
-    for r in radii:
-        pairs = box_join(left, right, r, left_key="detection_id", right_key="detection_id", right_as="seed_id")
-        parts.append(pairs.agg(F.count(F.lit(1)).alias("est_pairs")).select(F.lit(float(r)).alias("radius"), "est_pairs"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = box_join(left, right, max(radii), left_key="detection_id", right_key="detection_id", right_as="seed_id")
+    counts = [
+        F.struct(F.lit(float(r)).alias("radius"), F.count_if(in_box(F.col("dra"), F.col("ddecl"), r)).alias("est_pairs"))
+        for r in radii
+    ]
+    return pairs.agg(F.array(*counts).alias("c")).select(F.inline("c"))
 
 
 # Plain SQL stating what the jobs above return, over views named after the

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import DEFAULT_EPS, DEFAULT_RADIUS
-from skymesh.functions.zones import boundary_rows, zone_id_of, zone_label
+from skymesh.functions.zones import zone_id_of, zone_label
 from skymesh.operators import quality, summaries, zones
 from skymesh.operators.boxjoin import box_join
 from skymesh.plans.crossmatch import RECORD_COLUMNS, crossmatch
@@ -36,7 +36,7 @@ def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_boundaries(spark: SparkSession, data_dir: str, cut_set: str = DEFAULT_CUT_SET) -> DataFrame:
     """Boundary strip labels of a cut set; fails when it has no cuts."""
-    return zones.label_boundaries(spark, cuts_of(spark, data_dir, cut_set))
+    return zones.label_boundaries(read_cut_points(table(spark, data_dir, "cut_points"), cut_set))
 
 
 def flag_boundary_records(spark: SparkSession, data_dir: str, eps: float = DEFAULT_EPS) -> DataFrame:

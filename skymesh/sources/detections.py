@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from skymesh.functions.spatial import valid_position
 
@@ -69,18 +70,16 @@ def invalid_reason(ra, decl):
 def latest_revisions(detections: DataFrame, columns=CLEAN_COLUMNS) -> DataFrame:
     """One row per detection_id: the row with the latest ingest_time.
 
-    Rows equal in (detection_id, ingest_time) are identical, so the maximum
-    of a struct led by ingest_time picks one row deterministically. This is a
-    hash aggregate with map-side combining: a detection delivered very many
-    times collapses inside each map task before the shuffle.
+    Rows equal in (detection_id, ingest_time) are identical, so it doesn't
+    matter which of them gives a column. Each column is kept by its own
+    ``max_by``, which hash aggregation can do: a detection delivered very many
+    times collapses inside each map task, without a sort before the shuffle.
     """
     rest = [c for c in columns if c not in ("detection_id", "ingest_time")]
     latest = detections.groupBy("detection_id").agg(
-        F.max(F.struct("ingest_time", *rest)).alias("_r")
+        F.max("ingest_time").alias("ingest_time"), *[F.max_by(c, "ingest_time").alias(c) for c in rest]
     )
-    return latest.select(
-        "detection_id", *[F.col(f"_r.{c}").alias(c) for c in columns if c != "detection_id"]
-    ).select(*columns)
+    return latest.select(*columns)
 
 
 def clean_detections(detections: DataFrame, columns=None) -> DataFrame:
@@ -105,20 +104,21 @@ def load_detections(spark: SparkSession, source: str, out_dir: str) -> DataFrame
     """Write ``out_dir/clean`` and ``out_dir/quarantine`` from the delivered
     detections at ``source``; return the clean table as written.
 
-    The latest revisions are computed once and split by the validity test,
-    so the two tables cover every detection_id exactly once.
+    The latest revisions are computed once, kept while both tables are
+    written and split by the validity test, so the two tables cover every
+    detection_id exactly once.
     """
     latest = latest_revisions(read_detections(spark, source))
     tagged = latest.withColumn("reason", invalid_reason(F.col("ra"), F.col("decl")))
     out = out_dir.rstrip("/")
-    tagged.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/_tagged")
-    tagged = spark.read.parquet(f"{out}/_tagged")
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     tagged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).write.mode(
         "overwrite"
     ).parquet(f"{out}/clean")
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )
+    tagged.unpersist()
     return spark.read.parquet(f"{out}/clean")
 
 

@@ -29,10 +29,6 @@ from skymesh.operators.boxjoin import box_join
 from skymesh.operators.matching import match_catalogs
 from skymesh.session import Scratch
 
-MAX_HOPS = 200
-"""Hops of the region search before the whole table is matched instead
-(still exact, only slower)."""
-
 
 def harmonic(n: int) -> float:
     return sum(1.0 / k for k in range(1, n + 1))
@@ -48,11 +44,10 @@ def region_of(
     seeds: DataFrame,
     reach: float,
     scratch: Scratch,
-    max_hops: int = MAX_HOPS,
-) -> DataFrame | None:
+) -> DataFrame:
     """Detection ids of ``clean`` connected to a seed position through
-    detections closer than ``reach`` on both axes; None when the search
-    needs more than ``max_hops`` hops.
+    detections closer than ``reach`` on both axes. Each hop finds at least
+    one more detection, so the search ends.
 
     ``seeds``: (detection_id, ra, decl) positions, old or new.
     """
@@ -62,7 +57,9 @@ def region_of(
         pts.join(frontier.select(F.col("_sid").alias("detection_id")), "detection_id", "left_semi"), "region-0"
     )
     frontier = frontier.select(F.col("_sid").alias("detection_id"), "ra", "decl")
-    for hop in range(1, max_hops + 1):
+    hop = 0
+    while True:
+        hop += 1
         near = box_join(
             frontier, pts, reach, left_key="detection_id", right_key="detection_id", right_as="_nid"
         ).select(F.col("_nid").alias("detection_id")).distinct()
@@ -72,7 +69,6 @@ def region_of(
             return found.select("detection_id")
         found = scratch.save(found.unionByName(fresh), f"region-{hop}")
         frontier = fresh
-    return None
 
 
 def rematch_changed(
@@ -105,9 +101,7 @@ def rematch_changed(
     recs = scratch.save(clean.select("detection_id", "catalog_id", "ra", "decl"), "clean")
     n_catalogs = recs.select("catalog_id").distinct().count()
     region = region_of(recs, seeds, locality_reach(radius, n_catalogs), scratch)
-    if region is None:
-        redo = match_catalogs(recs, radius, state_dir=state_dir)
-    elif region.isEmpty():
+    if region.isEmpty():
         redo = spark.createDataFrame([], "detection_id bigint, cluster_id bigint, catalog_id int")
     else:
         redo = match_catalogs(recs.join(region, "detection_id", "left_semi"), radius, state_dir=state_dir)

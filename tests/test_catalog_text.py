@@ -9,8 +9,8 @@ from skymesh.sources.cuts import parse_cuts
 
 # Made-up catalog lines for the test, one per rule.
 LINES = [
-    ("1;315.024512;-35.236652;1;1", True),
-    ("2;315.058928;-35.286324;2", True),  # four fields: no true size
+    ("1;12.5;40.25;1;1", True),
+    ("2;12.625;-40.5;2", True),  # four fields: no true size
     ("3;10.5;-1.25;3;x;y;2;", True),  # ignored fields, trailing separator
     (" 4 ;\t10.5 ; -1.25\t; 2 ;3\r", True),  # blanks, tab and CR
     ("5;1.05e2;-2.5E-1;1;1", True),  # exponents

@@ -3,31 +3,41 @@ area under the ROC curve of at least 0.9 against the truth labels."""
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import functions as F
 
-from skymesh.plans import classifier
-
-
-def _scored_with_labels(spark, data_dir):
-    scored = classifier.match_pair_classifier(spark, data_dir)
-    pairs = classifier.candidate_pairs(spark, data_dir)
-    held = pairs.where(F.col("seed_field") % 2 != 0).select("detection_id", "seed_id", "label")
-    j = scored.join(held, ["detection_id", "seed_id"], "inner")
-    assert j.count() == scored.count() == held.count()
-    assert j.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
-    return j
-
-
-def test_held_out_auc(spark, small_dir):
-    j = _scored_with_labels(spark, small_dir)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(j)
-    assert auc >= 0.9, auc
-
-
-@pytest.mark.parametrize("which", ["odd_dir"])
-def test_runs_on_odd_rows(spark, request, which):
-    # Unknown objects make their pairs negatives; the run must not fail on them.
-    j = _scored_with_labels(spark, request.getfixturevalue(which))
-    assert j.where(F.col("label").isNull()).count() == 0
+from skymesh.plans import classifier, priors
+from skymesh.plans.inputs import clean
+
+
+def held_out_pairs(spark, data_dir) -> pd.DataFrame:
+    """Pairs in the match box whose seed lies in an odd field, with their labels, by plain comparison."""
+    rows = clean(spark, data_dir).toPandas()
+    seeds = rows[(rows["catalog_id"] == 1) & (rows["field_id"] % 2 == 1)]
+    later = rows[rows["catalog_id"].between(2, 5)].sort_values("ra")
+    found = []
+    for s in seeds.itertuples():
+        near = later.iloc[later["ra"].searchsorted(s.ra - 0.0031) : later["ra"].searchsorted(s.ra + 0.0031)]
+        near = near[((near["ra"] - s.ra).abs() <= 0.003) & ((near["decl"] - s.decl).abs() <= 0.003)]
+        for d in near.itertuples():
+            known = not pd.isna(d.object_id) and not pd.isna(s.object_id)
+            found.append((d.detection_id, s.detection_id, float(d.object_id == s.object_id) if known else None))
+    return pd.DataFrame(found, columns=["detection_id", "seed_id", "label"])
+
+
+def area_under_curve(scored: pd.DataFrame) -> float:
+    ranks = scored["probability"].rank()
+    hits = scored["label"] == 1
+    return (ranks[hits].sum() - hits.sum() * (hits.sum() + 1) / 2) / (hits.sum() * (~hits).sum())
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_held_out_pairs_are_told_apart(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    priors.assign_exclusive(spark, data_dir).count()  # a match in the same session must not get in the way
+    got = classifier.match_pair_classifier(spark, data_dir).toPandas()
+    want = held_out_pairs(spark, data_dir)
+    both = got.merge(want, on=["detection_id", "seed_id"])
+    assert len(both) == len(got) == len(want)
+    assert got["probability"].between(0, 1).all()
+    assert area_under_curve(both.dropna(subset=["label"])) >= 0.9

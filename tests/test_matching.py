@@ -85,10 +85,37 @@ def test_flagship_equals_plain_greedy(spark, request, which, out_dir):
     assert got.groupBy("cluster_id", "catalog_id").count().where("count > 1").count() == 0
 
 
-def test_flagship_resumes_after_a_stop(spark, tiny_dir, out_dir):
-    first = {r[0]: r[1] for r in xm.crossmatch_detections(spark, tiny_dir, out_dir).collect()}
-    again = {r[0]: r[1] for r in xm.crossmatch_detections(spark, tiny_dir, out_dir).collect()}
-    assert first == again
+def test_flagship_resumes_after_a_stop(spark, tiny_dir, out_dir, monkeypatch):
+    from skymesh.operators import matching
+
+    want = {r[0]: r[1] for r in xm.crossmatch_detections(spark, tiny_dir).collect()}
+    step, started = matching._match_step, []
+
+    def stopped(*args):
+        started.append(args)
+        if len(started) == 3:
+            raise KeyboardInterrupt
+        return step(*args)
+
+    monkeypatch.setattr(matching, "_match_step", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        xm.crossmatch_detections(spark, tiny_dir, out_dir)
+    n_catalogs = clean(spark, tiny_dir, "catalog_id").distinct().count()
+    assert {r[0]: r[1] for r in xm.crossmatch_detections(spark, tiny_dir, out_dir).collect()} == want
+    assert len(started) == 3 + n_catalogs - 2  # the two finished catalogs aren't matched again
+
+
+def test_new_delivery_under_the_same_name_is_matched(spark, tiny_dir, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    detections = spark.read.parquet(f"{tiny_dir}/detections.parquet")
+    priors = spark.read.parquet(f"{tiny_dir}/prior_centroids.parquet")
+    for part, few in ((detections.where("detection_id % 2 = 0"), priors.limit(10)), (detections, priors)):
+        part.coalesce(1).write.mode("overwrite").parquet(f"{data}/detections.parquet")
+        few.coalesce(1).write.mode("overwrite").parquet(f"{data}/prior_centroids.parquet")
+        kept = xm.crossmatch_detections(spark, data, out).count(), pr.refine_from_prior(spark, data, f"{out}/warm")
+        fresh = pr.refine_from_prior(spark, data)
+        assert kept[0] == clean(spark, data, "detection_id").count()
+        assert sorted(kept[1].fillna(-1).collect()) == sorted(fresh.fillna(-1).collect())
 
 
 def test_result_does_not_depend_on_row_order(spark, tiny_dir):
@@ -153,14 +180,8 @@ def test_ambiguity_on_fallback(spark):
     assert (r["ambiguity_sum"], r["ambiguity_mean"], r["ambiguity_normalised"]) == (4, 1.0, 1.0)
 
 
-# The five example rows of a catalog file, with a true size of 1 added.
-EXAMPLE = [
-    ("1", 315.024512, -35.236652, 1),
-    ("2", 315.058928, -35.286324, 2),
-    ("3", 315.090892, -35.277237, 3),
-    ("4", 315.001386, -35.20591, 1),
-    ("5", 315.008551, -35.208263, 2),
-]
+# Made-up positions, each too far from the others to match.
+EXAMPLE = [("1", 12.5, 40.0, 1), ("2", 12.6, 40.1, 2), ("3", 12.7, 40.0, 3), ("4", 12.8, 40.2, 1), ("5", 12.9, 40.3, 2)]
 
 
 def test_example_rows_stay_single(spark):

@@ -4,20 +4,38 @@ from __future__ import annotations
 
 import pytest
 
-from skymesh.functions.zones import boundary_rows
 from skymesh.operators import zones
 
 QUARTERS = [90.0, 180.0, 270.0]
 SCHEMA = "detection_id bigint, catalog_id int, ra double, decl double"
 
 
-def test_boundary_labels():
-    assert boundary_rows(QUARTERS) == [
+def boundary_rows(spark, cuts):
+    points = spark.createDataFrame(list(enumerate(cuts)), "cut_index int, cut_ra double")
+    return sorted((tuple(r) for r in zones.label_boundaries(points).collect()), key=lambda r: r[2])
+
+
+def test_boundary_labels(spark):
+    assert boundary_rows(spark, QUARTERS) == [
         (90.0, "p2p1", 0), (180.0, "p3p2", 1), (270.0, "p4p3", 2), (0.0, "p4p1", 3), (360.0, "p4p1", 4)
     ]
-    assert boundary_rows([180.0]) == [(180.0, "p1p2", 0), (0.0, "p2p1", 1), (360.0, "p2p1", 2)]
-    with pytest.raises(ValueError):
-        boundary_rows([])
+    assert boundary_rows(spark, [180.0]) == [(180.0, "p1p2", 0), (0.0, "p2p1", 1), (360.0, "p2p1", 2)]
+    with pytest.raises(Exception, match="at least one cut"):
+        boundary_rows(spark, [])
+
+
+def test_five_thousand_cuts(spark):
+    """Zones and strips of a long cut list, against a search in plain Python."""
+    cuts = [0.07 * (i + 1) for i in range(5000)]
+    eps = 0.01
+    places = [0.0, 0.005, 0.07, 0.0701, 0.035, 123.456, 349.995, 350.0, 350.011, 359.995]
+    df = spark.createDataFrame([(i, 1, ra, 0.0) for i, ra in enumerate(places)], SCHEMA)
+    for r in zones.flag_boundary_records(df, cuts, eps).collect():
+        zone = sum(c <= r["ra"] for c in cuts)
+        strips = [f"p{i + 2}p{i + 1}" for i, c in enumerate(cuts) if abs(r["ra"] - c) <= eps]
+        strips += ["p5001p1"] * (r["ra"] <= eps or 360 - r["ra"] <= eps)
+        assert (r["zone_id"], r["is_boundary"]) == (zone, bool(strips))
+        assert r["label"] == (strips[-1] if strips else f"p_{zone}")
 
 
 def test_zone_ids(spark):
