@@ -48,10 +48,12 @@ def signs_of_text(text: str | None, cache: WordCache) -> set[int]:
 class Signs:
     """Which signs the training texts hold: pairs of a text's row and a sign's number."""
 
-    def __init__(self, sets: list[set[int]]):
+    def __init__(self, texts: list[str | None]):
+        cache = WordCache(signs_of_word, 50_000)
+        sets = [np.fromiter(signs_of_text(t, cache), np.int64) for t in texts]
         self.n_rows = len(sets)
         self.rows = np.repeat(np.arange(len(sets)), np.array([len(s) for s in sets], int))
-        every = np.concatenate([np.empty(0, np.int64), *(np.fromiter(s, np.int64, len(s)) for s in sets)])
+        every = np.concatenate([np.empty(0, np.int64), *sets])
         self.names, self.columns = np.unique(every, return_inverse=True)
 
 
@@ -110,8 +112,7 @@ class ClassifierChain:
 
     def __init__(self, texts: list[str | None], labels: np.ndarray):
         """``labels``: a row per text and a column per category, 1, 0 or NaN."""
-        cache = WordCache(signs_of_word)
-        signs = Signs([signs_of_text(t, cache) for t in texts])
+        signs = Signs(texts)
         fold = np.arange(len(texts)) % FOLDS
         fed = np.zeros((len(texts), 0))
         self.models: list[tuple[dict[int, float], np.ndarray, float]] = []
