@@ -14,28 +14,27 @@ follow each other in order of their text; rows without an id come first.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from skymesh.llm.token_counts import SEPARATORS, SPACE
 from skymesh.llm.words import small_batches
 
 SHARD_TOKENS = 1 << 22
 RANK_BITS = 512
-NOT_SPACE = re.compile(f"[^{SPACE}]+")
-#: A run of Latin letters before something plain is encoded by itself, so its commas and stops don't make new words.
-WORD_OR_REST = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]+(?=[\x00-@\[-`{-~]|$)|\S+")
-#: Texts without these can be put into lower case as a whole, as the vocabulary does with each character.
-NOT_LATIN = re.compile("[^\x00-ɏ]|<\\|")
+#: Text that is encoded at a time.
+PIECE_BYTES = 32 << 20
+#: The vocabulary never joins a letter and a mark after it; parted, they make far fewer different words.
+LETTER_AND_MARK = {"pattern": r"([A-Za-z])([.,;:!?)])", "replacement": r"\1 \2"}
 
 SHARD_SCHEMA = pa.schema([
     ("shard", pa.int64()),
@@ -146,20 +145,24 @@ class Encoder:
         self.entries = entries
         self.known: dict[str, bytes] = {}
 
-    def _words(self, text: str) -> list[str]:
-        if SEPARATORS.search(text):
-            return NOT_SPACE.findall(text)
-        return WORD_OR_REST.findall(text if NOT_LATIN.search(text) else text.lower())
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [self._words(t or "") for t in texts]
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each of some distinct words; only words not met before are encoded."""
         if len(self.known) > self.entries:
-            self.known = {}
-        new = list(set().union(*split) - self.known.keys())
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known[word] = array("I", found.ids).tobytes()
+        return [self.known[w] for w in words]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and where each text's ids end."""
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.fill_null(""), **LETTER_AND_MARK))
+        coded = words.flatten().dictionary_encode()
+        found = self._word_ids(coded.dictionary.to_pylist())
+        starts = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
+        ids_of = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<u4")))
+        ids = ids_of.take(coded.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
 
 
 @lru_cache(maxsize=1)
@@ -168,34 +171,42 @@ def encoder_of(tokenizer_path: str) -> Encoder:
     return Encoder(tokenizer_path)
 
 
-def _shard(number: int, tokens: list[bytes], doc_ids: list, n_bits: int) -> pa.RecordBatch:
-    ids = np.frombuffer(b"".join(tokens), "<u4")
-    matrix = WaveletMatrix.build(ids, n_bits)
+def _shard(number: int, ids: list[np.ndarray], doc_ids: list[list], lengths: list[np.ndarray], n_bits: int) -> pa.RecordBatch:
+    matrix = WaveletMatrix.build(np.concatenate(ids), n_bits)
     row = {
-        "shard": number, "n_tokens": len(ids), "planes": [p.tobytes() for p in matrix.planes], "ranks": [r.tobytes() for r in matrix.ranks],
-        "doc_ids": doc_ids, "lengths": [len(t) // 4 for t in tokens],
+        "shard": number, "n_tokens": matrix.n, "planes": [p.tobytes() for p in matrix.planes], "ranks": [r.tobytes() for r in matrix.ranks],
+        "doc_ids": [i for part in doc_ids for i in part], "lengths": np.concatenate(lengths).tolist(),
     }
     return pa.RecordBatch.from_pylist([row], schema=SHARD_SCHEMA)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of about ``PIECE_BYTES`` of text; a longer text is a piece of its own."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Encode whole texts, close each document with ``end_id`` and write the shards to the new folder ``path``."""
-    end = np.array([end_id], "<u4").tobytes()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(tokenizer_path)
         number = TaskContext.get().partitionId() << 32
-        tokens, doc_ids, size = [], [], 0
-        for batch in small_batches(batches):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
-                tokens.append(ids + end)
-                doc_ids.append(doc_id)
-                size += len(ids) // 4 + 1
-                if size >= SHARD_TOKENS:
-                    yield _shard(number, tokens, doc_ids, encoder.n_bits)
-                    tokens, doc_ids, size, number = [], [], 0, number + 1
-        if tokens:
-            yield _shard(number, tokens, doc_ids, encoder.n_bits)
+        ids, doc_ids, lengths, size = [], [], [], 0
+        for piece in _pieces(batches):
+            found, ends = encoder.encode(piece.column("text"))
+            ids.append(np.insert(found, ends, end_id))
+            doc_ids.append(piece.column("doc_id").to_pylist())
+            lengths.append(np.diff(ends, prepend=0) + 1)
+            size += len(ids[-1])
+            if size >= SHARD_TOKENS:
+                yield _shard(number, ids, doc_ids, lengths, encoder.n_bits)
+                ids, doc_ids, lengths, size, number = [], [], [], 0, number + 1
+        if ids:
+            yield _shard(number, ids, doc_ids, lengths, encoder.n_bits)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(build, SHARD_COLUMNS).write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
