@@ -14,6 +14,7 @@ follow each other in order of their text; rows without an id come first.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from skymesh.llm.token_counts import byte_alphabet
 from skymesh.llm.words import small_batches
 
 SHARD_TOKENS = 1 << 22
@@ -35,6 +37,9 @@ RANK_BITS = 512
 PIECE_BYTES = 32 << 20
 #: The vocabulary never joins a letter and a mark after it; parted, they make far fewer different words.
 LETTER_AND_MARK = {"pattern": r"([A-Za-z])([.,;:!?)])", "replacement": r"\1 \2"}
+#: Letters that the vocabulary's rules only put into lower case; words of them go straight to its merges.
+LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+BYTE_CHARACTERS = {byte: character for character, byte in byte_alphabet().items()}
 
 SHARD_SCHEMA = pa.schema([
     ("shard", pa.int64()),
@@ -67,7 +72,7 @@ class WaveletMatrix:
             blocks = whole.reshape(-1, RANK_BITS // 8).sum(1, dtype=np.int64)
             planes.append(packed.tobytes())
             ranks.append(np.append(0, np.cumsum(blocks)).astype("<u4").tobytes())
-            now = np.concatenate([now[~ones], now[ones]])
+            now = np.concatenate([now[np.flatnonzero(~ones)], now[np.flatnonzero(ones)]])
         return cls(len(ids), planes, ranks)
 
     def _ones(self, level: int, end: int) -> int:
@@ -127,8 +132,8 @@ class WaveletMatrix:
             ones = np.unpackbits(self.planes[level], count=self.n, bitorder="little").astype(bool)
             zeros = self._zeros(level)
             above = np.empty_like(now)
-            above[~ones] = now[:zeros]
-            above[ones] = now[zeros:] | now.dtype.type(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~ones)] = now[:zeros]
+            above[np.flatnonzero(ones)] = now[zeros:] | now.dtype.type(1 << (len(self.planes) - 1 - level))
             now = above
         return now
 
@@ -149,8 +154,14 @@ class Encoder:
         """Ids of each of some distinct words; only words not met before are encoded."""
         if len(self.known) > self.entries:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        merge, others = self.tokenizer.model.tokenize, []
+        for word in [w for w in words if w not in self.known]:
+            if LATIN_WORD.fullmatch(word):
+                letters = word.lower().encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                self.known[word] = array("I", [t.id for t in merge(letters)]).tobytes()
+            else:
+                others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[word] = array("I", found.ids).tobytes()
         return [self.known[w] for w in words]
 
