@@ -45,6 +45,15 @@ def collect_clusters(members: DataFrame) -> DataFrame:
     )
 
 
+def explode_members(export: DataFrame) -> DataFrame:
+    """One row per member of a nested export, whose records hold a ``label``
+    and a list ``clusters`` of (``cluster_id``, ``members``)."""
+    clusters = export.select("label", F.inline("clusters"))
+    return clusters.select("label", "cluster_id", F.inline("members")).select(
+        "label", "cluster_id", "detection_id", "catalog_id", "ra", "decl"
+    )
+
+
 def catalog_counterpart(members: DataFrame, catalog_id: int) -> DataFrame:
     """For each cluster: has it a member of ``catalog_id``, and which."""
     agg = members.groupBy("cluster_id").agg(

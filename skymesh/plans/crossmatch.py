@@ -3,7 +3,8 @@ their memberships.
 
 Every job takes the folder holding the survey tables; jobs that write take
 an output folder, by default a fresh folder under the session's checkpoint
-root (see ``skymesh.session``).
+root (see ``skymesh.session``). Reports take ``members_path``, the members
+table of an earlier run, so that several reports share one match.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import DEFAULT_RADIUS
 from skymesh.functions.zones import zone_id_of
-from skymesh.operators import matching, quality, summaries
-from skymesh.operators.boxjoin import box_join
+from skymesh.operators import boxjoin, matching, quality, summaries
 from skymesh.operators.matching import Matching, ambiguity, match_catalogs, run_matching
 from skymesh.plans.inputs import clean, table
 from skymesh.sources.cuts import cut_values, read_cut_points
@@ -40,6 +40,12 @@ def crossmatch(
     return match_catalogs(recs, radius, by=by, wrap_ra=wrap_ra, state_dir=state_dir)
 
 
+def memberships(spark: SparkSession, data_dir: str, members_path: str | None = None) -> DataFrame:
+    """The members table that ``crossmatch_detections`` wrote at
+    ``members_path``, or those of a new cold match when no path is given."""
+    return spark.read.parquet(members_path) if members_path else crossmatch(spark, data_dir)
+
+
 def crossmatch_run(spark: SparkSession, data_dir: str, radius: float = DEFAULT_RADIUS) -> Matching:
     """Cold cross-match with its per-step candidates and accepted pairs."""
     recs = clean(spark, data_dir, *RECORD_COLUMNS)
@@ -70,39 +76,41 @@ def crossmatch_detections(
     return spark.read.parquet(f"{out}/members")
 
 
-def object_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def object_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, members_path: str | None = None
+) -> DataFrame:
     """Each cross-matched object with its centroid and detection count;
     writes the object table."""
     out = _out(spark, out_dir, "objects")
-    summaries.centroids(crossmatch(spark, data_dir)).write.mode("overwrite").parquet(out)
+    summaries.centroids(memberships(spark, data_dir, members_path)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def judge_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def judge_clusters(spark: SparkSession, data_dir: str, members_path: str | None = None) -> DataFrame:
     """Verdict of every cluster against the truth labels."""
-    return quality.judge_clusters(crossmatch(spark, data_dir))
+    return quality.judge_clusters(memberships(spark, data_dir, members_path))
 
 
 def crossmatch_quality_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, members_path: str | None = None
 ) -> DataFrame:
     """Precision, recall and F-measure of the cross-match in one row;
     writes the report row."""
     out = _out(spark, out_dir, "quality")
-    quality.quality_report(crossmatch(spark, data_dir)).coalesce(1).write.mode(
+    quality.quality_report(memberships(spark, data_dir, members_path)).coalesce(1).write.mode(
         "overwrite"
     ).parquet(out)
     return spark.read.parquet(out)
 
 
-def complete_match_quality(spark: SparkSession, data_dir: str, n_catalogs: int = 5) -> DataFrame:
+def complete_match_quality(spark: SparkSession, data_dir: str, n_catalogs: int = 5, members_path: str | None = None) -> DataFrame:
     """Scoring without truth sizes, for a survey of ``n_catalogs``."""
-    return quality.complete_match_quality(crossmatch(spark, data_dir), n_catalogs)
+    return quality.complete_match_quality(memberships(spark, data_dir, members_path), n_catalogs)
 
 
-def cluster_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_size_histogram(spark: SparkSession, data_dir: str, members_path: str | None = None) -> DataFrame:
     """Clusters by member count, with the correct and unknown ones."""
-    j = quality.judge_clusters(crossmatch(spark, data_dir))
+    j = quality.judge_clusters(memberships(spark, data_dir, members_path))
     return j.groupBy("n_members").agg(
         F.count(F.lit(1)).alias("n_clusters"),
         F.count_if(F.col("verdict") == "correct").alias("n_correct"),
@@ -110,10 +118,12 @@ def cluster_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_by_field(spark: SparkSession, data_dir: str, members_path: str | None = None) -> DataFrame:
     """Precision per survey field; a cluster belongs to the field of its
     member with the smallest detection id."""
-    m = crossmatch(spark, data_dir)
+    m = memberships(spark, data_dir, members_path)
+    if "field_id" not in m.columns:
+        m = m.join(clean(spark, data_dir, "detection_id", "field_id"), "detection_id", "left")
     fields = m.groupBy("cluster_id").agg(
         F.min_by("field_id", "detection_id").alias("field_id")
     )
@@ -137,10 +147,10 @@ def six(c):
     return F.format_string("%.6f", c)
 
 
-def describe_members(spark: SparkSession, data_dir: str, cut_set: str = "quarters") -> DataFrame:
+def describe_members(spark: SparkSession, data_dir: str, cut_set: str = "quarters", members_path: str | None = None) -> DataFrame:
     """Each member and its centroid as printable text lines."""
     cuts = cut_values(read_cut_points(table(spark, data_dir, "cut_points"), cut_set))
-    m = summaries.with_centroid(crossmatch(spark, data_dir))
+    m = summaries.with_centroid(memberships(spark, data_dir, members_path))
     label = F.concat(F.lit("p_"), zone_id_of(F.col("ra"), cuts).cast("string"))
     member_text = F.concat(
         label,
@@ -161,14 +171,14 @@ def describe_members(spark: SparkSession, data_dir: str, cut_set: str = "quarter
     )
 
 
-def collect_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_clusters(spark: SparkSession, data_dir: str, members_path: str | None = None) -> DataFrame:
     """Each cluster with its members nested in one row."""
-    return summaries.collect_clusters(crossmatch(spark, data_dir))
+    return summaries.collect_clusters(memberships(spark, data_dir, members_path))
 
 
-def catalog_counterpart(spark: SparkSession, data_dir: str, catalog_id: int = 3) -> DataFrame:
+def catalog_counterpart(spark: SparkSession, data_dir: str, catalog_id: int = 3, members_path: str | None = None) -> DataFrame:
     """For each cluster, its member from ``catalog_id`` if any."""
-    return summaries.catalog_counterpart(crossmatch(spark, data_dir), catalog_id)
+    return summaries.catalog_counterpart(memberships(spark, data_dir, members_path), catalog_id)
 
 
 def crossmatch_wrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,29 +191,29 @@ def crossmatch_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return crossmatch(spark, data_dir, by=("field_id",)).select("detection_id", "field_id", "cluster_id")
 
 
-def fragmented_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.fragmented_objects(crossmatch(spark, data_dir))
+def fragmented_objects(spark: SparkSession, data_dir: str, members_path: str | None = None) -> DataFrame:
+    return summaries.fragmented_objects(memberships(spark, data_dir, members_path))
 
 
-def catalog_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.catalog_pair_overlap(crossmatch(spark, data_dir))
+def catalog_pair_overlap(spark: SparkSession, data_dir: str, members_path: str | None = None) -> DataFrame:
+    return summaries.catalog_pair_overlap(memberships(spark, data_dir, members_path))
 
 
-def catalog_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_combinations(spark: SparkSession, data_dir: str, members_path: str | None = None) -> DataFrame:
     """Clusters per combination of catalogs that detected the object."""
-    return summaries.catalog_combinations(crossmatch(spark, data_dir))
+    return summaries.catalog_combinations(memberships(spark, data_dir, members_path))
 
 
-def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.catalog_completeness(crossmatch(spark, data_dir))
+def catalog_completeness(spark: SparkSession, data_dir: str, members_path: str | None = None) -> DataFrame:
+    return summaries.catalog_completeness(memberships(spark, data_dir, members_path))
 
 
-def match_offsets_by_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.match_offsets(crossmatch(spark, data_dir))
+def match_offsets_by_catalog(spark: SparkSession, data_dir: str, members_path: str | None = None) -> DataFrame:
+    return summaries.match_offsets(memberships(spark, data_dir, members_path))
 
 
-def member_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.member_distance_histogram(crossmatch(spark, data_dir))
+def member_distance_histogram(spark: SparkSession, data_dir: str, members_path: str | None = None) -> DataFrame:
+    return summaries.member_distance_histogram(memberships(spark, data_dir, members_path))
 
 
 def match_rounds_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,6 +235,32 @@ def seed_clusters(spark: SparkSession, data_dir: str, seed_catalog: int = 1) ->
     return matching.seed_clusters(clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl"), seed_catalog)
 
 
+def score_pairs(spark: SparkSession, data_dir: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
+    """Each detection of another catalog with each seed-catalog detection in
+    its box, and their distance in position and brightness together: one
+    radius weighs as much as one magnitude. Null where a magnitude is missing."""
+    vector = F.array(F.col("ra") / radius, F.col("decl") / radius, F.nanvl("mag", F.lit(None).cast("double")))
+    recs = clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl", "mag").withColumn("vector", vector)
+    seeds = recs.where("catalog_id = 1").withColumnsRenamed({"detection_id": "seed_id", "vector": "seed_vector"})
+    pairs = boxjoin.box_join(
+        seeds, recs.where("catalog_id <> 1"), radius, left_key="seed_id", right_key="detection_id",
+        left_cols=["seed_vector"], right_cols=["vector"],
+    )
+    return boxjoin.score_pairs(pairs, "vector", "seed_vector").select("detection_id", "seed_id", "distance")
+
+
+SCORE_PAIRS_SQL = over_clean("""
+SELECT d.detection_id, s.detection_id AS seed_id,
+       CASE WHEN NOT isnan(d.mag) AND NOT isnan(s.mag) THEN
+           sqrt(power(d.ra / 0.003 - s.ra / 0.003, 2) + power(d.decl / 0.003 - s.decl / 0.003, 2) + power(d.mag - s.mag, 2))
+       END AS distance
+FROM clean d JOIN clean s ON abs(d.ra - s.ra) <= 0.003 AND abs(d.decl - s.decl) <= 0.003
+    AND s.ra BETWEEN d.ra - 0.0031 AND d.ra + 0.0031
+WHERE d.catalog_id <> 1 AND s.catalog_id = 1
+""")
+"""Plain SQL for score_pairs over a ``detections`` view."""
+
+
 SEED_CLUSTERS_SQL = over_clean("""
 SELECT detection_id AS cluster_id, ra, decl, CAST(0 AS BIGINT) AS n_members
 FROM clean

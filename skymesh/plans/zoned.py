@@ -11,7 +11,7 @@ from skymesh.functions.spatial import DEFAULT_EPS, DEFAULT_RADIUS
 from skymesh.functions.zones import zone_id_of, zone_label
 from skymesh.operators import quality, summaries, zones
 from skymesh.operators.boxjoin import box_join
-from skymesh.plans.crossmatch import RECORD_COLUMNS, crossmatch
+from skymesh.plans.crossmatch import RECORD_COLUMNS, crossmatch, memberships
 from skymesh.plans.inputs import clean, table
 from skymesh.session import Scratch, work_dir
 from skymesh.sources import catalog_text
@@ -98,14 +98,18 @@ def quality_by_label(members: DataFrame, key: str = "detection_id") -> DataFrame
     )
 
 
-def quality_by_zone(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def zone_quality(members: DataFrame, cuts: list[float]) -> DataFrame:
+    """Correct, wrong and total clusters per zone of the centroid."""
+    cent = members.groupBy("cluster_id").agg(F.avg("ra").alias("_cra"))
+    return quality_by_label(members.join(cent, "cluster_id").withColumn("label", zone_label(zone_id_of(F.col("_cra"), cuts))))
+
+
+def quality_by_zone(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, members_path: str | None = None
+) -> DataFrame:
     """Correct, wrong and total clusters per zone of the centroid; writes the
     report as ';'-separated text with a header and prints the precision."""
-    cuts = cuts_of(spark, data_dir)
-    m = crossmatch(spark, data_dir)
-    cent = m.groupBy("cluster_id").agg(F.avg("ra").alias("_cra"))
-    labelled = m.join(cent, "cluster_id").withColumn("label", zone_label(zone_id_of(F.col("_cra"), cuts)))
-    report = quality_by_label(labelled)
+    report = zone_quality(memberships(spark, data_dir, members_path), cuts_of(spark, data_dir))
     out = (out_dir or work_dir(spark, "quality-by-zone")).rstrip("/")
     return write_report(report, out)
 

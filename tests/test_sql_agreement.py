@@ -19,6 +19,7 @@ CASES = [
     ("crowded_cells", ingest.crowded_cells, ingest.CROWDED_CELLS_SQL),
     ("estimate_candidate_pairs", ingest.estimate_candidate_pairs, ingest.ESTIMATE_CANDIDATE_PAIRS_SQL),
     ("seed_clusters", crossmatch.seed_clusters, crossmatch.SEED_CLUSTERS_SQL),
+    ("score_pairs", crossmatch.score_pairs, crossmatch.SCORE_PAIRS_SQL),
     ("box_join", priors.box_join, priors.BOX_JOIN_SQL),
     ("box_join_wrap", priors.box_join_wrap, priors.BOX_JOIN_WRAP_SQL),
     ("nearest_prior_centroid", priors.nearest_prior_centroid, priors.NEAREST_PRIOR_CENTROID_SQL),
