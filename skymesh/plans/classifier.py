@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from skymesh.functions.spatial import DEFAULT_RADIUS
 from skymesh.operators.boxjoin import box_join
 from skymesh.plans.inputs import clean
+from skymesh.session import work_dir
+from skymesh.sources.detections import over_clean
 
 LATER_CATALOGS = (2, 3, 4, 5)
 FEATURES = ["distance", "abs_dra", "abs_ddecl", "n_cand", "rank", "excess", "seed_cand", "dmag", "mag_known", "cat"]
@@ -80,3 +82,45 @@ def match_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, weight in zip(FEATURES, weights):
         score = score + F.lit(weight) * F.col(name)
     return test.select("detection_id", "seed_id", (1 / (1 + F.exp(-score))).alias("probability"))
+
+
+def pair_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, radius: float = DEFAULT_RADIUS) -> DataFrame:
+    """Plain features of every candidate pair, for inspection and for other
+    models; writes the table. Differences are detection minus seed. ``label``
+    alone looks at the true objects; it is null where one is unknown."""
+    c = clean(spark, data_dir, "detection_id", "catalog_id", "object_id", "ra", "decl", "mag", "field_id", "obs_time")
+    c = c.withColumn("mag", F.nanvl("mag", F.lit(None).cast("double")))
+    own = ["object_id", "mag", "obs_time"]
+    seeds = c.where("catalog_id = 1").withColumnsRenamed({"detection_id": "seed_id", **{n: f"seed_{n}" for n in own}})
+    pairs = box_join(
+        c.where(F.col("catalog_id").isin(*LATER_CATALOGS)), seeds, radius, left_key="detection_id", right_key="seed_id",
+        left_cols=["catalog_id", *own], right_cols=[*(f"seed_{n}" for n in own), "field_id"],
+    )
+    features = pairs.select(
+        "detection_id", "seed_id", "catalog_id", "dra", "ddecl", "distance",
+        (F.col("mag") - F.col("seed_mag")).alias("dmag"),
+        ((F.unix_micros("obs_time") - F.unix_micros("seed_obs_time")) / 86_400_000_000).alias("days_apart"),
+        F.count(F.lit(1)).over(Window.partitionBy("detection_id")).alias("n_seeds"),
+        F.count(F.lit(1)).over(Window.partitionBy("seed_id", "catalog_id")).alias("n_rivals"),
+        (F.col("field_id") % 2 == 0).alias("is_train"),
+        (F.col("object_id") == F.col("seed_object_id")).cast("int").alias("label"),
+    )
+    out = (out_dir or work_dir(spark, "pair-features")).rstrip("/")
+    features.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+PAIR_FEATURES_SQL = over_clean("""
+SELECT d.detection_id, s.detection_id AS seed_id, d.catalog_id, d.ra - s.ra AS dra, d.decl - s.decl AS ddecl,
+       sqrt((d.ra - s.ra) * (d.ra - s.ra) + (d.decl - s.decl) * (d.decl - s.decl)) AS distance,
+       CASE WHEN NOT isnan(d.mag) AND NOT isnan(s.mag) THEN d.mag - s.mag END AS dmag,
+       (epoch_us(d.obs_time) - epoch_us(s.obs_time)) / 86400000000 AS days_apart,
+       count(*) OVER (PARTITION BY d.detection_id) AS n_seeds,
+       count(*) OVER (PARTITION BY s.detection_id, d.catalog_id) AS n_rivals,
+       s.field_id % 2 = 0 AS is_train,
+       CAST(d.object_id = s.object_id AS INTEGER) AS label
+FROM clean d JOIN clean s ON abs(d.ra - s.ra) <= 0.003 AND abs(d.decl - s.decl) <= 0.003
+    AND s.ra BETWEEN d.ra - 0.0031 AND d.ra + 0.0031
+WHERE d.catalog_id BETWEEN 2 AND 5 AND s.catalog_id = 1
+""")
+"""Plain SQL for pair_features over a ``detections`` view."""

@@ -9,7 +9,10 @@ table of an earlier run, so that several reports share one match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import DEFAULT_RADIUS
@@ -18,7 +21,7 @@ from skymesh.operators import boxjoin, matching, quality, summaries
 from skymesh.operators.matching import Matching, ambiguity, match_catalogs, run_matching
 from skymesh.plans.inputs import clean, table
 from skymesh.sources.cuts import cut_values, read_cut_points
-from skymesh.session import work_dir
+from skymesh.session import Scratch, work_dir
 from skymesh.sources.detections import over_clean
 
 MEMBER_COLUMNS = ["detection_id", "cluster_id", "catalog_id", "ra", "decl", "object_id", "true_size"]
@@ -235,6 +238,49 @@ def seed_clusters(spark: SparkSession, data_dir: str, seed_catalog: int = 1) ->
     return matching.seed_clusters(clean(spark, data_dir, "detection_id", "catalog_id", "ra", "decl"), seed_catalog)
 
 
+def merged_photometry(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, members_path: str | None = None
+) -> DataFrame:
+    """Each object with its mean position, the flags and observation span of
+    its members, and the measured magnitudes by catalog; writes the table."""
+    measured = clean(spark, data_dir, "detection_id", "mag", "flags", "obs_time")
+    bands = table(spark, data_dir, "survey_catalogs").groupBy("catalog_id").agg(F.min("band").alias("band"))
+    members = memberships(spark, data_dir, members_path).select("detection_id", "cluster_id", "catalog_id", "ra", "decl")
+    entry = F.when(F.col("mag").isNotNull() & ~F.isnan("mag"), F.struct("catalog_id", "band", "mag"))
+    merged = members.join(measured, "detection_id").join(bands, "catalog_id", "left").groupBy("cluster_id").agg(
+        F.avg("ra").alias("ra"),
+        F.avg("decl").alias("decl"),
+        F.count(F.lit(1)).alias("n_members"),
+        F.coalesce(F.bit_or("flags"), F.lit(0)).alias("flags"),
+        F.min("obs_time").alias("first_obs"),
+        F.max("obs_time").alias("last_obs"),
+        F.array_sort(F.collect_list(entry)).alias("photometry"),
+    )
+    out = _out(spark, out_dir, "photometry")
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def match_radius_sweep(
+    spark: SparkSession, data_dir: str, radii: Sequence[float] = (0.001, 0.003, 0.005, 0.01, 0.03)
+) -> DataFrame:
+    """Quality of the whole cross-match at each radius; ``best`` marks the
+    largest F-measure, the smaller radius on ties. The clean records are
+    written once and matched at every radius."""
+    scratch = Scratch(spark, "radius-sweep")
+    recs = scratch.save(clean(spark, data_dir, *RECORD_COLUMNS), "records")
+    scores = ["correct", "total", "precision", "recall", "f_measure"]
+    rows = []
+    for radius in radii:
+        members = scratch.save(match_catalogs(recs, radius), "members")
+        rows.append(quality.quality_report(members).select(F.lit(radius).alias("radius"), *scores))
+        rows.append(members.select(F.lit(radius).alias("radius"), F.count_distinct("cluster_id").alias("clusters")))
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    swept = found.groupBy("radius").agg(*[F.max(c).alias(c) for c in ["clusters", *scores]])
+    rank = F.row_number().over(Window.orderBy(F.col("f_measure").desc_nulls_last(), "radius"))
+    return swept.withColumn("best", (rank == 1) & F.col("f_measure").isNotNull())
+
+
 def score_pairs(spark: SparkSession, data_dir: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Each detection of another catalog with each seed-catalog detection in
     its box, and their distance in position and brightness together: one

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows, duckdb_frame
 
-from skymesh.plans import catalog_files, crossmatch, ingest, priors, zoned
+from skymesh.plans import catalog_files, classifier, crossmatch, ingest, priors, zoned
 
 CASES = [
     ("duplicate_deliveries", ingest.duplicate_deliveries, ingest.DUPLICATE_DELIVERIES_SQL),
@@ -20,6 +20,7 @@ CASES = [
     ("estimate_candidate_pairs", ingest.estimate_candidate_pairs, ingest.ESTIMATE_CANDIDATE_PAIRS_SQL),
     ("seed_clusters", crossmatch.seed_clusters, crossmatch.SEED_CLUSTERS_SQL),
     ("score_pairs", crossmatch.score_pairs, crossmatch.SCORE_PAIRS_SQL),
+    ("pair_features", classifier.pair_features, classifier.PAIR_FEATURES_SQL),
     ("box_join", priors.box_join, priors.BOX_JOIN_SQL),
     ("box_join_wrap", priors.box_join_wrap, priors.BOX_JOIN_WRAP_SQL),
     ("nearest_prior_centroid", priors.nearest_prior_centroid, priors.NEAREST_PRIOR_CENTROID_SQL),

@@ -6,6 +6,7 @@ import pytest
 
 from skymesh.operators.summaries import explode_members
 from skymesh.plans import crossmatch, run_report, zoned
+from skymesh.plans.inputs import clean
 
 REPORTS = [
     crossmatch.object_catalog, crossmatch.judge_clusters, crossmatch.crossmatch_quality_report,
@@ -41,6 +42,29 @@ def test_reports_on_stored_members_start_no_match(spark, odd_dir, out_dir, monke
     assert all(rows["quality", name] == quality[name] for name in ("correct", "total", "objects", "precision", "recall", "f_measure"))
 
 
+def test_photometry_and_radius_sweep(spark, tiny_dir, out_dir):
+    members = crossmatch.crossmatch_detections(spark, tiny_dir, out_dir)
+    rows = clean(spark, tiny_dir, "detection_id", "mag", "flags", "obs_time").join(members, "detection_id").collect()
+    bands = {r.catalog_id: r.band for r in spark.read.parquet(f"{tiny_dir}/survey_catalogs.parquet").collect()}
+    want = {}
+    for r in sorted(rows, key=lambda r: r.catalog_id):
+        flags, times, mags = want.setdefault(r.cluster_id, [0, [], []])
+        want[r.cluster_id][0] = flags | (r.flags or 0)
+        times.append(r.obs_time)
+        if r.mag is not None and r.mag == r.mag:
+            mags.append((r.catalog_id, bands.get(r.catalog_id), r.mag))
+    merged = crossmatch.merged_photometry(spark, tiny_dir, members_path=f"{out_dir}/members").collect()
+    assert {r.cluster_id: [r.flags, r.n_members, r.first_obs, r.last_obs, list(map(tuple, r.photometry))] for r in merged} == {
+        c: [flags, len(times), min(times), max(times), mags] for c, (flags, times, mags) in want.items()
+    }
+
+    swept = {r.radius: r for r in crossmatch.match_radius_sweep(spark, tiny_dir, (0.001, 0.003)).collect()}
+    quality = crossmatch.crossmatch_quality_report(spark, tiny_dir, members_path=f"{out_dir}/members").first()
+    assert [swept[0.003][c] for c in ("correct", "total", "recall")] == [quality[c] for c in ("correct", "total", "recall")]
+    assert swept[0.003].clusters == len(want) < swept[0.001].clusters
+    assert [r for r in swept if swept[r].best] == [max(swept, key=lambda r: (swept[r].f_measure, -r))]
+
+
 def test_nested_export_is_flattened_to_members(spark):
     member = "struct<catalog_id:int,detection_id:bigint,ra:double,decl:double>"
     export = spark.createDataFrame(
