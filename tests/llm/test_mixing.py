@@ -63,11 +63,12 @@ def test_conversations_are_ordered_by_replies(spark, scratch):
         (1, 5, "f", "> Or write a letter instead.\n>> Shall we meet?\n"),
         (2, 0, "a", None),
         (2, 1, "b", "> Yes.\nFrom another conversation."),
-        (None, 1, "b", "no place"),
-        (2, None, "b", "no place"),
+        (None, 1, "b", "no conversation"),
+        (3, None, "b", "no turn"),
     ]
     found = linked_conversations(spark.createDataFrame(rows, MESSAGE), scratch).orderBy("conv_id", "thread", "depth", "turn").collect()
     assert [(r.conv_id, r.thread, r.depth, r.turn, r.parent, r.text) for r in found] == [
+        (None, 1, 0, 1, None, "no conversation"),
         (1, 0, 0, 0, None, "Shall we meet?\nOn Monday?"),
         (1, 0, 1, 2, 0, "Yes."),
         (1, 0, 2, 3, 2, "Good!"),
@@ -76,9 +77,32 @@ def test_conversations_are_ordered_by_replies(spark, scratch):
         (1, 1, 1, 5, 1, ""),
         (2, 0, 0, 0, None, None),
         (2, 1, 0, 1, None, "From another conversation."),
+        (3, None, 0, None, None, "no turn"),
     ]
 
 
+def test_different_messages_of_a_turn_all_stay(spark, scratch):
+    """The messages are made up for this test."""
+    rows = [
+        (1, 0, "a", None),
+        (1, 0, "a", "Tea or coffee?"),
+        (1, 0, "a", "Stay or leave?"),
+        (1, 0, "a", "Stay or leave?"),
+        (1, 1, "b", "> Tea or coffee?\nTea."),
+        (1, 1, "b", "> Stay or leave?\nLeave."),
+        (1, 2, "a", "> Leave.\nWhy?"),
+        (None, None, "a", "Tea or coffee?"),
+        (None, None, "a", None),
+        (1, None, "a", "Tea or coffee?"),
+    ]
+    found = linked_conversations(spark.createDataFrame(rows, MESSAGE), scratch).collect()
+    texts = {(r.conv_id, r.turn, r.message): r.text for r in found}
+    assert len(texts) == len(found) == 9
+    links = {(r.text, texts[r.conv_id, r.parent, r.parent_message], texts[r.conv_id, r.thread, r.thread_message], r.depth) for r in found if r.parent is not None}
+    assert links == {("Tea.", "Tea or coffee?", "Tea or coffee?", 1), ("Leave.", "Stay or leave?", "Stay or leave?", 1), ("Why?", "Leave.", "Stay or leave?", 2)}
+    assert all((r.thread, r.thread_message, r.depth) == (r.turn, r.message, 0) for r in found if r.parent is None)
+
+
 def test_long_reply_chain(spark, scratch):
     rows = [(1, i, "a", f"> line {i - 1}\nline {i}") for i in range(200)]
     found = linked_conversations(spark.createDataFrame(rows, MESSAGE), scratch)
