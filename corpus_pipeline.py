@@ -9,6 +9,7 @@ earlier one. ``data_dir`` holds the tables ``labels`` and ``benchmark``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skymesh.llm import decontamination, minhash, mixing, token_files, toxicity
 from skymesh.llm.jobs import END_ID, TOXICITY_CATEGORIES, table, tokenizer, toxicity_labels
@@ -22,9 +23,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group alike in at least 80 % of their five-word shingles."""
-    found = minhash.near_duplicates(docs, Scratch(spark, "near-duplicates"))
-    return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group alike in at least 80 % of their five-word shingles.
+
+    Repeated rows of a ``doc_id`` and text are one document. Documents without an id, and
+    further texts under the same id, are compared under a hash instead.
+    """
+    scratch = Scratch(spark, "near-duplicates")
+    digest = F.xxhash64("text")
+    texts = docs.dropna(subset=["doc_id"]).groupBy("doc_id").agg(F.min(digest).alias("_first"), F.max(digest).alias("_last"))
+    shared = scratch.save(texts.where("_first <> _last").drop("_last"), "shared-ids")
+    hashed = F.col("doc_id").isNull() | F.coalesce(digest != F.col("_first"), F.lit(False))
+    key = F.when(hashed, F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")).otherwise(F.col("doc_id"))
+    keyed = docs.join(shared, "doc_id", "left").withColumn("_key", key)
+    found = minhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), scratch)
+    kept = keyed.join(found.where("not kept").select(F.col("doc_id").alias("_key")), "_key", "left_anti")
+    return kept.dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ quota ends is cut.
 A source's number of shards grows with its size, so a hot source is spread over many
 tasks. Documents without a source are a source of their own, which comes last. Null
 and wordless texts have size 0 and add nothing. Without any words all targets are 0.
+
+Every row is a document of its own, also if its ``doc_id`` is null or repeated. The
+documents are read several times, so they should be a stored table.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -108,33 +111,47 @@ def _shard_quotas(cells: DataFrame) -> DataFrame:
     return cells.groupBy("source").applyInPandas(share, "source string, shard long, words long, held long, quota long")
 
 
-def mixed_sizes(docs: DataFrame, scratch: Scratch, weights: tuple[float, ...] = (5, 2, 1), seed: int = 7) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` words of each document."""
+def _measured(docs: DataFrame, *carried: Column) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` and a ``digest`` of the text for each row, and what is ``carried`` along."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sizes = scratch.save(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")), "sizes")
+    return docs.select("doc_id", F.col("source").cast("string"), size.alias("size"), F.xxhash64("text").alias("digest"), *carried)
+
+
+def _drawn(rows: DataFrame, sizes: DataFrame, scratch: Scratch, weights: tuple[float, ...], seed: int) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``taken`` to measured ``rows``; ``sizes`` has the same rows, stored and with nothing carried."""
     plan = source_plan(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     plan = scratch.save(plan, "plan").withColumnRenamed("source", "_source")
-    drawn = F.xxhash64(F.lit(seed), "doc_id")
-    dealt = sizes.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.col("shards")))
-    cells = dealt.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("blocks").alias("blocks"))
+    key = ("doc_id", F.when(F.col("doc_id").isNull(), F.col("digest")))  # documents without an id are dealt by their text
+
+    def dealt(measured: DataFrame) -> DataFrame:
+        joined = measured.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+        return joined.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), *key), F.col("shards")))
+
+    cells = dealt(sizes).groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("blocks").alias("blocks"))
     quotas = scratch.save(_shard_quotas(cells), "quotas").select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), "words", "held", "quota")
 
-    order = Window.partitionBy("source", "shard").orderBy(drawn, "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = dealt.withColumn("before", F.coalesce(F.sum("size").over(order), F.lit(0)))
+    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed), *key), "doc_id", "size", "digest").rowsBetween(Window.unboundedPreceding, -1)
+    placed = dealt(rows).withColumn("before", F.coalesce(F.sum("size").over(order), F.lit(0)))
     placed = placed.join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
     last_pass = F.expr("(quota % held) * words div held")
     part = F.least(F.greatest(last_pass - F.col("before"), F.lit(0)), "size")
-    return placed.select("doc_id", "size", "source_size", "target", (F.expr("quota div held") * F.col("size") + part).alias("taken"))
+    return placed.select(*rows.columns, "source_size", "target", (F.expr("quota div held") * F.col("size") + part).alias("taken"))
+
+
+def mixed_sizes(docs: DataFrame, scratch: Scratch, weights: tuple[float, ...] = (5, 2, 1), seed: int = 7) -> DataFrame:
+    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` words of each document."""
+    sizes = scratch.save(_measured(docs), "sizes")
+    return _drawn(sizes, sizes, scratch, weights, seed).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame, scratch: Scratch, weights: tuple[float, ...] = (5, 2, 1), seed: int = 7) -> DataFrame:
     """The mix itself, with the columns of ``docs``: a row for each pass over a document; a last, partial pass has its first words."""
-    taken = mixed_sizes(docs, scratch, weights, seed).where("taken > 0").select("doc_id", "size", "taken")
-    passes = taken.select("doc_id", F.explode(F.expr("transform(sequence(0, (taken - 1) div size), i -> least(size, taken - i * size))")).alias("_words"), F.col("size").alias("_size"))
+    sizes = scratch.save(_measured(docs), "sizes")
+    drawn = _drawn(_measured(docs, F.struct(*docs.columns).alias("row")), sizes, scratch, weights, seed).where("taken > 0")
+    passes = drawn.select("row.*", F.col("size").alias("_size"), F.explode(F.expr("transform(sequence(0, (taken - 1) div size), i -> least(size, taken - i * size))")).alias("_words"))
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     text = F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(F.array_join(F.slice(words, 1, F.col("_words").cast("int")), " "))
-    mixed = docs.join(passes, "doc_id").withColumn("text", text)
+    mixed = passes.withColumn("text", text)
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
     return mixed.select(*docs.columns)

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from skymesh.llm import minhash, substring_dedup
 from skymesh.llm.components import components
 
@@ -62,6 +63,15 @@ def test_near_duplicates_equal_all_pairs(documents, scratch, monkeypatch, block)
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_near_duplicate_stage_keeps_one_row_of_each_text(spark, documents):
+    one, two, three, four = (" ".join(WORDS[i : i + 40]) for i in (0, 50, 100, 150))
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (None, three), (None, four), (5, None), (6, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", "") for i, t in rows], documents([]).schema)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text for r in kept if r.text) == sorted([one, two, three, four])
+    assert sorted(r.doc_id for r in kept if r.text is None) == [5, 6]
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(5)
     every = rng.integers(0, 2**63, 3000).astype(np.uint64)

@@ -46,6 +46,17 @@ def test_mix_comes_near_its_targets(spark, small_dir, scratch):
     assert mixed.agg(F.sum(F.regexp_count("text", F.lit(WORD_PATTERN)))).first()[0] == rows["taken"].sum()
 
 
+def test_mix_takes_rows_without_an_id_and_repeated_rows_as_often_as_planned(spark, documents, scratch):
+    rows = [(None, f"n{i} " * 90, "en", "a", "") for i in range(20)] + [(1, "again " * 90, "en", "b", "")] * 4 + [(1, "other " * 50, "en", "b", "")]
+    docs = spark.createDataFrame(rows, documents([]).schema)
+    sizes = mixing.mixed_sizes(docs, scratch)
+    planned = sizes.groupBy("doc_id").agg(F.sum("taken")).collect()
+    mixed = mixing.mixed_documents(docs, scratch).withColumn("n", F.regexp_count("text", F.lit(WORD_PATTERN)))
+    assert sorted(mixed.groupBy("doc_id").agg(F.sum("n")).collect(), key=str) == sorted(planned, key=str)
+    found = mixed.where("doc_id is null").select(F.regexp_extract("text", r"\w+", 0)).distinct().count()
+    assert found == sizes.where("doc_id is null and taken > 0").count() > 10
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_mix_of_nothing(documents, scratch, texts):
     assert [r.taken for r in mixing.mixed_sizes(documents(texts), scratch).collect()] == [0] * len(texts)
