@@ -32,8 +32,8 @@ def letters_of(text: str | None) -> np.ndarray:
     """Lower-case code points, with a 32 for every character that is no letter and at both ends."""
     low = (text or "").lower()
     codes = np.frombuffer(f" {low} ".encode("utf-32-le", "surrogatepass"), np.uint32).copy()
-    codes[(codes < 97) | (codes > 122) & (codes < 170)] = 32
-    high = np.unique(codes[codes > 0x24F])
+    codes[(codes < 97) | (codes > 122) & (codes < 128)] = 32
+    high = np.unique(codes[codes > 122])
     return np.where(np.isin(codes, high[[not chr(c).isalpha() for c in high]]), 32, codes) if len(high) else codes
 
 

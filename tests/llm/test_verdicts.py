@@ -29,6 +29,12 @@ def test_languages_of_odd_texts(spark, documents):
     assert untaught.first().lang_pred == "und"
 
 
+def test_signs_above_ascii_are_no_letters(spark, documents):
+    model = language_id.fit_languages(spark.createDataFrame([("en", "the hat"), ("fr", "le chapeau")], "lang string, text string"))
+    found = language_id.with_language(documents(["21 °", "« »", "3 × 4 ÷ 2", "¿ ½ ?", "é", "ß"]), model).select("doc_id", "lang_pred")
+    assert [r.lang_pred == "und" for r in sorted(found.collect())] == [True] * 4 + [False] * 2
+
+
 def test_chain_finds_toxic_texts_it_has_not_seen(spark, documents):
     """The insult is an invented word."""
     rng = random.Random(1)
