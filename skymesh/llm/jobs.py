@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymesh.llm import decontamination, language_id, minhash, mixing, quality_outliers, substring_dedup, token_counts, token_files, toxicity
+from skymesh.llm import decontamination, divergence, language_id, minhash, mixing, quality_outliers, substring_dedup, token_counts, token_files, toxicity
 from skymesh.session import Scratch, work_dir
 
 TOKEN_LIMIT = 1024
@@ -90,3 +90,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents alike in at least 80 % of their four-word shingles; the first of each group is kept."""
     return minhash.near_duplicates(table(spark, data_dir, "documents"), Scratch(spark, "near-duplicates"), shingle_words=4)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their use of words, and each source's own words."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"), Scratch(spark, "divergence"))
