@@ -12,12 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymesh.llm import decontamination, divergence, language_id, minhash, mixing, quality_outliers, substring_dedup, token_counts, token_files, toxicity
+from skymesh.llm import decontamination, divergence, language_id, minhash, mixing, quality_outliers, sharding, substring_dedup, token_counts, token_files, toxicity
 from skymesh.session import Scratch, work_dir
 
 TOKEN_LIMIT = 1024
 TOXICITY_CATEGORIES = ["low_quality", "toxic"]
 END_ID = 2
+SHARDS = 8
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +96,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart the sources of each language are in their use of words, and each source's own words."""
     return divergence.source_divergence(table(spark, data_dir, "documents"), Scratch(spark, "divergence"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal documents to shards of nearly equal bytes, equal texts side by side."""
+    docs = table(spark, data_dir, "documents")
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.md5(text).alias("key"))
+    sharded = sharding.with_shards(rows, SHARDS, Scratch(spark, "shards"))
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
