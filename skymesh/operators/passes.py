@@ -1,37 +1,78 @@
 """Repeated matching passes, each warm-started from the last one's centroids.
 
 Pass 1 is a cold match. Pass k+1 takes the centroids of pass k as clusters
-without members and assigns every record again, catalog by catalog. Each
-pass keeps its state in its own folder, so a stopped run resumes at the
-pass (and catalog step) where it stopped.
+without members and assigns the records again, catalog by catalog.
+
+A pass can only give something new where its centroids differ from those of the
+pass before, so later passes match just the regions of the sky
+(``skymesh.operators.regions``) in which a centroid moved, came or went. After the
+cold pass, regions with a single cluster are done as well, if its first member lies
+in the box around its centroid: it joins again, and the rest follows as before. What
+a pass reads, matches and writes is then in proportion to what still changes.
+
+Every table of a pass is written once under the state folder, so a stopped run
+resumes at the pass (and catalog step) where it stopped.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymesh.functions.spatial import DEFAULT_RADIUS
-from skymesh.operators.matching import Matching, run_matching
-from skymesh.session import Scratch, work_dir
+from skymesh.functions.spatial import DEFAULT_RADIUS, in_box
+from skymesh.operators.matching import input_stamp, run_matching
+from skymesh.operators.regions import sky_regions
+from skymesh.operators.summaries import mates_agreement
+from skymesh.session import Scratch, work_dir, written_once
+
+#: Stop rule: the pass left the number of clusters as it was.
+STABLE = "clusters = clusters_before"
+
 
+@dataclass
+class PassRun:
+    """The passes of one run.
 
-def _pass(records, radius, key, by, priors, state_dir) -> Matching:
-    return run_matching(records, radius, key=key, by=by, priors=priors, state_dir=state_dir)
+    members: per pass, the records it matched, with ``cluster_id`` (the key of
+      the cluster's earliest member).
+    matched: per pass, the regions it matched; ``where`` names their columns.
+    reports: per pass, a row for each group that was still going: the grouping
+      columns, ``pass_no``, ``records``, ``clusters``, ``clusters_before`` and
+      ``n_changed`` (records whose set of cluster mates changed, null in pass 1).
+      There are none without a stop rule.
+    """
+
+    where: list[str]
+    members: list[DataFrame] = field(default_factory=list)
+    matched: list[DataFrame] = field(default_factory=list)
+    reports: list[DataFrame] = field(default_factory=list)
 
+    def after(self, passes: int | None = None) -> DataFrame:
+        """Every record with its cluster after that many passes (all by default): each region as last matched."""
+        members = self.members[:passes]
+        found = members[-1]
+        for earlier, redone in zip(members, self.matched[1:passes]):
+            found = found.unionByName(earlier.join(redone, self.where, "left_anti"))
+        return found.drop("_region", "_all")
 
-def _live_centroids(m: Matching, by: Sequence[str]) -> DataFrame:
-    return m.clusters.where(F.col("n_members") > 0).select(
-        F.col("first_member").alias("cluster_id"), "ra", "decl", *by
-    )
 
+def _unsettled(members: DataFrame, clusters: DataFrame, where: list[str], key: str, radius: float) -> DataFrame:
+    """Regions in which a pass from the cold match's centroids could differ from it."""
+    first = members.where(F.col(key) == F.col("cluster_id")).select("cluster_id", F.col("ra").alias("_ra"), F.col("decl").alias("_decl"))
+    again = in_box(F.col("_ra") - F.col("ra"), F.col("_decl") - F.col("decl"), radius)
+    regions = clusters.join(first, "cluster_id").groupBy(*where).agg(F.count("*").alias("n"), F.bool_and(again).alias("again"))
+    return regions.where((F.col("n") > 1) | ~F.col("again")).select(*where)
 
-def _labelled(m: Matching, key: str) -> DataFrame:
-    """Members with cluster_id = key of their cluster's earliest member."""
-    names = m.clusters.select("ckey", F.col("first_member").alias("cluster_id"))
-    return m.members.join(names, "ckey").drop("ckey", "step")
+
+def _moved(before: DataFrame, after: DataFrame, where: list[str]) -> DataFrame:
+    """Regions whose centroids differ between two tables of the same regions."""
+    sides = before.withColumn("_side", F.lit(1)).unionByName(after.withColumn("_side", F.lit(2)))
+    return sides.groupBy(*where, "cluster_id", "ra", "decl").agg(F.bit_or("_side").alias("_side")).where("_side < 3").select(*where).distinct()
 
 
 def run_passes(
@@ -41,84 +82,85 @@ def run_passes(
     key: str = "detection_id",
     by: Sequence[str] = (),
     max_passes: int = 1,
-    until_stable: bool = False,
+    stop: str | Column | None = None,
     state_dir: str | None = None,
-) -> tuple[DataFrame, int]:
-    """Run up to ``max_passes`` passes; with ``until_stable`` stop early once
-    a pass leaves the number of clusters unchanged (the count before pass 1
-    is the number of records of the first catalog). Returns the members of
-    the last pass and the number of passes run. With grouping columns and
-    ``until_stable`` each group stops on its own; the members then carry
-    ``passes`` per group and the number returned is the most passes run."""
+) -> PassRun:
+    """Run up to ``max_passes`` passes over ``records``.
+
+    ``stop`` is a condition on a row of ``PassRun.reports``; each group of the
+    ``by`` columns ends after the first pass in which it holds. In pass 1,
+    ``clusters_before`` is the number of records of the first catalog.
+    State in ``state_dir`` is used again only for the same settings and input files.
+    """
     if max_passes < 1:
         raise ValueError("at least one pass is needed")
     spark = records.sparkSession
-    root = (state_dir or work_dir(spark, "passes")).rstrip("/")
-    records = records.select(*records.columns)
-    if until_stable and by:
-        return _passes_by_group(records, radius, key, list(by), max_passes, root)
-    before = None
-    if until_stable:
-        first = records.agg(F.min("catalog_id")).scalar()
-        before = records.where(F.col("catalog_id") == first).count()
-    priors = None
-    m = None
-    n = 0
+    if state_dir:
+        settings = [float(radius), key, list(by), max_passes > 1, sorted(records.columns), input_stamp(records)]
+        root = f"{state_dir.rstrip('/')}/passes-{hashlib.sha1(json.dumps(settings).encode()).hexdigest()[:12]}"
+    else:
+        root = work_dir(spark, "passes")
+    once = lambda name, build: written_once(spark, f"{root}/{name}", build)
+
+    group = list(by) or ["_all"]
+    where = [*group, "_region"]
+    if not by:
+        records = records.withColumn("_all", F.lit(0))
+
+    def with_regions() -> DataFrame:
+        if max_passes == 1:
+            return records.withColumn("_region", F.lit(0).cast("long"))
+        return sky_regions(records, radius, Scratch(spark, "regions"), key=key, by=group, name="_region")
+
+    records = once("records", with_regions)
+    run = PassRun(where)
+    going = None  # groups that the stop rule has not ended; all of them at first
+    priors = clusters = report = None
     for n in range(1, max_passes + 1):
-        m = _pass(records, radius, key, by, priors, f"{root}/pass-{n:03d}")
-        if until_stable:
-            after = m.clusters.where(F.col("n_members") > 0).count()
-            if after == before:
+        if n == 1:
+            part, regions = records, None
+        else:
+            moved = _unsettled(run.members[0], clusters, where, key, radius) if n == 2 else _moved(priors, clusters, where)
+            if going is not None:
+                moved = moved.join(going, group, "left_semi")
+            regions = once(f"regions-{n:03d}", lambda: moved)
+            if stop is None and regions.isEmpty():
                 break
-            before = after
-        if n < max_passes:
-            priors = _live_centroids(m, by)
-    return _labelled(m, key), n
-
-
-def _passes_by_group(records, radius, key, by, max_passes, root) -> tuple[DataFrame, int]:
-    """Passes until each group's cluster count stops changing.
-
-    The count of every group is kept as a small table; groups that are
-    stable after a pass have their members written with the pass number and
-    leave, and the next pass runs only the groups still changing, warm
-    started from their centroids.
-    """
-    spark = records.sparkSession
-    scratch = Scratch(spark, "passes", f"{root}/groups")
-    first = records.agg(F.min("catalog_id")).scalar()
-    groups = records.select(*by).distinct()
-    seeds = records.where(F.col("catalog_id") == first).groupBy(*by).agg(F.count(F.lit(1)).alias("_seeds"))
-    before = scratch.save(
-        groups.join(seeds, by, "left").select(*by, F.coalesce(F.col("_seeds"), F.lit(0)).alias("_before")),
-        "counts-0",
-    )
-    active, priors = records, None
-    done: list[DataFrame] = []
-    n = 0
-    for n in range(1, max_passes + 1):
-        m = _pass(active, radius, key, by, priors, f"{root}/pass-{n:03d}")
-        after = m.clusters.where(F.col("n_members") > 0).groupBy(*by).agg(F.count(F.lit(1)).alias("_after"))
-        counts = scratch.save(
-            before.join(after, by, "left").select(
-                *by, "_before", F.coalesce(F.col("_after"), F.lit(0)).alias("_after")
-            ),
-            f"counts-{n}",
-        )
-        last = n == max_passes
-        leaving = counts if last else counts.where(F.col("_after") == F.col("_before"))
-        members = _labelled(m, key).join(leaving.select(*by), by, "left_semi")
-        done.append(scratch.save(members.withColumn("passes", F.lit(n)), f"done-{n}"))
-        going = counts.where(F.col("_after") != F.col("_before"))
-        if last or going.isEmpty():
+            part = records.join(regions, where, "left_semi")
+            priors = once(f"priors-{n:03d}", lambda: clusters.join(regions, where, "left_semi"))
+        match = run_matching(part, radius, key=key, by=where, priors=priors, state_dir=f"{root}/pass-{n:03d}")
+        live = match.clusters.where("n_members > 0").withColumnRenamed("first_member", "cluster_id")
+        clusters = once(f"clusters-{n:03d}", lambda: live.select("cluster_id", "ra", "decl", *where))
+        members = match.members.drop("step")
+        named = members.withColumnRenamed("ckey", "cluster_id") if n == 1 else members.join(live.select("ckey", "cluster_id"), "ckey").drop("ckey")
+        run.members.append(once(f"members-{n:03d}", lambda: named))
+        run.matched.append(regions)
+        if stop is None:
+            continue
+        report = once(f"report-{n:03d}", lambda: _report(run, n, report, going, clusters, priors, group, key))
+        run.reports.append(report)
+        going = report.where(~F.coalesce(F.expr(stop) if isinstance(stop, str) else stop, F.lit(False))).select(*group)
+        if going.isEmpty():
             break
-        active = records.join(going.select(*by), by, "left_semi")
-        priors = _live_centroids(m, by).join(going.select(*by), by, "left_semi")
-        before = going.select(*by, F.col("_after").alias("_before"))
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out, n
+    return run
+
+
+def _report(run: PassRun, n: int, last: DataFrame | None, going: DataFrame | None, clusters: DataFrame, priors: DataFrame | None, group: list[str], key: str) -> DataFrame:
+    """Pass ``n`` by group, from the last report and what the pass matched."""
+    found = clusters.groupBy(*group).agg(F.count("*").alias("_now"))
+    if last is None:
+        first = F.col("catalog_id") == run.members[0].agg(F.min("catalog_id")).scalar()
+        counts = run.members[0].groupBy(*group).agg(F.count("*").alias("records"), F.count_if(first).alias("clusters_before"))
+        return counts.join(found, group).select(*group, F.lit(n).alias("pass_no"), "records", F.col("_now").alias("clusters"), "clusters_before", F.lit(None).cast("long").alias("n_changed"))
+    old = priors.groupBy(*group).agg(F.count("*").alias("_old"))
+    before = PassRun(run.where, run.members[:-1], run.matched[:-1]).after().select(key, "cluster_id")
+    changed = mates_agreement(run.members[-1], before, key, group).select(*group, "n_changed")
+    rows = last.join(going, group, "left_semi")
+    for part in (found, old, changed):
+        rows = rows.drop("n_changed").join(part, group, "left") if "n_changed" in part.columns else rows.join(part, group, "left")
+    rows = rows.fillna(0, ["_now", "_old", "n_changed"])
+    now = F.col("clusters") + F.col("_now") - F.col("_old")
+    return rows.select(*group, F.lit(n).alias("pass_no"), "records", now.alias("clusters"), F.col("clusters").alias("clusters_before"), "n_changed")
 
 
 def match_epochs(
@@ -131,8 +173,7 @@ def match_epochs(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Exactly ``epochs`` passes; records plus ``cluster_id``."""
-    members, _ = run_passes(records, radius, key=key, by=by, max_passes=epochs, state_dir=state_dir)
-    return members
+    return run_passes(records, radius, key=key, by=by, max_passes=epochs, state_dir=state_dir).after()
 
 
 def match_until_stable(
@@ -144,11 +185,12 @@ def match_until_stable(
     by: Sequence[str] = (),
     state_dir: str | None = None,
 ) -> DataFrame:
-    """Passes until the cluster count stops changing (at most
-    ``max_epochs``); records plus ``cluster_id`` and ``passes``."""
-    members, n = run_passes(
-        records, radius, key=key, by=by, max_passes=max_epochs, until_stable=True, state_dir=state_dir
-    )
-    if "passes" in members.columns:
-        return members
-    return members.withColumn("passes", F.lit(n))
+    """Passes until the cluster count of each group stops changing (at most
+    ``max_epochs``); records plus ``cluster_id`` and the group's ``passes``."""
+    run = run_passes(records, radius, key=key, by=by, max_passes=max_epochs, stop=STABLE, state_dir=state_dir)
+    if not by:
+        return run.after().withColumn("passes", F.lit(len(run.members)))
+    passes = run.reports[0]
+    for later in run.reports[1:]:
+        passes = passes.unionByName(later)
+    return run.after().join(passes.groupBy(*by).agg(F.max("pass_no").alias("passes")), list(by))

@@ -6,6 +6,8 @@ aggregates keyed by cluster never gather an unbounded group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,28 +153,28 @@ def fragmented_objects(members: DataFrame) -> DataFrame:
     )
 
 
-def mates_agreement(first: DataFrame, second: DataFrame, key: str = "detection_id") -> DataFrame:
+def mates_agreement(first: DataFrame, second: DataFrame, key: str = "detection_id", per: Sequence[str] = ("catalog_id",)) -> DataFrame:
     """Per catalog, how many records have the same cluster mates in two
     memberships of the same records.
 
-    ``first`` needs ``key``, ``catalog_id`` and ``cluster_id``; ``second``
+    ``first`` needs ``key``, the ``per`` columns and ``cluster_id``; ``second``
     needs ``key`` and ``cluster_id``. A record's mates agree exactly when its
     two clusters have the same members, i.e. when the records shared by the
     two clusters are all of each; three counts over bounded cluster windows
-    check that without listing mates. Returns catalog_id, n, n_same,
+    check that without listing mates. Returns the ``per`` columns, n, n_same,
     n_changed.
     """
-    a = first.select(key, "catalog_id", F.col("cluster_id").alias("_c1"))
+    a = first.select(key, *per, F.col("cluster_id").alias("_c1"))
     j = a.join(second.select(key, F.col("cluster_id").alias("_c2")), key)
     one = F.count(F.lit(1))
     j = j.select(
-        "catalog_id",
+        *per,
         one.over(Window.partitionBy("_c1")).alias("_n1"),
         one.over(Window.partitionBy("_c2")).alias("_n2"),
         one.over(Window.partitionBy("_c1", "_c2")).alias("_k"),
     )
     same = (F.col("_k") == F.col("_n1")) & (F.col("_k") == F.col("_n2"))
-    return j.groupBy("catalog_id").agg(
+    return j.groupBy(*per).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(same).alias("n_same")
     ).withColumn("n_changed", F.col("n") - F.col("n_same"))
 
