@@ -107,6 +107,19 @@ def box_join(
     )
 
 
+def box_semi_join(left: DataFrame, right: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
+    """The ``left`` rows with at least one ``right`` position in their box.
+
+    Here the right side is copied to the cells that its box touches, so each
+    left row meets its candidates in one place and no pairs are made.
+    """
+    w = cell_width(radius)
+    near = right.select(F.col("ra").alias("_rra"), F.col("decl").alias("_rdec"), F.explode(cell_span(F.col("ra"), radius, w)).alias("_rcx"))
+    near = near.withColumn("_rcy", F.explode(cell_span(F.col("_rdec"), radius, w)))
+    same_cell = (cell_of(F.col("ra"), w) == F.col("_rcx")) & (cell_of(F.col("decl"), w) == F.col("_rcy"))
+    return left.join(near, same_cell & in_box(F.col("ra") - F.col("_rra"), F.col("decl") - F.col("_rdec"), radius), "left_semi")
+
+
 def nearest(
     pairs: DataFrame,
     key: str,

@@ -51,10 +51,10 @@ class Matching:
     candidates: DataFrame
 
 
-def catalog_ids(records: DataFrame) -> list[int]:
-    """Distinct catalog ids in ascending order (one small aggregate)."""
+def catalog_ids(records: DataFrame, seed_catalog: int | None = None) -> list[int]:
+    """Distinct catalog ids in ascending order, the seed catalog first (one small aggregate)."""
     rows = records.select("catalog_id").distinct().collect()
-    return sorted(int(r[0]) for r in rows)
+    return sorted((int(r[0]) for r in rows), key=lambda c: (c != seed_catalog, c))
 
 
 def _cluster_state(
@@ -176,6 +176,8 @@ def run_matching(
     by: Sequence[str] = (),
     wrap_ra: bool = False,
     priors: DataFrame | None = None,
+    grown_from: DataFrame | None = None,
+    seed_catalog: int | None = None,
     state_dir: str | None = None,
     state_label: str = "",
     distance: Callable[[Column, Column], Column] = planar_distance,
@@ -188,7 +190,10 @@ def run_matching(
     ``priors`` starts the pass from memberless clusters (a warm start); they
     keep their position until they gain a member. Cluster keys are the
     founding record's key in a cold pass and ``struct(id, origin)`` in a warm
-    one. ``distance`` maps (dra, ddecl) to the distance that ranks
+    one. ``grown_from`` is the ``clusters`` table of an earlier cold pass over
+    other catalogs with the same settings: the pass goes on from there, as if it
+    had just finished those catalogs. ``seed_catalog`` is processed first,
+    whatever its id. ``distance`` maps (dra, ddecl) to the distance that ranks
     candidates; the box stays the same. A custom function must be
     deterministic; its name is part of the state folder's key.
 
@@ -212,7 +217,8 @@ def run_matching(
             "wrap_ra": bool(wrap_ra),
             "warm": warm,
             "distance": f"{distance.__module__}.{distance.__qualname__}",
-            "inputs": [input_stamp(records), input_stamp(priors)] if state_dir else [],
+            "seed_catalog": seed_catalog,
+            "inputs": [input_stamp(t) for t in (records, priors, grown_from)] if state_dir else [],
             "columns": sorted(records.columns),
             "label": state_label,
         },
@@ -226,9 +232,9 @@ def run_matching(
     if not (state_dir and _finished(spark, rec_path)):
         records.write.mode("overwrite").partitionBy("catalog_id").parquet(rec_path)
     recs = spark.read.schema(records.schema).parquet(rec_path)
-    catalogs = catalog_ids(recs)
+    catalogs = catalog_ids(recs, seed_catalog)
 
-    clusters = prior_state(priors, by) if warm else None
+    clusters = prior_state(priors, by) if warm else grown_from
     member_parts: list[DataFrame] = []
     accepted_parts: list[DataFrame] = []
     candidate_parts: list[DataFrame] = []
@@ -349,13 +355,15 @@ def match_catalogs(
     key: str = "detection_id",
     by: Sequence[str] = (),
     wrap_ra: bool = False,
+    seed_catalog: int | None = None,
     state_dir: str | None = None,
     distance: Callable[[Column, Column], Column] = planar_distance,
 ) -> DataFrame:
     """Cold cross-match: ``records`` plus ``cluster_id``, the key of the
-    record that founded its cluster."""
+    record that founded its cluster. The records of ``seed_catalog`` (the
+    smallest id if not given) found the first clusters."""
     m = run_matching(
-        records, radius, key=key, by=by, wrap_ra=wrap_ra, state_dir=state_dir, distance=distance
+        records, radius, key=key, by=by, wrap_ra=wrap_ra, seed_catalog=seed_catalog, state_dir=state_dir, distance=distance
     )
     return m.members.withColumnRenamed("ckey", "cluster_id").drop("step")
 
@@ -401,9 +409,10 @@ def refine_clusters(
     return members, live.drop("ckey")
 
 
-def ambiguity(records: DataFrame, radius: float = DEFAULT_RADIUS, *, key: str = "detection_id") -> DataFrame:
-    """How crowded a cold match is: one row with the sum, mean and
-    normalised count of candidates beyond the first per record.
+def ambiguity(records: DataFrame, radius: float = DEFAULT_RADIUS, *, key: str = "detection_id", by: Sequence[str] = ()) -> DataFrame:
+    """How crowded a cold match is: the sum, mean and normalised count of
+    candidates beyond the first per record, in one row, or one for each group
+    of the ``by`` columns, which are then matched on their own.
 
     Seed records (the first catalog) count the seed records in their box,
     themselves included; later records count the cluster centroids in their
@@ -413,17 +422,21 @@ def ambiguity(records: DataFrame, radius: float = DEFAULT_RADIUS, *, key: str =
     """
     from skymesh.operators.quality import ratio
 
-    run = run_matching(records, radius, key=key)
+    by = list(by)
+    run = run_matching(records, radius, key=key, by=by)
     members = run.members
     first = members.agg(F.min("catalog_id")).scalar()
-    seeds = members.where(F.col("catalog_id") == first).select(key, "ra", "decl")
-    seed_pairs = box_join(seeds, seeds, radius, left_key=key, right_key=key, right_as="_other")
-    n_pairs = seed_pairs.agg(F.count(F.lit(1))).scalar() + run.candidates.agg(F.count(F.lit(1))).scalar()
-    totals = members.agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("ckey").alias("clusters")
+    seeds = members.where(F.col("catalog_id") == first).select(key, "ra", "decl", *by)
+    seed_pairs = box_join(seeds, seeds, radius, left_key=key, right_key=key, right_as="_other", by=by)
+    later = run.candidates.join(members.select(key, *by), key) if by else run.candidates
+    pairs = seed_pairs.select(*by).withColumn("_pair", F.lit(1)).unionByName(later.select(*by).withColumn("_pair", F.lit(1)))
+    counted = members.select("ckey", *by).unionByName(pairs, allowMissingColumns=True)
+    totals = counted.groupBy(*by).agg(
+        F.sum("_pair").alias("_pairs"), F.count_if(F.col("_pair").isNull()).alias("records"), F.count_distinct("ckey").alias("clusters")
     )
-    s = (F.lit(n_pairs) - F.col("records")).cast("long")
+    s = (F.coalesce("_pairs", F.lit(0)) - F.col("records")).cast("long")
     return totals.select(
+        *by,
         s.alias("ambiguity_sum"),
         ratio(s, F.col("records")).alias("ambiguity_mean"),
         ratio(s, (F.col("clusters") - 1) * F.col("records")).alias("ambiguity_normalised"),

@@ -8,16 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ARCSEC_PER_DEGREE = 3600.0
 
 
-def centroids(members: DataFrame, key_col: str = "cluster_id") -> DataFrame:
+def mean_ra(wrap_ra: bool = False) -> Column:
+    """Mean of ``ra`` as an aggregate. With ``wrap_ra``, positions on both sides
+    of 0/360 are averaged across the seam: as seen from the opposite side of
+    the sky they lie together. For groups less than 180 degrees wide."""
+    if not wrap_ra:
+        return F.avg("ra")
+    across = F.pmod(F.avg(F.pmod(F.col("ra") + 180.0, F.lit(360.0))) + 180.0, F.lit(360.0))
+    return F.when(F.max("ra") - F.min("ra") > 180.0, across).otherwise(F.avg("ra"))
+
+
+def centroids(members: DataFrame, key_col: str = "cluster_id", wrap_ra: bool = False) -> DataFrame:
     """Unweighted mean position and size of every cluster."""
     return members.groupBy(key_col).agg(
-        F.avg("ra").alias("ra"),
+        mean_ra(wrap_ra).alias("ra"),
         F.avg("decl").alias("decl"),
         F.count(F.lit(1)).alias("n_members"),
         F.size(F.collect_set("catalog_id")).cast("long").alias("n_catalogs"),
@@ -36,15 +46,22 @@ def with_centroid(members: DataFrame) -> DataFrame:
     )
 
 
-def collect_clusters(members: DataFrame) -> DataFrame:
-    """One row per cluster with its members nested, sorted by catalog."""
+def collect_clusters(members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per cluster with its members nested, sorted by catalog.
+
+    With ``by``, one row per group, whose clusters are nested in ``clusters``.
+    A whole group must then fit in a row, so group by something small.
+    """
     m = F.struct("catalog_id", "detection_id", "ra", "decl")
-    return members.groupBy("cluster_id").agg(
+    nested = members.groupBy(*by, "cluster_id").agg(
         F.count(F.lit(1)).alias("n_members"),
         F.avg("ra").alias("ra"),
         F.avg("decl").alias("decl"),
         F.array_sort(F.collect_list(m)).alias("members"),
     )
+    if not by:
+        return nested
+    return nested.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("cluster_id", "n_members", "ra", "decl", "members"))).alias("clusters"))
 
 
 def explode_members(export: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skymesh.functions.spatial import DEFAULT_EPS, DEFAULT_RADIUS, valid_position
 from skymesh.functions.zones import boundary_label_of, cut_label, seam_label, zone_id_of, zone_label
 from skymesh.operators.boxjoin import box_join
+from skymesh.operators.components import components
 from skymesh.operators.matching import match_catalogs
 from skymesh.operators.passes import match_epochs
 from skymesh.session import Scratch
@@ -64,9 +65,11 @@ def flag_boundary_records(records: DataFrame, cuts: Sequence[float], eps: float
     )
 
 
-def match_zones(records: DataFrame, cuts: Sequence[float], radius: float = DEFAULT_RADIUS) -> DataFrame:
-    """Cross-match every zone on its own; adds ``zone_id`` and ``cluster_id``."""
+def match_zones(records: DataFrame, cuts: Sequence[float], radius: float = DEFAULT_RADIUS, epochs: int = 1) -> DataFrame:
+    """Cross-match every zone on its own in ``epochs`` passes; adds ``zone_id`` and ``cluster_id``."""
     z = records.withColumn("zone_id", checked_zone(F.col("ra"), F.col("decl"), cuts))
+    if epochs > 1:
+        return match_epochs(z, epochs, radius, by=("zone_id",))
     return match_catalogs(z, radius, by=("zone_id",))
 
 
@@ -109,39 +112,25 @@ def spread_influence(
     ``clusters``: flag_boundary_clusters output. Returns the members with
     ``is_boundary`` and ``label`` of their cluster after spreading.
 
-    With ``transitive``, a still-unflagged cluster of the same zone whose
-    centroid lies within +-eps of a newly flagged member is flagged too, and
-    so on until nothing changes; within a round the smallest label wins.
+    With ``transitive``, clusters of a zone influence each other when the
+    centroid of one lies within +-eps of a member of the other, and a flag
+    reaches every cluster linked to a flagged one, however far along a chain.
+    A cluster without a flag of its own gets the smallest label that reaches it.
     """
-    spark = members.sparkSession
-    state = clusters.select("cluster_id", "zone_id", "ra", "decl", "is_boundary", "label")
+    state = clusters.select("cluster_id", "is_boundary", "label")
     if transitive:
-        scratch = Scratch(spark, "influence")
-        state = scratch.save(state, "state-0")
-        frontier = state.where(F.col("is_boundary")).select("cluster_id", "label")
-        rnd = 0
-        while not frontier.isEmpty():
-            rnd += 1  # each round flags at least one more cluster, so this ends
-            touched = members.join(frontier, "cluster_id").select(
-                F.col("detection_id").alias("_src"), "ra", "decl", "zone_id", F.col("label").alias("_nl")
-            )
-            open_ = state.where(~F.col("is_boundary")).select("cluster_id", "ra", "decl", "zone_id")
-            hits = box_join(
-                open_, touched, eps, left_key="cluster_id", right_key="_src", by=("zone_id",), right_cols=("_nl",)
-            ).groupBy("cluster_id").agg(F.min("_nl").alias("_nl"))
-            state = state.join(hits, "cluster_id", "left").select(
-                "cluster_id",
-                "zone_id",
-                "ra",
-                "decl",
-                (F.col("is_boundary") | F.col("_nl").isNotNull()).alias("is_boundary"),
-                F.coalesce(F.col("_nl"), F.col("label")).alias("label"),
-                F.col("_nl").isNotNull().alias("_new"),
-            )
-            state = scratch.save(state, f"state-{rnd}")
-            frontier = state.where(F.col("_new")).select("cluster_id", "label")
-            state = state.drop("_new")
-    return members.join(state.select("cluster_id", "is_boundary", "label"), "cluster_id")
+        scratch = Scratch(members.sparkSession, "influence")
+        centres = clusters.withColumnRenamed("cluster_id", "_near")
+        touching = box_join(centres, members, eps, left_key="_near", right_key="detection_id", by=("zone_id",), right_cols=("cluster_id",))
+        linked = components(touching.select("cluster_id", "_near"), scratch)
+        state = state.join(linked.withColumnRenamed("id", "cluster_id"), "cluster_id", "left")
+        reached = state.where("is_boundary").groupBy("component").agg(F.min("label").alias("_reached"))
+        state = state.join(reached, "component", "left").select(
+            "cluster_id",
+            (F.col("is_boundary") | F.col("_reached").isNotNull()).alias("is_boundary"),
+            F.when(~F.col("is_boundary"), F.coalesce("_reached", "label")).otherwise(F.col("label")).alias("label"),
+        )
+    return members.join(state, "cluster_id")
 
 
 def split_clusters(members: DataFrame) -> tuple[DataFrame, DataFrame]:

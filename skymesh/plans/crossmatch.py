@@ -106,6 +106,12 @@ def crossmatch_quality_report(
     return spark.read.parquet(out)
 
 
+def quality_intervals(spark: SparkSession, data_dir: str, members_path: str | None = None) -> DataFrame:
+    """Precision, recall and F-measure with 95 % intervals."""
+    stored = memberships(spark, data_dir, members_path)
+    return quality.quality_intervals(stored if members_path else Scratch(spark, "intervals").save(stored, "members"))
+
+
 def complete_match_quality(spark: SparkSession, data_dir: str, n_catalogs: int = 5, members_path: str | None = None) -> DataFrame:
     """Scoring without truth sizes, for a survey of ``n_catalogs``."""
     return quality.complete_match_quality(memberships(spark, data_dir, members_path), n_catalogs)
@@ -295,6 +301,41 @@ def score_pairs(spark: SparkSession, data_dir: str, radius: float = DEFAULT_RADI
     return boxjoin.score_pairs(pairs, "vector", "seed_vector").select("detection_id", "seed_id", "distance")
 
 
+def chance_match_rate(
+    spark: SparkSession, data_dir: str, seed_catalog: int = 1, radius: float = DEFAULT_RADIUS, shift: float = 0.0625
+) -> DataFrame:
+    """Per catalog, how many detections have a seed-catalog detection in their
+    box, and how many do so by chance: the mean count after all of them are
+    moved ``shift`` degrees east, and west. No truth labels are needed."""
+    c = clean(spark, data_dir, "catalog_id", "ra", "decl")
+    others = c.where(F.col("catalog_id") != seed_catalog)
+    moved = others.select("catalog_id", "decl", F.explode(F.array(F.lit(0.0), F.lit(shift), F.lit(-shift))).alias("shift"), (F.col("ra") + F.col("shift")).alias("ra"))
+    ra = F.when(F.col("ra") >= 360.0, F.col("ra") - 360.0).when(F.col("ra") < 0.0, F.col("ra") + 360.0).otherwise(F.col("ra"))
+    found = boxjoin.box_semi_join(moved.withColumn("ra", ra), c.where(F.col("catalog_id") == seed_catalog), radius)
+    counts = found.groupBy("catalog_id").agg(
+        F.count_if(F.col("shift") == 0.0).alias("matched"), (F.count_if(F.col("shift") != 0.0) / 2.0).alias("chance")
+    )
+    per = others.groupBy("catalog_id").agg(F.count(F.lit(1)).alias("n")).join(counts, "catalog_id", "left").fillna(0, ["matched", "chance"])
+    return per.select("*", quality.ratio(F.col("chance"), F.col("matched")).alias("chance_share"))
+
+
+CHANCE_MATCH_RATE_SQL = over_clean("""
+, moved AS (
+  SELECT catalog_id, decl, shift, CASE WHEN ra + shift >= 360 THEN ra + shift - 360 WHEN ra + shift < 0 THEN ra + shift + 360 ELSE ra + shift END AS ra
+  FROM clean, (VALUES (CAST(0 AS DOUBLE)), (CAST(0.0625 AS DOUBLE)), (CAST(-0.0625 AS DOUBLE))) AS s(shift) WHERE catalog_id <> 1
+), tried AS (
+  SELECT catalog_id, shift, EXISTS (SELECT 1 FROM clean AS s WHERE s.catalog_id = 1 AND abs(m.ra - s.ra) <= 0.003 AND abs(m.decl - s.decl) <= 0.003) AS hit
+  FROM moved AS m
+), counts AS (
+  SELECT catalog_id, count(*) FILTER (WHERE shift = 0) AS n, count(*) FILTER (WHERE hit AND shift = 0) AS matched,
+         CAST(count(*) FILTER (WHERE hit AND shift <> 0) AS DOUBLE) / 2 AS chance
+  FROM tried GROUP BY catalog_id
+)
+SELECT *, chance / nullif(matched, 0) AS chance_share FROM counts
+""")
+"""Plain SQL for chance_match_rate over a ``detections`` view."""
+
+
 SCORE_PAIRS_SQL = over_clean("""
 SELECT d.detection_id, s.detection_id AS seed_id,
        CASE WHEN NOT isnan(d.mag) AND NOT isnan(s.mag) THEN

@@ -4,18 +4,22 @@ and audits of how well a cut file balances and splits the sky."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skymesh.functions.ordering import global_row_number
 from skymesh.functions.spatial import DEFAULT_EPS, DEFAULT_RADIUS
 from skymesh.functions.zones import zone_id_of, zone_label
 from skymesh.operators import quality, summaries, zones
 from skymesh.operators.boxjoin import box_join
+from skymesh.operators.passes import run_passes
 from skymesh.plans.crossmatch import RECORD_COLUMNS, crossmatch, memberships
 from skymesh.plans.inputs import clean, table
 from skymesh.session import Scratch, work_dir
 from skymesh.sources import catalog_text
-from skymesh.sources.cuts import DEFAULT_CUT_SET, cut_values, read_cut_points
+from skymesh.sources.cuts import DEFAULT_CUT_SET, cut_values, read_cut_file, read_cut_points
 from skymesh.sources.detections import over_clean
 from skymesh.sources.sinks import write_report
 
@@ -252,6 +256,57 @@ def zoned_crossmatch_report(
     return write_report(report, f"{out}/report")
 
 
+def match_catalog_folder(
+    spark: SparkSession,
+    catalog_folder: str,
+    cut_file: str,
+    out_dir: str,
+    radius: float = DEFAULT_RADIUS,
+    eps: float = DEFAULT_EPS,
+) -> DataFrame:
+    """The whole zoned job on files: a folder of catalog text (subfolders
+    included) and a file with one RA cut per line.
+
+    Unreadable lines go to ``<out_dir>/quarantine`` with a reason, the quality per
+    label to ``<out_dir>/report``, replacing earlier output. Records are
+    numbered by what they say, so it doesn't matter how lines are spread over files.
+    """
+    out = out_dir.rstrip("/")
+    scratch = Scratch(spark, "catalog-folder")
+    lines = spark.read.option("recursiveFileLookup", "true").text(catalog_folder).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    parsed = scratch.save(catalog_text.parse_lines(lines), "parsed")
+    parsed.where("reason is not null").select("file", "line", "reason").write.mode("overwrite").parquet(f"{out}/quarantine")
+    order = ["object_id", "catalog_id", "ra", "decl", "true_size"]
+    recs = global_row_number(parsed.where("reason is null").select(*order), order, "detection_id", scratch)
+    merged = zones.crossmatch_zoned(recs, cut_values(read_cut_file(spark, cut_file)), radius, eps)
+    return write_report(quality_by_label(merged), f"{out}/report")
+
+
+def match_zones_until_done(
+    spark: SparkSession,
+    data_dir: str,
+    stop: str | Column = "pass_no >= 2 and 1000 * n_changed <= records",
+    max_passes: int = 20,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Match each zone in passes until the ``stop`` rule holds for it, and report every pass.
+
+    The rule is a condition on a zone's ``pass_no``, ``records``, ``clusters``,
+    ``clusters_before`` and ``n_changed`` (detections whose cluster mates changed).
+    """
+    placed = zones.assign_zones(records(spark, data_dir), cuts_of(spark, data_dir)).drop("label")
+    run = run_passes(placed, by=("zone_id",), max_passes=max_passes, stop=stop, state_dir=state_dir)
+    rows = []
+    for n, report in enumerate(run.reports, start=1):
+        members = run.after(n)
+        zone = members.select("cluster_id", "zone_id").distinct()
+        judged = quality.judge_clusters(members).join(zone, "cluster_id").groupBy("zone_id").agg(
+            F.count_if(F.col("verdict") == "correct").alias("correct"), F.count_if(F.col("verdict") != "unknown").alias("total")
+        )
+        rows.append(report.join(judged, "zone_id").select("zone_id", "pass_no", "clusters", "n_changed", "correct", "total"))
+    return reduce(DataFrame.unionByName, rows)
+
+
 # Plain SQL stating what the jobs above return, over views named after the
 # tables, for the 'quarters' cut set.
 
