@@ -16,10 +16,15 @@ from skymesh.llm.jobs import END_ID, TOXICITY_CATEGORIES, table, tokenizer, toxi
 from skymesh.session import Scratch, work_dir
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as one column ``row``, so that no verdict takes the place of a column of its own."""
+    return docs.select(F.struct(*docs.columns).alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier chain doesn't call toxic."""
     chain = toxicity.fit_chain(docs, toxicity_labels(table(spark, data_dir, "labels")), TOXICITY_CATEGORIES)
-    return toxicity.with_verdicts(docs, chain, TOXICITY_CATEGORIES).where("kept").select(*docs.columns)
+    return toxicity.with_verdicts(whole_rows(docs), chain, TOXICITY_CATEGORIES, "row.text").where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold less than half of every benchmark item."""
-    judged = decontamination.with_contamination(docs, table(spark, data_dir, "benchmark"))
-    return judged.where("kept").select(*docs.columns)
+    judged = decontamination.with_contamination(whole_rows(docs), table(spark, data_dir, "benchmark"), text="row.text")
+    return judged.where("kept").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -144,7 +144,7 @@ def _compared(shared: Broadcast, threshold: float):
     return compare
 
 
-def with_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) -> DataFrame:
+def with_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, text: str = "text") -> DataFrame:
     """Add ``item_id`` and ``coverage`` of the item covered most, ``item_ids`` of all items covered to the threshold, and ``kept``.
 
     ``kept`` is false for documents that cover at least ``threshold`` of an item's words.
@@ -155,7 +155,7 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
     for number, block in enumerate(benchmark_blocks(benchmark)):
         shared = docs.sparkSession.sparkContext.broadcast(block)
         columns.append(f"_block{number}")
-        found = found.withColumn(columns[-1], _compared(shared, threshold)(F.col("text")))
+        found = found.withColumn(columns[-1], _compared(shared, threshold)(F.col(text)))
     best = F.array_max(F.array(*(F.struct(f"{c}.coverage", (-F.col(f"{c}.item_id")).alias("item")) for c in columns)))
     found = found.withColumn("_best", best).withColumns({
         "item_id": -F.col("_best.item"),

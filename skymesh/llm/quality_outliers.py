@@ -9,8 +9,10 @@ determinants stop falling. Documents whose Mahalanobis distance from their
 group's centre is beyond the cut-off are rejected.
 
 All documents count in the estimates. They are aggregates, so no group is
-gathered in one task. Groups of fewer than ``LEAST_ROWS`` documents, null
-languages and sources among them, are estimated together. A null text has no
+gathered in one task. A small group says little about its usual documents, so it
+leans on its language, and the language on all documents: each estimate is averaged
+with the wider one as if that had ``LEAN`` documents. The weight shifts smoothly as a
+group grows. Null languages and sources are groups like others. A null text has no
 words. Texts that fail the fixed limits take no part in the estimates.
 """
 
@@ -33,8 +35,7 @@ BLANKS = tuple(b" \t\n\x0b\x0c\r")
 REPEAT_WINDOW = 5
 
 SHARE = 0.75
-LEAST_ROWS = 200
-MOST_STEPS = 12
+LEAN = 200
 #: Standard normal deviate of the cut-off: about one usual document in 30,000 lies beyond it.
 CUT_DEVIATE = 4.0
 #: Smallest spread that counts in each direction, so that a statistic that is nearly constant can't reject small changes.
@@ -128,39 +129,63 @@ def _estimates(moments: DataFrame) -> DataFrame:
                     scatter[i, j] = scatter[j, i] = product / n - centre[i] * centre[j]
                 scatter = scatter + FLOOR
                 inverse = np.linalg.inv(scatter)
-                out.append((cell, centre.tolist(), [inverse[p] for p in PAIRS], float(np.linalg.slogdet(scatter)[1])))
-            yield pd.DataFrame(out, columns=["cell", "centre", "precision", "log_det"])
+                out.append((cell, centre.tolist(), [scatter[p] for p in PAIRS], [inverse[p] for p in PAIRS], float(np.linalg.slogdet(scatter)[1])))
+            yield pd.DataFrame(out, columns=["cell", "centre", "scatter", "precision", "log_det"])
 
-    return moments.mapInPandas(solve, "cell string, centre array<double>, precision array<double>, log_det double")
+    return moments.mapInPandas(solve, "cell string, centre array<double>, scatter array<double>, precision array<double>, log_det double")
 
 
 def robust_estimates(vectors: DataFrame, scratch: Scratch) -> DataFrame:
-    """Minimum-covariance-determinant estimates of each ``cell`` of (cell, x), with the median distance in ``middle``."""
+    """Minimum-covariance-determinant estimates of each ``cell`` of (cell, x), with its ``rows`` and its median distance ``middle``.
+
+    A cell takes steps for as long as its determinant falls.
+    """
     x = [F.col("x")[i] for i in range(SIZE)]
-    quartiles = vectors.groupBy("cell").agg(*(F.percentile_approx(x[i], [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(SIZE)))
+    quartiles = vectors.groupBy("cell").agg(F.count("*").alias("rows"), *(F.percentile_approx(x[i], [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(SIZE)))
     spread = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + float(FLOOR[i, i]) for i in range(SIZE)]
-    now = quartiles.select(
+    first = quartiles.select(
         "cell",
+        "rows",
         F.array(*(F.col(f"q{i}")[1] for i in range(SIZE))).alias("centre"),
+        F.array(*(spread[i] if i == j else F.lit(0.0) for i, j in PAIRS)).alias("scatter"),
         F.array(*(1 / spread[i] if i == j else F.lit(0.0) for i, j in PAIRS)).alias("precision"),
         F.lit(math.inf).alias("log_det"),
     )
-    now = scratch.save(now, "start")
-    for step in range(MOST_STEPS):
-        near = vectors.join(now, "cell").select("cell", "x", distance().alias("d"))
+    falling = settled = scratch.save(first, "start")
+    while not falling.isEmpty():
+        near = vectors.join(falling, "cell").select("cell", "x", distance().alias("d"))
         cut = near.groupBy("cell").agg(F.percentile_approx("d", SHARE).alias("cut"))
         moments = near.join(cut, "cell").where("d <= cut").groupBy("cell").agg(
             F.count("*").alias("n"),
             F.array(*(F.sum(x[i]) for i in range(SIZE))).alias("total"),
             F.array(*(F.sum(x[i] * x[j]) for i, j in PAIRS)).alias("products"),
         )
-        after = scratch.save(_estimates(moments), f"step-{step}")
-        falling = after.alias("a").join(now.alias("b"), "cell").where("a.log_det < b.log_det - 1e-3").limit(1).count()
-        now = after
-        if not falling:
-            break
-    middle = vectors.join(now, "cell").groupBy("cell").agg(F.percentile_approx(distance(), 0.5).alias("middle"))
-    return scratch.save(now.join(middle, "cell"), "estimates")
+        last = falling.select("cell", "rows", F.col("log_det").alias("_last"))
+        falling = scratch.save(_estimates(moments).join(last, "cell").where("log_det < _last - 1e-3").select(*first.columns), "step")
+        settled = scratch.save(settled.join(falling, "cell", "left_anti").unionByName(falling), "settled")
+    middle = vectors.join(settled, "cell").groupBy("cell").agg(F.percentile_approx(distance(), 0.5).alias("middle"))
+    return scratch.save(settled.join(middle, "cell"), "estimates")
+
+
+def _leaning(groups: DataFrame) -> DataFrame:
+    """``centre``, ``precision`` and ``middle`` of each group, from its own estimate, its language's and that of all documents."""
+
+    def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for groups in batches:
+            out = []
+            for own, parent, whole in zip(groups["own"], groups["parent"], groups["whole"]):
+                flat = lambda e: np.concatenate([e["centre"], e["scatter"], [e["middle"]]])
+                found = flat(whole)
+                for narrower in (parent, own):
+                    found = (narrower["rows"] * flat(narrower) + LEAN * found) / (narrower["rows"] + LEAN)
+                scatter = np.zeros((SIZE, SIZE))
+                for (i, j), value in zip(PAIRS, found[SIZE:-1]):
+                    scatter[i, j] = scatter[j, i] = value
+                inverse = np.linalg.inv(scatter)
+                out.append((own["cell"], found[:SIZE].tolist(), [inverse[p] for p in PAIRS], float(found[-1])))
+            yield pd.DataFrame(out, columns=["cell", "centre", "precision", "middle"])
+
+    return groups.mapInPandas(average, "cell string, centre array<double>, precision array<double>, middle double")
 
 
 def with_outlier_verdict(measured: DataFrame, scratch: Scratch) -> DataFrame:
@@ -170,16 +195,18 @@ def with_outlier_verdict(measured: DataFrame, scratch: Scratch) -> DataFrame:
     of a group whose median is above that of a normal sample are scaled down to it;
     documents that fail the fixed limits have none.
     """
-    group = F.concat_ws("\x00", F.coalesce(F.col("lang"), F.lit("\x01")), F.coalesce(F.col("source"), F.lit("\x01")))
+    named = lambda name: F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit(""))
+    whole, parent, own = F.lit("all"), F.concat(F.lit("lang"), named("lang")), F.concat_ws("\x00", F.lit("group"), named("lang"), named("source"))
     row = F.struct("*").alias("row")
-    rows = measured.select(row, base_failed().alias("base_failed"), vector().alias("x"), group.alias("_group"))
+    rows = measured.select(row, base_failed().alias("base_failed"), vector().alias("x"), parent.alias("_parent"), own.alias("cell"))
     usual = rows.where(~F.col("base_failed"))
-    large = usual.groupBy("_group").count().where(F.col("count") >= LEAST_ROWS).select("_group", F.col("_group").alias("_own"))
-    large = scratch.save(large, "groups")
-    cell = F.coalesce("_own", F.lit(""))
-    vectors = scratch.save(usual.select("_group", "x").join(large, "_group", "left").select(cell.alias("cell"), "x"), "vectors")
-    estimates = robust_estimates(vectors, scratch)
-    judged = rows.join(large, "_group", "left").withColumn("cell", cell).join(estimates, "cell", "left")
+    vectors = scratch.save(usual.select(F.explode(F.array(whole, "_parent", "cell")).alias("cell"), "x"), "vectors")
+    estimates = robust_estimates(vectors, scratch).select("cell", F.struct("cell", "rows", "centre", "scatter", "middle").alias("estimate"))
+    of = lambda key, name: estimates.select(F.col("cell").alias(key), F.col("estimate").alias(name))
+    groups = usual.select("cell", "_parent").distinct().withColumn("_whole", whole)
+    groups = groups.join(of("cell", "own"), "cell").join(of("_parent", "parent"), "_parent").join(of("_whole", "whole"), "_whole")
+    leaning = scratch.save(_leaning(groups.select("own", "parent", "whole")), "leaning")
+    judged = rows.join(leaning, "cell", "left")
     scaled = F.when(~F.col("base_failed"), distance() / F.greatest(F.col("middle") / chi_square(0), F.lit(1.0)))
     return judged.select(
         *(F.col(f"row.`{c}`") for c in measured.columns if c not in ("base_failed", "distance", "kept")),

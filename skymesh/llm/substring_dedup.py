@@ -11,9 +11,11 @@ window can repeat elsewhere. Equal strings are merged before they travel, with
 their smallest document id. A bucket that still holds over ``BUCKET_STRINGS``
 strings is counted window by window, so that no task receives it whole.
 
-A window repeats if it also starts in a document with a smaller id. A null or
-wordless text has no windows, nor has a text shorter than a window. Documents
-without an id are left out.
+A window repeats if it also starts in a document with a smaller id. Documents
+without an id come after all others and never make each other's windows repeats. Each
+repeated row comes back as often as it is given, and each text of an id that has several
+is judged on its own. A null or wordless text has no windows, nor has a text shorter
+than a window.
 """
 
 from __future__ import annotations
@@ -54,7 +56,7 @@ def window_runs(words: list[bytes], hashes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def runs_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_windows`` and the runs of windows, in order, as ``minimisers`` and ``starts``."""
+    """``row``, ``n_windows`` and the runs of windows, in order, as ``minimisers`` and ``starts``."""
 
     @F.pandas_udf("n_windows long, minimisers array<long>, starts array<int>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -66,11 +68,11 @@ def runs_of(docs: DataFrame) -> DataFrame:
                 rows.append((max(0, len(words) - WINDOW + 1), *window_runs(words, hashes)))
             yield pd.DataFrame(rows, columns=["n_windows", "minimisers", "starts"])
 
-    return docs.select("doc_id", scan("text").alias("s")).select("doc_id", "s.*").where("n_windows > 0")
+    return docs.select("row", scan("text").alias("s")).select("row", "s.*").where("n_windows > 0")
 
 
 def _packed(texts: DataFrame) -> DataFrame:
-    """One row per run of (doc_id, text, runs): its bucket and its words in one string."""
+    """One row per run of (row, text, runs): its bucket and its words in one string."""
 
     @F.pandas_udf("array<struct<bucket long, start int, packed string>>")
     def pack(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -84,7 +86,7 @@ def _packed(texts: DataFrame) -> DataFrame:
                 ])
             yield pd.Series(out)
 
-    return texts.select("doc_id", F.explode(pack("text", "runs")).alias("p")).select("doc_id", "p.*")
+    return texts.select("row", F.explode(pack("text", "runs")).alias("p")).select("row", "p.*")
 
 
 def _first_documents(strings: DataFrame) -> DataFrame:
@@ -131,28 +133,37 @@ def _first_documents_by_window(strings: DataFrame) -> DataFrame:
     return found.select("key", F.col("found.least").alias("firsts"))
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with the key ``row`` (the document's rank, and a hash of its text), which copies share."""
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    return docs.select("doc_id", "text", F.struct(rank.alias("rank"), F.xxhash64("text").alias("hash")).alias("row"))
+
+
 def repeated_windows(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Documents that repeat windows of earlier documents: ``doc_id``, ``text`` and the ``starts`` of those windows."""
-    texts = docs.select("doc_id", "text").dropna()
+    """Documents that repeat windows of earlier documents: ``doc_id``, ``row``, ``text`` and the ``starts`` of those windows.
+
+    What is found for a row holds for its copies, so their findings are merged as sets.
+    """
+    texts = with_row_keys(docs).dropna(subset=["text"])
     runs = scratch.save(runs_of(texts), "runs")
     ends = F.expr("transform(starts, (s, i) -> if(i + 1 < size(starts), starts[i + 1], int(n_windows)))")
-    single = runs.select("doc_id", F.explode(F.arrays_zip(F.col("minimisers").alias("minimiser"), F.col("starts").alias("start"), ends.alias("end"))).alias("r"))
-    single = single.select("doc_id", "r.*")
-    shared = single.groupBy("minimiser").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("minimiser")
-    wanted = single.join(shared, "minimiser", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("minimiser", "start", "end")).alias("runs"))
-    suspects = scratch.save(texts.join(wanted, "doc_id"), "suspects")
+    single = runs.select("row", F.explode(F.arrays_zip(F.col("minimisers").alias("minimiser"), F.col("starts").alias("start"), ends.alias("end"))).alias("r"))
+    single = single.select("row", "r.*")
+    shared = single.groupBy("minimiser").agg(F.min("row.rank").alias("a"), F.max("row.rank").alias("b")).where("a < b").select("minimiser")
+    wanted = single.join(shared, "minimiser", "left_semi").groupBy("row").agg(F.collect_set(F.struct("minimiser", "start", "end")).alias("runs"))
+    suspects = scratch.save(texts.join(wanted, "row"), "suspects")
 
     packed = scratch.save(_packed(suspects).withColumn("key", F.unhex(F.md5("packed"))), "packed")
-    strings = packed.groupBy("bucket", "key", "packed").agg(F.min("doc_id").alias("first"))
+    strings = packed.groupBy("bucket", "key", "packed").agg(F.min("row.rank").alias("first"))
     strings = scratch.save(strings, "strings")
     full = scratch.save(strings.groupBy("bucket").count().where(F.col("count") > BUCKET_STRINGS).select("bucket"), "full")
     firsts = _first_documents(strings.join(full, "bucket", "left_anti")).unionByName(
         _first_documents_by_window(strings.join(full, "bucket", "left_semi"))
     )
-    repeats = F.expr("filter(transform(firsts, (f, i) -> if(f < doc_id, start + i, null)), s -> s is not null)")
-    found = packed.select("doc_id", "start", "key").join(firsts, "key").select("doc_id", repeats.alias("starts")).where(F.size("starts") > 0)
-    by_document = found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    return suspects.select("doc_id", "text").join(by_document, "doc_id")
+    repeats = F.expr("filter(transform(firsts, (f, i) -> if(f < row.rank, start + i, null)), s -> s is not null)")
+    found = packed.select("row", "start", "key").join(firsts, "key").select("row", repeats.alias("starts")).where(F.size("starts") > 0)
+    by_row = found.groupBy("row").agg(F.flatten(F.collect_set("starts")).alias("starts"))
+    return suspects.select("doc_id", "row", "text").join(by_row, "row")
 
 
 def kept_words(text: str | None, starts) -> tuple[int, list[bytes]]:
@@ -189,7 +200,7 @@ def word_digest(text: Column, starts: Column) -> Column:
 
 
 def deduplicated_digests(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``word_digest`` of every document with an id, after removal of the repeated windows."""
-    whole = docs.dropna(subset=["doc_id"]).select("doc_id", word_digest(F.col("text"), F.lit(None).cast("array<int>")).alias("whole"))
-    cut = repeated_windows(docs, scratch).select("doc_id", word_digest(F.col("text"), F.col("starts")).alias("cut"))
-    return whole.join(cut, "doc_id", "left").select("doc_id", F.coalesce("cut", "whole").alias("d")).select("doc_id", "d.*")
+    """``word_digest`` of every document, after removal of the repeated windows."""
+    whole = with_row_keys(docs).select("doc_id", "row", word_digest(F.col("text"), F.lit(None).cast("array<int>")).alias("whole"))
+    cut = repeated_windows(docs, scratch).select("row", word_digest(F.col("text"), F.col("starts")).alias("cut"))
+    return whole.join(cut.dropDuplicates(["row"]), "row", "left").select("doc_id", F.coalesce("cut", "whole").alias("d")).select("doc_id", "d.*")

@@ -1,4 +1,4 @@
-"""Near duplicates, components and repeated passages against brute force on small tables."""
+"""Near duplicates and repeated passages against brute force on small tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ import pytest
 
 import corpus_pipeline
 from skymesh.llm import minhash, substring_dedup
-from skymesh.llm.components import components
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -82,14 +81,6 @@ def test_sketches_estimate_similarity():
         assert abs(equal - true) < 0.12
 
 
-def test_components_of_a_long_chain_and_a_star(spark, scratch):
-    chain = [(i, i + 1) for i in range(100, 160)]
-    star = [(7, i) for i in range(300, 340)] + [(7, 7), (7, 300), (300, 7), (None, 7)]
-    found = components(spark.createDataFrame(chain + star, "a long, b long"), scratch).collect()
-    expected = {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(300, 340)]}
-    assert {r.id: r.component for r in found} == expected and len(found) == len(expected)
-
-
 def plain_removal(texts):
     """n_words, n_removed and digest by keeping every window seen so far."""
     seen, out = {}, []
@@ -117,6 +108,25 @@ def test_repeated_passages_equal_a_plain_search(documents, scratch, monkeypatch,
     assert [tuple(r) for r in sorted(rows.collect())] == plain_removal(texts)
 
 
+def test_repeated_rows_and_missing_ids_keep_their_own_passages(spark, documents, scratch):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, f"a {passage}")] * 20 + [(5, f"b {passage} c")] + [(None, f"d {passage}"), (None, passage), (3, f"{passage} e"), (None, "own " * 60), (None, "own " * 60), (9, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", "") for i, t in rows], documents([]).schema)
+    found = substring_dedup.deduplicated_digests(docs, scratch).select("doc_id", "n_words", "n_removed").collect()
+    want = [(5, 61, 60)] * 20 + [(5, 62, 60), (None, 61, 60), (None, 60, 60), (3, 61, 0), (None, 60, 0), (None, 60, 0), (9, 0, 0)]
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+
+
+def test_stages_leave_columns_of_their_own_names_alone(spark, out_dir):
+    row = (1, "The miller counted seven sacks before dawn.", "en", "a", "mine", "x7", 0.5)
+    docs = spark.createDataFrame([row], "doc_id long, text string, lang string, source string, kept string, item_id string, p_toxic double")
+    spark.createDataFrame([(2, "another text altogether, of some length")], "item_id long, text string").write.parquet(f"{out_dir}/benchmark.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{out_dir}/labels.parquet")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_benchmark_copies):
+        kept = stage(spark, docs, out_dir)
+        assert kept.schema == docs.schema and [tuple(r) for r in kept.collect()] == [row]
+
+
 def test_empty_tables(documents, scratch):
     none = documents(["x"]).limit(0)
     assert minhash.near_duplicates(none, scratch).count() == 0

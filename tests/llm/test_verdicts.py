@@ -80,6 +80,18 @@ def test_outliers_of_a_group_are_rejected(spark, documents, scratch):
     assert quality_outliers.with_outlier_verdict(measured.limit(0), scratch).count() == 0
 
 
+def test_a_growing_group_changes_no_other_verdict(documents, scratch):
+    rng = random.Random(8)
+    texts = [" ".join("x" * rng.randint(2, 9) + str(rng.random())[2:5] for _ in range(rng.randint(40, 120))) for _ in range(600)]
+    texts[::50] = [t.upper() for t in texts[::50]]
+    verdicts = []
+    for small in (199, 201):
+        docs = documents(texts).withColumn("source", F.when(F.col("doc_id") < small, "small").otherwise("large"))
+        measured = scratch.save(quality_outliers.with_statistics(docs).drop("text"), "measured")
+        verdicts.append({r.doc_id: r.kept for r in quality_outliers.with_outlier_verdict(measured, scratch).collect()})
+    assert verdicts[0] == verdicts[1] and [i for i, kept in verdicts[0].items() if not kept and i % 50 == 0]
+
+
 ITEM = "When the old miller counted his sacks, seven were missing; nobody at the market had seen a cart leave before dawn."
 
 
