@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymesh.llm.words import covered, hash_words, window_hashes, word_hashes
+from skymesh.llm.words import covered, hash_words, small_batches, text_bytes, window_hashes, word_hashes
 from skymesh.session import Scratch
 
 WINDOW = 50
@@ -74,19 +74,20 @@ def runs_of(docs: DataFrame) -> DataFrame:
 def _packed(texts: DataFrame) -> DataFrame:
     """One row per run of (row, text, runs): its bucket and its words in one string."""
 
-    @F.pandas_udf("array<struct<bucket long, start int, packed string>>")
-    def pack(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, runs in batches:
-            out = []
-            for text, own in zip(texts, runs):
-                words = words_of(text)
-                out.append([
-                    {"bucket": r["minimiser"], "start": r["start"], "packed": b" ".join(words[r["start"] : r["end"] + WINDOW - 1]).decode("utf-8", "surrogatepass")}
-                    for r in own
-                ])
-            yield pd.Series(out)
-
-    return texts.select("row", F.explode(pack("text", "runs")).alias("p")).select("row", "p.*")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            at, buckets, starts, packed = [], [], [], []
+            for n, (text, runs) in enumerate(zip(text_bytes(batch["text"]), batch["runs"])):
+                words = text.split()
+                for r in runs.as_py():
+                    at.append(n)
+                    buckets.append(r["minimiser"])
+                    starts.append(r["start"])
+                    packed.append(b" ".join(words[r["start"] : r["end"] + WINDOW - 1]))
+            columns = [batch["row"].take(pa.array(at, pa.int64())), pa.array(buckets, pa.int64()), pa.array(starts, pa.int32()), pa.array(packed, pa.binary()).cast(pa.string())]
+            yield pa.record_batch(columns, ["row", "bucket", "start", "packed"])
+
+    return texts.select("row", "text", "runs").mapInArrow(pack, "row struct<rank long, hash long>, bucket long, start int, packed string")
 
 
 def _first_documents(strings: DataFrame) -> DataFrame:
