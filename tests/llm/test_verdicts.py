@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -106,16 +107,56 @@ def test_benchmark_passages_are_found_whole_reordered_and_respelled(spark, docum
     assert decontamination.with_contamination(documents(texts), benchmark.limit(0)).where("kept").count() == len(texts)
 
 
-def test_benchmark_in_several_blocks(spark, documents, monkeypatch):
+def test_all_items_of_a_document_are_listed(spark, documents):
     items = [(i, " ".join(f"{w}{i}" for w in "alpha beta gamma delta epsilon zeta".split())) for i in range(9)]
-    docs = documents([f"{items[7][1]} {items[2][1]}", "nothing"])
-    benchmark = spark.createDataFrame(items, "item_id long, text string")
-    whole = decontamination.with_contamination(docs, benchmark).collect()
-    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 13)
-    assert decontamination.with_contamination(docs, benchmark).collect() == whole
-    assert whole[0].item_ids == [2, 7] and whole[0].item_id == 2
+    text = f"{items[7][1]} {items[2][1]}"
+    docs = documents([text, "nothing", text, text]).withColumn("coverage", F.lit("mine"))
+    rows = sorted(decontamination.with_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect())
+    assert [(r.item_ids, r.item_id) for r in rows] == [([2, 7], 2), ([], None), ([2, 7], 2), ([2, 7], 2)]
 
 
 def test_tiling_marks_no_word_twice():
     item = np.array([1, 2, 3, 4, 5, 1, 2, 3, 4, 5], np.uint64)
     assert decontamination.tiled_words(item, np.arange(1, 6, dtype=np.uint64)) == 5
+
+
+def plainly_tiled(item: list[int], doc: list[int], least: int) -> int:
+    """Greedy tiling by comparing every two places."""
+    free_item, free_doc = [True] * len(item), [True] * len(doc)
+    while True:
+        best = (least - 1, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(doc)):
+                n = 0
+                while i + n < len(item) and j + n < len(doc) and free_item[i + n] and free_doc[j + n] and item[i + n] == doc[j + n]:
+                    n += 1
+                if n > best[0]:
+                    best = (n, i, j)
+        n, i, j = best
+        if n < least:
+            return free_item.count(False)
+        free_item[i : i + n] = free_doc[j : j + n] = [False] * n
+
+
+def test_tiling_equals_plain_comparison():
+    rng = random.Random(5)
+    for letters in (1, 2, 3, 6) * 25:
+        item, doc = ([rng.randint(1, letters) for _ in range(rng.randint(1, 40))] for _ in range(2))
+        assert decontamination.tiled_words(np.array(item, np.uint64), np.array(doc, np.uint64), 3) == plainly_tiled(item, doc, 3)
+
+
+def test_documents_equal_plain_tiling(spark, documents):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abc", k=rng.randint(0, 60))) for _ in range(60)]
+    items = [" ".join(rng.choices("abc", k=rng.randint(5, 40))) for _ in range(8)]
+    rows = sorted(decontamination.with_contamination(documents(texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect())
+    for row, text in zip(rows, texts):
+        best = max((plainly_tiled(item.split(), text.split(), decontamination.SEED) / len(item.split()), -i) for i, item in enumerate(items))
+        assert (row.coverage, row.item_id) == (best[0], -best[1] if best[0] else None)
+
+
+def test_repeated_words_take_little_memory():
+    tracemalloc.start()
+    assert decontamination.tiled_words(np.ones(800, np.uint64), np.ones(40_000, np.uint64)) == 800
+    assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    tracemalloc.stop()
