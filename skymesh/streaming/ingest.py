@@ -1,72 +1,36 @@
-"""Structured Streaming jobs over arriving detection files.
-
-Detections land as Parquet files in a source folder. Each micro-batch is
-handled in ``foreachBatch``: it is collapsed to the latest revision per
-detection, invalid rows go to a quarantine, and the batch's revisions are
-added to the target by ``detection_id`` (a later ``ingest_time`` wins;
-copies change nothing). Every output a batch writes is keyed by its batch
-id, so a batch replayed after a failure overwrites its own output and a
-restarted query continues from the stream checkpoint without loss or double
-counting. The target is merge-on-read: batches append their revisions and
-readers collapse them to the latest one per detection.
+"""Structured Streaming over arriving detection files.
+
+Detections land as Parquet files in a source folder. Spark's keyed streaming state
+holds the latest revision of each detection: a later ``ingest_time`` replaces it, copies
+and older revisions change nothing, and late rows are never dropped. Each micro-batch
+gives the detections it changed, with their old and their new revision, and writes them
+under its batch id. State and source positions are in the stream's checkpoint, so a
+batch repeated after a failure sees the state it saw first and overwrites its own output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skymesh.functions.spatial import valid_position
 from skymesh.session import path_exists
 from skymesh.sources.detections import CLEAN_COLUMNS, DETECTION_SCHEMA, invalid_reason, latest_revisions
 
-COMMIT_SCHEMA = "batch_id long, path string"
-
-
-class VersionedTable:
-    """A table whose versions are folders named by batch id, with an
-    append-only commit log saying which versions are complete."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _commits(self) -> list:
-        log = f"{self.root}/_commits"
-        if not path_exists(self.spark, log):
-            return []
-        return self.spark.read.schema(COMMIT_SCHEMA).json(log).collect()
-
-    def latest_before(self, batch_id: int) -> str | None:
-        """Path of the newest committed version older than ``batch_id``."""
-        older = [c for c in self._commits() if c["batch_id"] < batch_id]
-        return max(older, key=lambda c: c["batch_id"])["path"] if older else None
-
-    def current(self) -> str | None:
-        rows = self._commits()
-        return max(rows, key=lambda c: c["batch_id"])["path"] if rows else None
-
-    def write(self, df: DataFrame, batch_id: int) -> str:
-        path = f"{self.root}/v={batch_id:012d}"
-        df.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-            f"{self.root}/_commits"
-        )
-        return path
-
-    def read(self, path: str | None, schema: str) -> DataFrame:
-        if path is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
-
-
 LATEST_COLUMNS = CLEAN_COLUMNS + ["is_valid"]
 LATEST_SCHEMA = (
     "detection_id bigint, catalog_id int, object_id bigint, ra double, decl double, field_id int, mag double, "
     "flags int, obs_time timestamp, ingest_time timestamp, true_size int, is_valid boolean"
 )
+TIMES = ["obs_time", "ingest_time"]
+
+#: A revision as text; times are in microseconds, so nothing is rounded.
+STORED_SCHEMA = LATEST_SCHEMA.replace("timestamp", "bigint")
 
 
 def read_detection_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -78,122 +42,80 @@ def read_detection_stream(spark: SparkSession, source_dir: str, files_per_batch:
     )
 
 
-def _batch_latest(batch: DataFrame) -> DataFrame:
+def drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream until its source holds nothing new; ``checkpoint`` lets the next run go on from there."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def batch_latest(batch: DataFrame) -> DataFrame:
     """Latest revision per detection in one batch, with a validity flag."""
     return latest_revisions(batch).withColumn("is_valid", valid_position(F.col("ra"), F.col("decl")))
 
 
-def run_stream(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    handle: Callable[[DataFrame, int], None],
-    files_per_batch: int = 1,
-    name: str = "stream",
-) -> None:
-    """Run ``handle`` for every micro-batch until the source is drained
-    (``availableNow``), with the stream checkpoint under ``out_dir``."""
-    q = (
-        read_detection_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoint")
-        .queryName(f"{name}-{abs(hash(out_dir)) % 10**8}")
-        .trigger(availableNow=True)
-        .start()
+def _revise(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a detection's latest revision; give the old and the new one if it changed."""
+    stored = state.get if state.exists else None
+    latest = stored
+    for frame in frames:
+        for revision in zip(frame["at"].tolist(), frame["revision"].tolist()):
+            if latest is None or revision[0] > latest[0]:
+                latest = revision
+    if latest is not stored:
+        state.update(latest)
+        yield pd.DataFrame({"new": [latest[1]], "old": [stored[1] if stored else None]})
+
+
+def revision_changes(stream: DataFrame) -> DataFrame:
+    """The detections whose latest revision a batch changes: columns ``new`` and ``old``,
+    the revisions as text (``old`` is null for a new detection)."""
+    flagged = stream.select(*CLEAN_COLUMNS).withColumn("is_valid", valid_position(F.col("ra"), F.col("decl")))
+    text = F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c in TIMES else F.col(c) for c in LATEST_COLUMNS]))
+    rows = flagged.select("detection_id", F.unix_micros("ingest_time").alias("at"), text.alias("revision"))
+    return rows.groupBy("detection_id").applyInPandasWithState(
+        _revise, "new string, old string", "at bigint, revision string", "update", GroupStateTimeout.NoTimeout
     )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
 
 
-COMPACT_EVERY = 16
-"""Batches between compacted snapshots of the revision log."""
+def parsed_changes(changes: DataFrame) -> DataFrame:
+    """``revision_changes`` as columns: those of the new revision, and those of the old one with the prefix ``old_``."""
+    parsed = changes.select(*[F.from_json(side, STORED_SCHEMA).alias(side) for side in ("new", "old")])
+    value = lambda side, c: F.timestamp_micros(f"{side}.{c}") if c in TIMES else F.col(f"{side}.{c}")
+    return parsed.select(*[value("new", c).alias(c) for c in LATEST_COLUMNS], *[value("old", c).alias(f"old_{c}") for c in LATEST_COLUMNS])
+
 
+def latest_written(spark: SparkSession, path: str) -> DataFrame:
+    """The clean detections, from the changes that all batches have written to ``path``."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LATEST_SCHEMA).select(*CLEAN_COLUMNS)
+    changes = spark.read.schema(LATEST_SCHEMA).parquet(path)
+    return latest_revisions(changes, LATEST_COLUMNS).where("is_valid").select(*CLEAN_COLUMNS)
 
-class Ingest:
-    """The upserted detections table and its quarantine, kept as a log.
 
-    Every batch writes only its own rows: the latest revision of each
-    detection it carries, with a validity flag, under ``batch_id=<id>`` of
-    the revision log. The table is read by collapsing the log to the latest
-    revision per detection, so a batch costs its own size to write. Every
-    ``compact_every`` batches the collapsed table is written as a snapshot
-    (``base/upto=<id>``); reads start from the newest snapshot and add only
-    the later batches, so they never replay the whole log. A replayed batch
-    overwrites its own folder (and snapshot); reads before a batch ignore
-    that batch, so a replay sees exactly what the first attempt saw.
+def follow_changes(
+    spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1, handle: Callable[[DataFrame, int], None] | None = None
+) -> str:
+    """Write each batch's changes under ``<out_dir>/changes`` until the source is drained,
+    and pass them to ``handle`` with the batch id. Returns the folder of the changes.
+
+    A batch is computed once; ``handle`` gets its written changes, which it may read often.
     """
+    path = f"{out_dir}/changes"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{path}/batch_id={batch_id}"
+        parsed_changes(batch).write.mode("overwrite").parquet(target)
+        if handle:
+            handle(spark.read.parquet(target), batch_id)
+
+    changes = revision_changes(read_detection_stream(spark, source, files_per_batch))
+    drain(changes.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/_checkpoint")
+    return path
+
 
-    def __init__(self, spark: SparkSession, out_dir: str, compact_every: int = COMPACT_EVERY):
-        self.spark = spark
-        self.out = out_dir.rstrip("/")
-        self.log_path = f"{self.out}/revisions"
-        self.base_path = f"{self.out}/base"
-        self.compact_every = max(int(compact_every), 1)
-
-    def _snapshot(self, before: int | None) -> int | None:
-        """Last batch covered by the newest complete snapshot older than
-        ``before`` (any snapshot when None)."""
-        k = self.compact_every
-        top = (before - 1) if before is not None else self._last_batch()
-        if top is None:
-            return None
-        upto = top - ((top + 1) % k)
-        while upto >= 0:
-            if path_exists(self.spark, f"{self.base_path}/upto={upto}/_SUCCESS"):
-                return upto
-            upto -= k
-        return None
-
-    def _last_batch(self) -> int | None:
-        if not path_exists(self.spark, self.log_path):
-            return None
-        return self.spark.read.schema(LATEST_SCHEMA + ", batch_id long").parquet(self.log_path).agg(
-            F.max("batch_id")
-        ).first()[0]
-
-    def log(self, before: int | None = None) -> DataFrame:
-        """Revisions enough to give the table as of ``before`` (exclusive):
-        the newest snapshot plus the batches after it."""
-        parts = []
-        upto = self._snapshot(before)
-        if upto is not None:
-            parts.append(self.spark.read.schema(LATEST_SCHEMA).parquet(f"{self.base_path}/upto={upto}"))
-        if path_exists(self.spark, self.log_path):
-            df = self.spark.read.schema(LATEST_SCHEMA + ", batch_id long").parquet(self.log_path)
-            if upto is not None:
-                df = df.where(F.col("batch_id") > upto)
-            if before is not None:
-                df = df.where(F.col("batch_id") < before)
-            parts.append(df.select(*LATEST_COLUMNS))
-        if not parts:
-            return self.spark.createDataFrame([], LATEST_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Write one batch; returns (the previously stored latest revisions
-        of the batch's detections, the batch's own latest revisions)."""
-        latest = _batch_latest(batch)
-        quarantine = batch.withColumn("reason", invalid_reason(F.col("ra"), F.col("decl"))).where(
-            F.col("reason").isNotNull()
-        )
-        quarantine.select(*CLEAN_COLUMNS, "reason").write.mode("overwrite").parquet(
-            f"{self.out}/quarantine/batch_id={batch_id}"
-        )
-        delta = f"{self.log_path}/batch_id={batch_id}"
-        latest.select(*LATEST_COLUMNS).write.mode("overwrite").parquet(delta)
-        latest = self.spark.read.schema(LATEST_SCHEMA).parquet(delta)
-        earlier = self.log(before=batch_id).join(latest.select("detection_id"), "detection_id", "left_semi")
-        if (batch_id + 1) % self.compact_every == 0:
-            latest_revisions(self.log(before=batch_id + 1), LATEST_COLUMNS).write.mode("overwrite").parquet(
-                f"{self.base_path}/upto={batch_id}"
-            )
-        return latest_revisions(earlier, LATEST_COLUMNS), latest
-
-    def current(self) -> DataFrame:
-        """The clean detections as of the last written batch."""
-        t = latest_revisions(self.log(), LATEST_COLUMNS)
-        return t.where(F.col("is_valid")).select(*CLEAN_COLUMNS)
+def quarantine_invalid(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1) -> None:
+    """Copy every delivered row without a valid position to ``<out_dir>/quarantine``, with the reason."""
+    rows = read_detection_stream(spark, source, files_per_batch).select(*CLEAN_COLUMNS, invalid_reason(F.col("ra"), F.col("decl")).alias("reason"))
+    drain(rows.where("reason is not null").writeStream.format("parquet").option("path", f"{out_dir}/quarantine"), f"{out_dir}/_quarantine_checkpoint")

@@ -1,12 +1,11 @@
 """Streaming jobs over arriving detections.
 
-Each job reads delivered detections as a file stream and handles every
-micro-batch in ``foreachBatch`` with the versioned tables of
-``skymesh.streaming.ingest``: a batch's output is keyed by its batch id and
-committed last, so a batch replayed after a failure rewrites its own output
-and a restarted query continues from the stream checkpoint without loss or
-double counting. Late rows are never dropped: an upsert by ``ingest_time``
-decides which revision of a detection counts, whatever the arrival order.
+Each job reads delivered detections as a file stream until nothing new is left, and
+goes on from there when it is started again on the same output folder. What a
+micro-batch writes is keyed by its batch id, so a batch repeated after a failure
+overwrites its own output and nothing is lost or counted twice. Late rows are never
+dropped: ``ingest_time`` decides which revision of a detection counts, whatever the
+arrival order.
 """
 
 from __future__ import annotations
@@ -18,14 +17,7 @@ from skymesh.functions.spatial import DEFAULT_RADIUS
 from skymesh.operators.boxjoin import box_join, nearest
 from skymesh.plans.inputs import priors as prior_table
 from skymesh.session import path_exists, work_dir
-from skymesh.streaming.ingest import (
-    COMPACT_EVERY,
-    LATEST_COLUMNS,
-    Ingest,
-    VersionedTable,
-    _batch_latest,
-    run_stream,
-)
+from skymesh.streaming.ingest import batch_latest, drain, follow_changes, latest_written, quarantine_invalid, read_detection_stream
 from skymesh.streaming.regions import rematch_changed
 
 MICROS_PER_DAY = 86_400_000_000
@@ -50,53 +42,20 @@ def utc_day(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def changed_rows(prev: DataFrame, batch_latest: DataFrame) -> DataFrame:
-    """Detections whose stored revision a batch replaces.
-
-    One row per such detection with the old revision's columns prefixed
-    ``old_`` (null when the detection is new) and the new revision's
-    columns. A revision that is not later than the stored one changes
-    nothing and is left out.
-    """
-    old = prev.select(*[F.col(c).alias(f"old_{c}") for c in LATEST_COLUMNS])
-    j = batch_latest.join(old, F.col("detection_id") == F.col("old_detection_id"), "left")
-    return j.where(
-        F.col("old_detection_id").isNull() | (F.col("ingest_time") > F.col("old_ingest_time"))
-    )
-
-
-def stream_ingest(
-    spark: SparkSession,
-    source: str,
-    out_dir: str,
-    files_per_batch: int = 1,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
-    """Upsert a detection stream into the revision log under ``out_dir``
-    (quarantine in ``<out_dir>/quarantine``) and return the clean table once
-    the source is drained."""
-    ingest = Ingest(spark, out_dir, compact_every)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest.merge_batch(batch, batch_id)
-
-    run_stream(spark, source, out_dir, handle, files_per_batch, "ingest")
-    return ingest.current()
-
-
 def stream_ingest_detections(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = 1,
     source: str | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Read detections as a stream and keep an upserted table of the latest
-    valid revision of each detection. ``source`` (a folder of arriving
-    Parquet files) defaults to the detections table of ``data_dir``."""
+    """Read detections as a stream and keep a table of the latest valid revision of
+    each detection; rows without a valid position also go to ``<out_dir>/quarantine``.
+    ``source`` (a folder of arriving Parquet files) defaults to the detections table of ``data_dir``."""
     out = _out(spark, out_dir, "stream-ingest")
-    return stream_ingest(spark, source or detections_source(data_dir), out, files_per_batch, compact_every)
+    source = source or detections_source(data_dir)
+    quarantine_invalid(spark, source, out, files_per_batch)
+    return latest_written(spark, follow_changes(spark, source, out, files_per_batch))
 
 
 COUNT_SCHEMA = "field_id int, ingest_day date, n bigint"
@@ -111,37 +70,27 @@ def stream_field_counts(
 ) -> DataFrame:
     """Running count of clean detections per field and UTC ingest day.
 
-    A detection counts once, in the day of its latest revision. Each batch
-    turns the revisions it replaces into -1/+1 contributions and adds them
-    to the previous counts, so a batch costs its own size plus the number of
-    (field, day) groups, never a scan of all detections.
+    A detection counts once, in the day of its latest revision. Each batch writes what it
+    adds to the counts and takes from them, one row per field and day; the
+    counts are the sums of these rows.
     """
     out = _out(spark, out_dir, "stream-field-counts")
-    ingest = Ingest(spark, f"{out}/ingest")
-    counts = VersionedTable(spark, f"{out}/counts")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev, latest = ingest.merge_batch(batch, batch_id)
-        ch = changed_rows(prev, latest)
-        minus = ch.where(F.col("old_is_valid")).select(
-            F.col("old_field_id").alias("field_id"),
-            utc_day(F.col("old_ingest_time")).alias("ingest_day"),
-            F.lit(-1).cast("long").alias("d"),
-        )
-        plus = ch.where(F.col("is_valid")).select(
-            "field_id", utc_day(F.col("ingest_time")).alias("ingest_day"), F.lit(1).cast("long").alias("d")
-        )
-        delta = minus.unionByName(plus).groupBy("field_id", "ingest_day").agg(F.sum("d").alias("d"))
-        before = counts.read(counts.latest_before(batch_id), COUNT_SCHEMA)
-        merged = before.join(delta, ["field_id", "ingest_day"], "full_outer").select(
-            "field_id",
-            "ingest_day",
-            (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("d"), F.lit(0))).cast("long").alias("n"),
-        )
-        counts.write(merged.where(F.col("n") > 0), batch_id)
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        sides = [
+            changes.where(f"{old}is_valid").select(
+                F.col(f"{old}field_id").alias("field_id"), utc_day(F.col(f"{old}ingest_time")).alias("ingest_day"), F.lit(n).cast("long").alias("n")
+            )
+            for old, n in (("", 1), ("old_", -1))
+        ]
+        added = sides[0].unionByName(sides[1]).groupBy("field_id", "ingest_day").agg(F.sum("n").alias("n"))
+        added.where("n <> 0").write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
 
-    run_stream(spark, source or detections_source(data_dir), out, handle, files_per_batch, "field-counts")
-    return counts.read(counts.current(), COUNT_SCHEMA)
+    follow_changes(spark, source or detections_source(data_dir), out, files_per_batch, handle)
+    if not path_exists(spark, f"{out}/counts"):
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{out}/counts")
+    return counts.groupBy("field_id", "ingest_day").agg(F.sum("n").alias("n")).where("n > 0")
 
 
 RESULT_SCHEMA = "detection_id bigint, ingest_time timestamp, is_valid boolean, cluster_id bigint, distance double"
@@ -176,7 +125,7 @@ def stream_nearest_prior(
     centroids = prior_table(spark, data_dir).select("cluster_id", "ra", "decl")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = _batch_latest(batch).select("detection_id", "ingest_time", "is_valid", "ra", "decl")
+        latest = batch_latest(batch).select("detection_id", "ingest_time", "is_valid", "ra", "decl")
         valid = latest.where(F.col("is_valid"))
         pairs = box_join(
             valid, centroids, radius, left_key="detection_id", right_key="cluster_id"
@@ -191,7 +140,8 @@ def stream_nearest_prior(
         )
         rows.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
 
-    run_stream(spark, source or detections_source(data_dir), out, handle, files_per_batch, "nearest-prior")
+    arriving = read_detection_stream(spark, source or detections_source(data_dir), files_per_batch)
+    drain(arriving.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
     if path_exists(spark, f"{out}/results"):
         results = spark.read.schema(RESULT_SCHEMA + ", batch_id long").parquet(f"{out}/results")
     else:
@@ -227,23 +177,19 @@ def stream_crossmatch(
 ) -> DataFrame:
     """Keep the cross-match current while detections stream in.
 
-    Each batch adds its revisions to the clean table; when it changes any
-    clean detection, the sky regions it touches are matched again (see
+    When a batch changes any clean detection, the sky regions it touches are matched again (see
     ``skymesh.streaming.regions``) and their memberships, plus removals of
     detections that left the clean table, are written to the membership log
     under the batch id. Once the stream is drained the members equal a cold
     cross-match of the clean table.
     """
     out = _out(spark, out_dir, "stream-crossmatch")
-    ingest = Ingest(spark, f"{out}/ingest")
     log_path = f"{out}/memberships"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev, latest = ingest.merge_batch(batch, batch_id)
-        ch = changed_rows(prev, latest)
-        delta = rematch_changed(ingest.current(), ch, radius, f"{out}/state/{batch_id:012d}")
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        delta = rematch_changed(latest_written(spark, f"{out}/changes"), changes, radius, f"{out}/state/{batch_id:012d}")
         if delta is not None:
             delta.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
-    run_stream(spark, source or detections_source(data_dir), out, handle, files_per_batch, "crossmatch")
+    follow_changes(spark, source or detections_source(data_dir), out, files_per_batch, handle)
     return current_members(spark, log_path)

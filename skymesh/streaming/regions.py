@@ -79,8 +79,8 @@ def rematch_changed(
 ) -> DataFrame | None:
     """Membership rows to upsert after the changes in ``changed``.
 
-    ``clean``: the clean detections after the changes. ``changed``: rows of
-    ``changed_rows`` (old and new revisions with validity flags). Returns
+    ``clean``: the clean detections after the changes. ``changed``: the
+    new revisions of changed detections and, with the prefix ``old_``, those they replace. Returns
     (detection_id, cluster_id, catalog_id, alive): the new memberships of
     every detection in the touched regions, and ``alive`` false for changed
     detections that left the clean table; None when nothing clean changed.

@@ -58,16 +58,16 @@ def test_ingest_equals_batch_load_and_survives_restart(spark, odd_dir, arrivals,
     assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
-def test_ingest_with_snapshots_equals_batch_load(spark, odd_dir, arrivals, out_dir):
+def test_every_invalid_row_is_quarantined_once(spark, odd_dir, arrivals, out_dir):
     staging, names = arrivals
     source = tempfile.mkdtemp(prefix="skymesh-source-")
-    deliver(staging, names[:3], source)
-    jobs.stream_ingest_detections(spark, odd_dir, out_dir, source=source, compact_every=2)
-    deliver(staging, names[3:], source)
-    got = jobs.stream_ingest_detections(spark, odd_dir, out_dir, source=source, compact_every=2)
-    assert os.path.exists(f"{out_dir}/base/upto=1/_SUCCESS") and os.path.exists(f"{out_dir}/base/upto=5/_SUCCESS")
-    want = ingest.load_detections(spark, odd_dir, tempfile.mkdtemp(prefix="skymesh-load-"))
-    assert _rows(got, want.columns) == _rows(want, want.columns)
+    for part in (names[:3], names[3:]):
+        deliver(staging, part, source)
+        jobs.stream_ingest_detections(spark, odd_dir, out_dir, files_per_batch=2, source=source)
+    delivered = spark.read.parquet(f"{odd_dir}/detections.parquet")
+    invalid = delivered.where("not coalesce(ra >= 0 and ra < 360 and decl >= -90 and decl <= 90, false)")
+    got = spark.read.parquet(f"{out_dir}/quarantine")
+    assert sorted(r.detection_id for r in got.collect()) == sorted(r.detection_id for r in invalid.collect())
 
 
 def test_field_counts_equal_batch_counts(spark, odd_dir, arrivals, out_dir):
