@@ -51,7 +51,7 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def batch_latest(batch: DataFrame) -> DataFrame:
-    """Latest revision per detection in one batch, with a validity flag."""
+    """Latest revision per detection, with a validity flag: of one batch, or of a whole stream so far."""
     return latest_revisions(batch).withColumn("is_valid", valid_position(F.col("ra"), F.col("decl")))
 
 
@@ -115,6 +115,23 @@ def follow_changes(
     return path
 
 
+def follow_latest(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1) -> str:
+    """Write the latest revision of each detection that a batch brings under
+    ``<out_dir>/changes`` until the source is drained; returns that folder.
+
+    For readers that don't ask which revision was replaced: the state is a plain aggregate,
+    which is much faster than ``follow_changes``.
+    """
+    path = f"{out_dir}/changes"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    latest = batch_latest(read_detection_stream(spark, source, files_per_batch))
+    drain(latest.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/_checkpoint")
+    return path
+
+
 def quarantine_invalid(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1) -> None:
     """Copy every delivered row without a valid position to ``<out_dir>/quarantine``, with the reason."""
     rows = read_detection_stream(spark, source, files_per_batch).select(*CLEAN_COLUMNS, invalid_reason(F.col("ra"), F.col("decl")).alias("reason"))

@@ -17,7 +17,7 @@ from skymesh.functions.spatial import DEFAULT_RADIUS
 from skymesh.operators.boxjoin import box_join, nearest
 from skymesh.plans.inputs import priors as prior_table
 from skymesh.session import path_exists, work_dir
-from skymesh.streaming.ingest import batch_latest, drain, follow_changes, latest_written, quarantine_invalid, read_detection_stream
+from skymesh.streaming.ingest import batch_latest, drain, follow_changes, follow_latest, latest_written, quarantine_invalid, read_detection_stream
 from skymesh.streaming.regions import rematch_changed
 
 MICROS_PER_DAY = 86_400_000_000
@@ -55,7 +55,7 @@ def stream_ingest_detections(
     out = _out(spark, out_dir, "stream-ingest")
     source = source or detections_source(data_dir)
     quarantine_invalid(spark, source, out, files_per_batch)
-    return latest_written(spark, follow_changes(spark, source, out, files_per_batch))
+    return latest_written(spark, follow_latest(spark, source, out, files_per_batch))
 
 
 COUNT_SCHEMA = "field_id int, ingest_day date, n bigint"
