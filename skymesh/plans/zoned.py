@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skymesh.functions.ordering import global_row_number
 from skymesh.functions.spatial import DEFAULT_EPS, DEFAULT_RADIUS
-from skymesh.functions.zones import zone_id_of, zone_label
+from skymesh.functions.zones import count_leading, zone_id_of, zone_label
 from skymesh.operators import quality, summaries, zones
 from skymesh.operators.boxjoin import box_join
 from skymesh.operators.passes import run_passes
@@ -149,8 +149,10 @@ def boundary_pairs_missed(
     """
     cuts = cuts_of(spark, data_dir)
     c = records(spark, data_dir).select("detection_id", "catalog_id", "ra", "decl")
-    near = F.array(*[F.when(F.abs(F.col("ra") - F.lit(x)) <= F.lit(radius), F.lit(x)) for x in cuts])
-    strip = c.withColumn("cut_ra", F.explode(near)).where(F.col("cut_ra").isNotNull())
+    before = count_leading(cuts, lambda cut: F.col("ra") - cut > radius)
+    reached = count_leading(cuts, lambda cut: cut - F.col("ra") <= radius)
+    near = F.slice(F.lit(sorted(map(float, cuts))).cast("array<double>"), before + 1, reached - before)
+    strip = c.withColumn("cut_ra", F.explode(near))
     lo = strip.where(F.col("ra") < F.col("cut_ra")).select(
         "detection_id", "ra", "decl", "cut_ra", F.col("catalog_id").alias("_lcat"), F.col("ra").alias("_lra")
     )
