@@ -13,7 +13,9 @@ bands of 6, two sets of similarity 0.8 share none in one of two million cases. S
 that are equal go through all this as one. Documents that bands connect form groups,
 and each group's sets are compared in full, in blocks of bounded size. A block hands
 back links that connect what is similar, at most one per document, so copies never
-become pairs.
+become pairs. Long chains of texts that are only somewhat alike can grow into groups
+of many blocks; there only documents that share a band meet, so the work for each
+document stays bounded by its bands.
 
 A null or wordless text has an empty set and is linked with nothing. A text with
 fewer words than a shingle is one shingle.
@@ -118,20 +120,40 @@ def block_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[t
     return [(int(ids[i]), int(ids[r])) for i, r in enumerate(root) if i != r]
 
 
-def verified_links(docs: DataFrame, groups: DataFrame, shingle_words: int, percent: int, scratch: Scratch) -> DataFrame:
-    """Links (a, b) between similar documents of the same group, from ``groups`` of (doc_id, n_shingles, group).
+def with_parts(groups: DataFrame) -> DataFrame:
+    """Add the number of ``parts`` that a group's shingles fill."""
+    sizes = groups.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("parts"), F.count("*").alias("n"))
+    return groups.join(sizes.where("n > 1").drop("n"), "group")
 
-    A group larger than a block is split, and every two of its parts are compared together.
-    """
-    sizes = groups.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("parts"))
-    parted = groups.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+
+def in_blocks(groups: DataFrame) -> DataFrame:
+    """The blocks that each document is compared in: every two parts of its group meet in one."""
+    parted = groups.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
     blocks = F.when(F.col("parts") == 1, F.array(F.lit("0"))).otherwise(
         F.transform(
             F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: other != F.col("part")),
             lambda other: F.concat_ws("-", F.least(other, "part"), F.greatest(other, "part")),
         )
     )
-    placed = parted.select("doc_id", "group", F.explode(blocks).alias("block"))
+    return parted.select("doc_id", "group", F.explode(blocks).alias("block"))
+
+
+def verified_links(
+    docs: DataFrame, groups: DataFrame, bands: DataFrame, shingle_words: int, percent: int, scratch: Scratch
+) -> DataFrame:
+    """Links (a, b) between similar documents of the same group, from ``groups`` of (doc_id, n_shingles, group).
+
+    A group larger than a block is split, and every two of its parts are compared together. Where that
+    would send a document to more blocks than it has bands, those who share a band are compared
+    instead, from ``bands`` of (doc_id, bands).
+    """
+    sized = scratch.save(with_parts(groups), "sized")
+    placed = in_blocks(sized.where(F.col("parts") <= BANDS))
+    large = sized.where(F.col("parts") > BANDS).select("doc_id", "n_shingles")
+    if large.take(1):
+        mates = large.join(bands, "doc_id").select("doc_id", "n_shingles", F.explode("bands").alias("group"))
+        by_band = in_blocks(scratch.save(with_parts(mates), "band-mates"))
+        placed = placed.unionByName(by_band.withColumn("block", F.concat(F.lit("band "), "block")))
 
     @F.pandas_udf("array<long>")
     def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -140,6 +162,7 @@ def verified_links(docs: DataFrame, groups: DataFrame, shingle_words: int, perce
             yield pd.Series([shingle_set(t, hashes, shingle_words).view(np.int64) for t in texts])
 
     wanted = docs.select("doc_id", "text").join(groups.select("doc_id"), "doc_id", "left_semi")
+    wanted = wanted.dropDuplicates(["doc_id", "text"])
     sets = scratch.save(wanted.select("doc_id", shingles("text").alias("shingles")), "sets")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -155,11 +178,12 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle_words: int = 5, p
 
     Documents are linked whose sets' intersection has at least ``percent`` in a hundred
     of their union; ``component_id`` is the smallest id that links lead to, and only that document is kept.
+    Repeated rows are compared once and all returned. An id should stand for one text.
     """
     texts = docs.select("doc_id", "text").dropna(subset=["doc_id"])
     sketches = scratch.save(sketched(texts, shingle_words), "sketches")
     filled = sketches.where("n_shingles > 0")
-    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"))
     classes = scratch.save(classes, "classes")
     firsts = filled.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
@@ -167,10 +191,11 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle_words: int = 5, p
     leaders = keys.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     near = keys.join(leaders, "band").where("doc_id <> leader").select("doc_id", "leader")
     groups = components(near, scratch).withColumnRenamed("component", "group").withColumnRenamed("id", "doc_id")
-    groups = scratch.save(groups.join(firsts.select("doc_id", "n_shingles"), "doc_id"), "groups")
-    similar = components(verified_links(texts, groups, shingle_words, percent, scratch), scratch)
+    groups = scratch.save(groups.join(classes.select(F.col("first").alias("doc_id"), "n_shingles"), "doc_id"), "groups")
+    links = verified_links(texts, groups, firsts.select("doc_id", "bands").distinct(), shingle_words, percent, scratch)
+    similar = components(links, scratch)
 
-    named = classes.join(similar.withColumnRenamed("id", "first"), "first", "left")
+    named = classes.drop("n_shingles").join(similar.withColumnRenamed("id", "first"), "first", "left")
     named = named.select("digest", F.coalesce("component", "first").alias("component_id"))
     labelled = sketches.join(named, "digest", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return labelled.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

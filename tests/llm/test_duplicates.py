@@ -51,7 +51,7 @@ def smallest_reachable(sets, percent):
     return root
 
 
-@pytest.mark.parametrize("block", [minhash.BLOCK, 500])
+@pytest.mark.parametrize("block", [minhash.BLOCK, 500, 20])
 def test_near_duplicates_equal_all_pairs(documents, scratch, monkeypatch, block):
     monkeypatch.setattr(minhash, "BLOCK", block)
     texts = corpus()
@@ -62,6 +62,26 @@ def test_near_duplicates_equal_all_pairs(documents, scratch, monkeypatch, block)
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_repeated_rows_are_compared_once(documents, scratch, monkeypatch):
+    texts = corpus()
+    docs = documents(texts)
+    copies = docs.unionByName(docs.where("doc_id = 20").crossJoin(docs.sparkSession.range(59)).drop("id"))
+    compared = []
+    save = type(scratch).save
+
+    def watched(self, df, label):
+        table = save(self, df, label)
+        if label == "sets":
+            compared.append(table.groupBy("doc_id").count().where("count > 1").count())
+        return table
+
+    monkeypatch.setattr(type(scratch), "save", watched)
+    rows = minhash.near_duplicates(copies, scratch, shingle_words=4).collect()
+    assert len(rows) == len(texts) + 59 and compared == [0]
+    expected = smallest_reachable([shingles(t, 4) for t in texts], 80)
+    assert all(r.component_id == expected[r.doc_id] for r in rows)
+
+
 def test_near_duplicate_stage_keeps_one_row_of_each_text(spark, documents):
     one, two, three, four = (" ".join(WORDS[i : i + 40]) for i in (0, 50, 100, 150))
     rows = [(1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (None, three), (None, four), (5, None), (6, None)]
