@@ -1,45 +1,38 @@
 """Structured Streaming over arriving detection files.
 
-Detections land as Parquet files in a source folder. Spark's keyed streaming state
-holds the latest revision of each detection: a later ``ingest_time`` replaces it, copies
-and older revisions change nothing, and late rows are never dropped. Each micro-batch
-gives the detections it changed, with their old and their new revision, and writes them
-under its batch id. State and source positions are in the stream's checkpoint, so a
-batch repeated after a failure sees the state it saw first and overwrites its own output.
+Detections land as Parquet files in a source folder. Each micro-batch writes the latest
+revision of the detections it brings under its batch id; a later ``ingest_time`` replaces
+a revision, copies and older revisions change nothing, and late rows are never dropped.
+What earlier batches have written is the state, so it lies in files and not in the
+executors' memory. Source positions are in the stream's checkpoint, and a batch only reads
+what the batches before it wrote, so one that is repeated after a failure overwrites its own
+output with the same rows.
+
+A batch costs something whatever it brings: the tables it is compared with are read. So batches
+are filled up to ``BATCH_SIZE`` with the files that have arrived, not cut by the number of files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skymesh.functions.spatial import valid_position
 from skymesh.session import path_exists
 from skymesh.sources.detections import CLEAN_COLUMNS, DETECTION_SCHEMA, invalid_reason, latest_revisions
 
-LATEST_COLUMNS = CLEAN_COLUMNS + ["is_valid"]
-LATEST_SCHEMA = (
-    "detection_id bigint, catalog_id int, object_id bigint, ra double, decl double, field_id int, mag double, "
-    "flags int, obs_time timestamp, ingest_time timestamp, true_size int, is_valid boolean"
-)
-TIMES = ["obs_time", "ingest_time"]
+#: Most bytes of new files in a batch, unless the number of files is given.
+BATCH_SIZE = 2**30
 
-#: A revision as text; times are in microseconds, so nothing is rounded.
-STORED_SCHEMA = LATEST_SCHEMA.replace("timestamp", "bigint")
 
-
-def read_detection_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_detection_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Detections arriving as Parquet files, read with the explicit schema."""
-    return (
-        spark.readStream.schema(DETECTION_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_SIZE)
+    return spark.readStream.schema(DETECTION_SCHEMA).option(*limit).parquet(source_dir)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -50,89 +43,74 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def batch_latest(batch: DataFrame) -> DataFrame:
-    """Latest revision per detection, with a validity flag: of one batch, or of a whole stream so far."""
-    return latest_revisions(batch).withColumn("is_valid", valid_position(F.col("ra"), F.col("decl")))
-
-
-def _revise(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a detection's latest revision; give the old and the new one if it changed."""
-    stored = state.get if state.exists else None
-    latest = stored
-    for frame in frames:
-        for revision in zip(frame["at"].tolist(), frame["revision"].tolist()):
-            if latest is None or revision[0] > latest[0]:
-                latest = revision
-    if latest is not stored:
-        state.update(latest)
-        yield pd.DataFrame({"new": [latest[1]], "old": [stored[1] if stored else None]})
-
+def batch_latest(batch: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Latest revision per detection of a batch: ``columns`` and a validity flag."""
+    need = [c for c in CLEAN_COLUMNS if c in columns or c in ("detection_id", "ingest_time", "ra", "decl")]
+    latest = latest_revisions(batch, need)
+    return latest.select(*columns, valid_position(F.col("ra"), F.col("decl")).alias("is_valid"))
 
-def revision_changes(stream: DataFrame) -> DataFrame:
-    """The detections whose latest revision a batch changes: columns ``new`` and ``old``,
-    the revisions as text (``old`` is null for a new detection)."""
-    flagged = stream.select(*CLEAN_COLUMNS).withColumn("is_valid", valid_position(F.col("ra"), F.col("decl")))
-    text = F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c in TIMES else F.col(c) for c in LATEST_COLUMNS]))
-    rows = flagged.select("detection_id", F.unix_micros("ingest_time").alias("at"), text.alias("revision"))
-    return rows.groupBy("detection_id").applyInPandasWithState(
-        _revise, "new string, old string", "at bigint, revision string", "update", GroupStateTimeout.NoTimeout
-    )
 
-
-def parsed_changes(changes: DataFrame) -> DataFrame:
-    """``revision_changes`` as columns: those of the new revision, and those of the old one with the prefix ``old_``."""
-    parsed = changes.select(*[F.from_json(side, STORED_SCHEMA).alias(side) for side in ("new", "old")])
-    value = lambda side, c: F.timestamp_micros(f"{side}.{c}") if c in TIMES else F.col(f"{side}.{c}")
-    return parsed.select(*[value("new", c).alias(c) for c in LATEST_COLUMNS], *[value("old", c).alias(f"old_{c}") for c in LATEST_COLUMNS])
+def written_revisions(spark: SparkSession, path: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """What the batches have written to ``path``: ``columns``, ``is_valid`` and ``batch_id``."""
+    schema = T.StructType([DETECTION_SCHEMA[c] for c in columns]).add("is_valid", "boolean").add("batch_id", "long")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def latest_written(spark: SparkSession, path: str) -> DataFrame:
-    """The clean detections, from the changes that all batches have written to ``path``."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LATEST_SCHEMA).select(*CLEAN_COLUMNS)
-    changes = spark.read.schema(LATEST_SCHEMA).parquet(path)
-    return latest_revisions(changes, LATEST_COLUMNS).where("is_valid").select(*CLEAN_COLUMNS)
+def latest_written(spark: SparkSession, path: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """The clean detections, from the revisions that all batches have written to ``path``."""
+    latest = latest_revisions(written_revisions(spark, path, columns), [*columns, "is_valid"])
+    return latest.where("is_valid").select(*columns)
 
 
 def follow_changes(
-    spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1, handle: Callable[[DataFrame, int], None] | None = None
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    files_per_batch: int | None,
+    columns: Sequence[str],
+    handle: Callable[[DataFrame, int], None],
 ) -> str:
-    """Write each batch's changes under ``<out_dir>/changes`` until the source is drained,
-    and pass them to ``handle`` with the batch id. Returns the folder of the changes.
+    """Write the detections whose latest revision a batch changes under ``<out_dir>/changes``
+    until the source is drained, and pass them to ``handle`` with the batch id: ``columns`` and
+    ``is_valid`` of the new revision, and with the prefix ``old_`` those of the replaced one
+    (null for a new detection). Returns the folder of the changes.
 
     A batch is computed once; ``handle`` gets its written changes, which it may read often.
     """
     path = f"{out_dir}/changes"
+    kept = [*columns, "is_valid"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = latest_revisions(written_revisions(spark, path, columns).where(F.col("batch_id") < batch_id), kept)
+        known = earlier.select("detection_id", *[F.col(c).alias(f"old_{c}") for c in kept])
+        changed = batch_latest(batch, columns).join(known, "detection_id", "left")
+        changed = changed.where(F.col("old_ingest_time").isNull() | (F.col("ingest_time") > F.col("old_ingest_time")))
         target = f"{path}/batch_id={batch_id}"
-        parsed_changes(batch).write.mode("overwrite").parquet(target)
-        if handle:
-            handle(spark.read.parquet(target), batch_id)
+        changed.write.mode("overwrite").parquet(target)
+        handle(spark.read.parquet(target), batch_id)
 
-    changes = revision_changes(read_detection_stream(spark, source, files_per_batch))
-    drain(changes.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/_checkpoint")
+    drain(read_detection_stream(spark, source, files_per_batch).writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
     return path
 
 
-def follow_latest(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1) -> str:
+def follow_latest(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> str:
     """Write the latest revision of each detection that a batch brings under
     ``<out_dir>/changes`` until the source is drained; returns that folder.
 
-    For readers that don't ask which revision was replaced: the state is a plain aggregate,
-    which is much faster than ``follow_changes``.
+    For readers that don't ask which revision was replaced: no earlier batch is read.
     """
     path = f"{out_dir}/changes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch_latest(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    latest = batch_latest(read_detection_stream(spark, source, files_per_batch))
-    drain(latest.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/_checkpoint")
+    drain(read_detection_stream(spark, source, files_per_batch).writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
     return path
 
 
-def quarantine_invalid(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1) -> None:
+def quarantine_invalid(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> None:
     """Copy every delivered row without a valid position to ``<out_dir>/quarantine``, with the reason."""
     rows = read_detection_stream(spark, source, files_per_batch).select(*CLEAN_COLUMNS, invalid_reason(F.col("ra"), F.col("decl")).alias("reason"))
     drain(rows.where("reason is not null").writeStream.format("parquet").option("path", f"{out_dir}/quarantine"), f"{out_dir}/_quarantine_checkpoint")

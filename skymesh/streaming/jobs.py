@@ -46,7 +46,7 @@ def stream_ingest_detections(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     source: str | None = None,
 ) -> DataFrame:
     """Read detections as a stream and keep a table of the latest valid revision of
@@ -65,7 +65,7 @@ def stream_field_counts(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     source: str | None = None,
 ) -> DataFrame:
     """Running count of clean detections per field and UTC ingest day.
@@ -86,7 +86,8 @@ def stream_field_counts(
         added = sides[0].unionByName(sides[1]).groupBy("field_id", "ingest_day").agg(F.sum("n").alias("n"))
         added.where("n <> 0").write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
 
-    follow_changes(spark, source or detections_source(data_dir), out, files_per_batch, handle)
+    columns = ["detection_id", "field_id", "ingest_time"]
+    follow_changes(spark, source or detections_source(data_dir), out, files_per_batch, columns, handle)
     if not path_exists(spark, f"{out}/counts"):
         return spark.createDataFrame([], COUNT_SCHEMA)
     counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{out}/counts")
@@ -110,7 +111,7 @@ def stream_nearest_prior(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     radius: float = DEFAULT_RADIUS,
     source: str | None = None,
 ) -> DataFrame:
@@ -171,7 +172,7 @@ def stream_crossmatch(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     radius: float = DEFAULT_RADIUS,
     source: str | None = None,
 ) -> DataFrame:
@@ -185,11 +186,12 @@ def stream_crossmatch(
     """
     out = _out(spark, out_dir, "stream-crossmatch")
     log_path = f"{out}/memberships"
+    columns = ["detection_id", "catalog_id", "ra", "decl", "ingest_time"]
 
     def handle(changes: DataFrame, batch_id: int) -> None:
-        delta = rematch_changed(latest_written(spark, f"{out}/changes"), changes, radius, f"{out}/state/{batch_id:012d}")
+        delta = rematch_changed(latest_written(spark, f"{out}/changes", columns), changes, radius, f"{out}/state/{batch_id:012d}")
         if delta is not None:
             delta.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
-    follow_changes(spark, source or detections_source(data_dir), out, files_per_batch, handle)
+    follow_changes(spark, source or detections_source(data_dir), out, files_per_batch, columns, handle)
     return current_members(spark, log_path)

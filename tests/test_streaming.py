@@ -58,6 +58,10 @@ def test_ingest_equals_batch_load_and_survives_restart(spark, odd_dir, arrivals,
     assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
+def written_batches(folder: str) -> list[str]:
+    return sorted(n for n in os.listdir(folder) if n.startswith("batch_id="))
+
+
 def test_every_invalid_row_is_quarantined_once(spark, odd_dir, arrivals, out_dir):
     staging, names = arrivals
     source = tempfile.mkdtemp(prefix="skymesh-source-")
@@ -80,6 +84,9 @@ def test_field_counts_equal_batch_counts(spark, odd_dir, arrivals, out_dir):
     c = clean(spark, odd_dir)
     want = c.groupBy("field_id", jobs.utc_day(c["ingest_time"]).alias("ingest_day")).count()
     assert _rows(got, ["field_id", "ingest_day", "n"]) == _rows(want, ["field_id", "ingest_day", "count"])
+    # Each run's files fill one batch, and a batch compares with what was written, not with state of its own.
+    assert written_batches(f"{out_dir}/counts") == ["batch_id=0", "batch_id=1"]
+    assert not os.path.exists(f"{out_dir}/_checkpoint/state")
 
 
 def test_nearest_prior_equals_batch_nearest(spark, odd_dir, arrivals, out_dir):
