@@ -1,21 +1,8 @@
 """Incremental re-matching of the sky regions a batch of changes touches.
 
-The catalog-by-catalog match is local. A cluster of k members has every
-member within r * (H_k - 1) of its centroid on each axis (H_k the k-th
-harmonic number), because each newcomer joins within r of the centroid and
-moves it by at most r / (k + 1). A detection that is a candidate of a
-cluster is within r of its centroid, so it lies within r * H_k of every
-member. With N catalogs a candidate cluster has at most N - 1 members, so
-every candidate pair, and hence every cluster, stays inside one connected
-component of the graph that links detections closer than
-L = r * H_(N-1) on both axes. The greedy assignment of disjoint components
-is independent, so matching a component on its own gives exactly what a
-full match gives there.
-
-When detections are added, revised or withdrawn, only the components that
-contain one of their old or new positions can change. Those components are
-found by a breadth-first search from the changed positions over the clean
-detections (grid joins, one per hop), matched again, and spliced into the
+The catalog-by-catalog match is local: the regions of ``skymesh.operators.regions`` can be
+matched independently. When detections are added, revised or withdrawn, only regions that hold
+one of their old or new positions can change. Those are matched again and spliced into the
 previous memberships; everything else is kept as it was.
 """
 
@@ -25,50 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymesh.functions.spatial import DEFAULT_RADIUS
-from skymesh.operators.boxjoin import box_join
 from skymesh.operators.matching import match_catalogs
+from skymesh.operators.regions import sky_regions
 from skymesh.session import Scratch
 
 
-def harmonic(n: int) -> float:
-    return sum(1.0 / k for k in range(1, n + 1))
-
-
-def locality_reach(radius: float, n_catalogs: int) -> float:
-    """L = r * H_(N-1): no candidate pair spans more than this on either axis."""
-    return radius * harmonic(max(n_catalogs - 1, 1))
-
+def touched_records(clean: DataFrame, positions: DataFrame, radius: float, scratch: Scratch) -> DataFrame:
+    """The ``clean`` records in regions that hold one of ``positions``, old or new.
 
-def region_of(
-    clean: DataFrame,
-    seeds: DataFrame,
-    reach: float,
-    scratch: Scratch,
-) -> DataFrame:
-    """Detection ids of ``clean`` connected to a seed position through
-    detections closer than ``reach`` on both axes. Each hop finds at least
-    one more detection, so the search ends.
-
-    ``seeds``: (detection_id, ra, decl) positions, old or new.
+    The positions take part in the regions, so a withdrawn detection still links what it linked.
     """
-    pts = clean.select("detection_id", "ra", "decl")
-    frontier = scratch.save(seeds.select(F.col("detection_id").alias("_sid"), "ra", "decl"), "frontier-0")
-    found = scratch.save(
-        pts.join(frontier.select(F.col("_sid").alias("detection_id")), "detection_id", "left_semi"), "region-0"
-    )
-    frontier = frontier.select(F.col("_sid").alias("detection_id"), "ra", "decl")
-    hop = 0
-    while True:
-        hop += 1
-        near = box_join(
-            frontier, pts, reach, left_key="detection_id", right_key="detection_id", right_as="_nid"
-        ).select(F.col("_nid").alias("detection_id")).distinct()
-        fresh = pts.join(near, "detection_id", "left_semi").join(found, "detection_id", "left_anti")
-        fresh = scratch.save(fresh, f"fresh-{hop}")
-        if fresh.isEmpty():
-            return found.select("detection_id")
-        found = scratch.save(found.unionByName(fresh), f"region-{hop}")
-        frontier = fresh
+    both = clean.withColumn("_changed", F.lit(False)).unionByName(positions.withColumn("_changed", F.lit(True)), allowMissingColumns=True)
+    placed = scratch.save(sky_regions(both, radius, scratch, name="_region"), "placed")
+    touched = placed.where("_changed").select("_region").distinct()
+    return placed.where(~F.col("_changed")).join(touched, "_region", "left_semi").select(*clean.columns)
 
 
 def rematch_changed(
@@ -89,26 +46,20 @@ def rematch_changed(
     """
     spark = clean.sparkSession
     scratch = Scratch(spark, "region", f"{state_dir}/region" if state_dir else None)
-    moved = changed.where(F.col("is_valid") | F.coalesce(F.col("old_is_valid"), F.lit(False)))
-    seeds = moved.where(F.col("is_valid")).select("detection_id", "ra", "decl").unionByName(
-        moved.where(F.col("old_is_valid")).select(
-            "detection_id", F.col("old_ra").alias("ra"), F.col("old_decl").alias("decl")
-        )
-    )
-    seeds = scratch.save(seeds, "seeds")
-    if seeds.isEmpty():
+    after = changed.where(F.col("is_valid")).select("detection_id", "ra", "decl")
+    before = changed.where(F.col("old_is_valid")).select("detection_id", F.col("old_ra").alias("ra"), F.col("old_decl").alias("decl"))
+    positions = scratch.save(after.unionByName(before), "positions")
+    if positions.isEmpty():
         return None
-    recs = scratch.save(clean.select("detection_id", "catalog_id", "ra", "decl"), "clean")
-    n_catalogs = recs.select("catalog_id").distinct().count()
-    region = region_of(recs, seeds, locality_reach(radius, n_catalogs), scratch)
-    if region.isEmpty():
-        redo = spark.createDataFrame([], "detection_id bigint, cluster_id bigint, catalog_id int")
+    records = scratch.save(clean.select("detection_id", "catalog_id", "ra", "decl"), "clean")
+    if records.join(positions, "detection_id", "left_anti").isEmpty():
+        redo = records  # every record changed, so every region is touched
     else:
-        redo = match_catalogs(recs.join(region, "detection_id", "left_semi"), radius, state_dir=state_dir)
-    redo = redo.select("detection_id", "cluster_id", "catalog_id")
-    gone = seeds.select("detection_id").distinct().join(redo, "detection_id", "left_anti").select(
+        redo = touched_records(records, positions, radius, scratch)
+    matched = match_catalogs(redo, radius, state_dir=state_dir).select("detection_id", "cluster_id", "catalog_id")
+    gone = positions.select("detection_id").distinct().join(records, "detection_id", "left_anti").select(
         "detection_id",
         F.lit(None).cast("bigint").alias("cluster_id"),
         F.lit(None).cast("int").alias("catalog_id"),
     )
-    return redo.withColumn("alive", F.lit(True)).unionByName(gone.withColumn("alive", F.lit(False)))
+    return matched.withColumn("alive", F.lit(True)).unionByName(gone.withColumn("alive", F.lit(False)))
