@@ -100,6 +100,14 @@ def test_nearest_prior_equals_batch_nearest(spark, odd_dir, arrivals, out_dir):
     assert _rows(got, cols) == _rows(want.select(*cols), cols)
 
 
+def test_nearest_prior_reads_the_centroids_once_for_all_waiting_files(spark, odd_dir, arrivals, out_dir):
+    staging, names = arrivals
+    source = tempfile.mkdtemp(prefix="skymesh-source-")
+    deliver(staging, names, source)
+    jobs.stream_nearest_prior(spark, odd_dir, out_dir, source=source)
+    assert written_batches(f"{out_dir}/results") == ["batch_id=0"]
+
+
 def test_crossmatch_stream_equals_cold_match(spark, tiny_dir, out_dir):
     staging, names = split_into_files(tiny_dir, 4, seed=11)
     source = tempfile.mkdtemp(prefix="skymesh-source-")
