@@ -62,6 +62,15 @@ def written_batches(folder: str) -> list[str]:
     return sorted(n for n in os.listdir(folder) if n.startswith("batch_id="))
 
 
+def test_ingest_fills_batches_and_keeps_no_state_in_memory(spark, odd_dir, arrivals, out_dir):
+    staging, names = arrivals
+    source = tempfile.mkdtemp(prefix="skymesh-source-")
+    deliver(staging, names, source)
+    jobs.stream_ingest_detections(spark, odd_dir, out_dir, source=source)
+    assert written_batches(f"{out_dir}/changes") == ["batch_id=0"]
+    assert not os.path.exists(f"{out_dir}/_checkpoint/state")
+
+
 def test_every_invalid_row_is_quarantined_once(spark, odd_dir, arrivals, out_dir):
     staging, names = arrivals
     source = tempfile.mkdtemp(prefix="skymesh-source-")
