@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skymesh.operators.assign import assign_exclusive
-from skymesh.operators.matching import ambiguity, match_catalogs, refine_clusters
+from skymesh.operators.matching import ambiguity, match_catalogs, refine_clusters, run_matching
 from skymesh.plans import crossmatch as xm
 from skymesh.plans import priors as pr
 from skymesh.plans.inputs import clean
@@ -222,3 +222,16 @@ def test_until_stable_stops_each_group_on_its_own(spark, tiny_dir):
         for r in match_until_stable(part, 6).collect():
             want[r["detection_id"]] = (r["cluster_id"], r["passes"])
     assert grouped == want
+
+
+def test_crowded_fields_store_no_pairs(spark, out_dir):
+    """In a crowd every record is near every cluster; what a step writes grows with the records."""
+    rows = [(c * 1000 + i, c, 10.0 + (i * 7919 + c * 104729) % 1000 * 1e-6, (i * 31 + c * 17) % 97 * 1e-5) for c in (1, 2) for i in range(20)]
+    crowd = spark.createDataFrame(rows, "detection_id bigint, catalog_id int, ra double, decl double")
+    run = run_matching(crowd, state_dir=out_dir)
+    assert run.candidates.count() == 20 * 20
+    first = spark.read.parquet(f"{out_dir}/match-*/step-002-*/0001-round-1")
+    assert first.count() <= 2 * 20
+    pairs = run.candidates.select("detection_id", "ckey", "distance")
+    want = {tuple(r) for r in assign_exclusive(pairs, "detection_id", "ckey").collect()}
+    assert {tuple(r) for r in run.accepted.select("detection_id", "ckey", "distance", "round").collect()} == want
