@@ -7,6 +7,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
+from skymesh.operators import assign, matching
 from skymesh.operators.assign import assign_exclusive
 from skymesh.operators.matching import ambiguity, match_catalogs, refine_clusters, run_matching
 from skymesh.plans import crossmatch as xm
@@ -235,3 +236,17 @@ def test_crowded_fields_store_no_pairs(spark, out_dir):
     pairs = run.candidates.select("detection_id", "ckey", "distance")
     want = {tuple(r) for r in assign_exclusive(pairs, "detection_id", "ckey").collect()}
     assert {tuple(r) for r in run.accepted.select("detection_id", "ckey", "distance", "round").collect()} == want
+
+
+def test_crowded_boxes_settle_close_pairs_first(spark, monkeypatch):
+    """With hundreds of records in a box, the first rounds look at near ones only, and the match is the same."""
+    rows = [(c * 1000 + i, c, 10.0 + (i * 7919 + c * 104729) % 1009 * 5e-5, (i * 31 + c * 17) % 997 * 5e-5) for c in (1, 2, 3) for i in range(300)]
+    crowd = spark.createDataFrame(rows, SCHEMA)
+    monkeypatch.setattr(matching, "CROWDED", 0.05)
+    radii = []
+    join = assign.box_join
+    monkeypatch.setattr(assign, "box_join", lambda left, right, radius, **kw: radii.append(radius) or join(left, right, radius, **kw))
+    got = {r["detection_id"]: r["cluster_id"] for r in match_catalogs(crowd, 0.03).collect()}
+    want, _ = brute.crossmatch([r.asDict() for r in crowd.collect()], 0.03)
+    assert got == want
+    assert radii[0] == 0.03 / 16 and set(radii) == {0.03 / 16, 0.03 / 4, 0.03}
