@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from skymesh.operators.matching import run_matching
-from skymesh.plans.crossmatch import RECORD_COLUMNS
-from skymesh.plans.inputs import clean
 
 SCHEMA = "detection_id bigint, catalog_id int, ra double, decl double, zone int"
 
@@ -21,9 +20,23 @@ def everything(match):
     return [sorted(map(str, t.collect())) for t in tables]
 
 
-@pytest.mark.parametrize("options", [{}, {"seed_catalog": 3, "by": ("field_id",)}])
-def test_match_is_the_same_with_all_records_in_the_steps(spark, odd_dir, options):
-    records = clean(spark, odd_dir, *RECORD_COLUMNS).localCheckpoint()
+def scattered(n=400):
+    """Objects on a patch of sky, some of them close together, each seen by up to five catalogs, now and then twice."""
+    rng = random.Random(5)
+    rows = []
+    for _ in range(n):
+        ra, decl, spread = 9.8 + rng.random() ** 3, -0.2 + rng.random() ** 3, rng.choice([1e-4, 1e-3])
+        for catalog in range(1, 6):
+            for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 1, 2])):
+                rows.append((len(rows) + 1, catalog, rng.gauss(ra, spread), rng.gauss(decl, spread), int(ra > 10.0)))
+    rng.shuffle(rows)
+    return rows
+
+
+@pytest.mark.parametrize("options", [{}, {"seed_catalog": 3, "by": ("zone",)}])
+def test_match_is_the_same_with_all_records_in_the_steps(spark, out_dir, options):
+    spark.createDataFrame(scattered(), SCHEMA).write.parquet(f"{out_dir}/records")
+    records = spark.read.parquet(f"{out_dir}/records")
     assert everything(run_matching(records, **options)) == everything(run_matching(records, full_rounds=True, **options))
 
 
