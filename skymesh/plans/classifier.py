@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skymesh.functions.spatial import DEFAULT_RADIUS
 from skymesh.operators.boxjoin import box_join
 from skymesh.plans.inputs import clean
-from skymesh.session import work_dir
+from skymesh.session import Scratch, work_dir
 from skymesh.sources.detections import over_clean
 
 LATER_CATALOGS = (2, 3, 4, 5)
@@ -33,19 +33,22 @@ def candidate_pairs(spark: SparkSession, data_dir: str, radius: float = DEFAULT_
     """Pairs (detection of a later catalog, seed detection) in the match
     box, with features and the truth label."""
     c = clean(spark, data_dir, "detection_id", "catalog_id", "object_id", "ra", "decl", "mag", "field_id")
-    c = c.withColumn("mag", F.nanvl("mag", F.lit(None).cast("double")))
+    c = Scratch(spark, "pair-records").save(c.withColumn("mag", F.nanvl("mag", F.lit(None).cast("double"))), "records")
     seeds = c.where(F.col("catalog_id") == seed_catalog).select(
         F.col("detection_id").alias("seed_id"), "ra", "decl",
         F.col("object_id").alias("seed_object"), F.col("mag").alias("seed_mag"), F.col("field_id").alias("seed_field"),
     )
     later = c.where(F.col("catalog_id").isin(*LATER_CATALOGS))
     pairs = box_join(
-        later, seeds, radius, left_key="detection_id", right_key="seed_id",
-        left_cols=("catalog_id", "object_id", "mag"), right_cols=("seed_object", "seed_mag", "seed_field"),
+        seeds, later, radius, left_key="seed_id", right_key="detection_id",
+        left_cols=("seed_object", "seed_mag", "seed_field"), right_cols=("catalog_id", "object_id", "mag"),
+    ).select(
+        "detection_id", "seed_id", "seed_field", "catalog_id", "distance", "dra", "ddecl",
+        F.abs(F.col("mag") - F.col("seed_mag")).alias("dmag"), (F.col("object_id") == F.col("seed_object")).alias("same"),
     )
     per_det = Window.partitionBy("detection_id")
     per_seed_cat = Window.partitionBy("seed_id", "catalog_id")
-    dmag = F.abs(F.col("mag") - F.col("seed_mag"))
+    dmag = F.col("dmag")
     return pairs.select(
         "detection_id",
         "seed_id",
@@ -60,14 +63,15 @@ def candidate_pairs(spark: SparkSession, data_dir: str, radius: float = DEFAULT_
         F.coalesce(dmag, F.lit(0.0)).alias("dmag"),
         dmag.isNotNull().cast("double").alias("mag_known"),
         F.col("catalog_id").cast("double").alias("cat"),
-        (F.col("object_id") == F.col("seed_object")).cast("double").alias("label"),
+        F.col("same").cast("double").alias("label"),
     )
 
 
 def match_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each held-out candidate pair (seed in an odd field)
-    is the same object, from a model trained on even fields."""
-    pairs = candidate_pairs(spark, data_dir)
+    is the same object, from a model trained on even fields. The pairs are found once and
+    written, as training reads them several times."""
+    pairs = Scratch(spark, "pair-classifier").save(candidate_pairs(spark, data_dir), "pairs")
     train = pairs.where((F.col("seed_field") % 2 == 0) & F.col("label").isNotNull())
     test = pairs.where(F.col("seed_field") % 2 != 0)
     model = Pipeline(

@@ -41,3 +41,9 @@ def test_held_out_pairs_are_told_apart(spark, request, which):
     assert len(both) == len(got) == len(want)
     assert got["probability"].between(0, 1).all()
     assert area_under_curve(both.dropna(subset=["label"])) >= 0.9
+
+
+def test_pairs_are_found_once(spark, tiny_dir):
+    """Training and scoring read stored pairs; neither joins the detections again."""
+    scored = classifier.match_pair_classifier(spark, tiny_dir)
+    assert not any("detections" in name for name in scored.inputFiles())
