@@ -51,3 +51,22 @@ def test_steps_get_only_records_with_rivals(spark, out_dir):
     assert {r.detection_id for r in in_steps.collect()} == {100, 101, 102, 200, 201, 202}
     assert match.members.count() == 36
     assert match.clusters.count() == 10 + 2 + 3
+
+
+def test_match_from_priors_is_the_same_with_all_records_in_the_steps(spark, out_dir):
+    spark.createDataFrame(scattered(), SCHEMA).write.parquet(f"{out_dir}/records")
+    records = spark.read.parquet(f"{out_dir}/records")
+    # Every second object's first detection, moved a little, and priors far from all records.
+    near = records.where("catalog_id = 1 and detection_id % 2 = 0").selectExpr("detection_id as cluster_id", "ra + 5e-4 as ra", "decl - 5e-4 as decl", "zone")
+    far = spark.range(10_000, 10_010).selectExpr("id as cluster_id", "id / 100 as ra", "45.0D as decl", "1 as zone")
+    near.unionByName(far).write.parquet(f"{out_dir}/priors")
+    priors = spark.read.parquet(f"{out_dir}/priors")
+    for by in ((), ("zone",)):
+        got, want = run_matching(records, priors=priors, by=by, state_dir=f"{out_dir}/state"), run_matching(records, priors=priors, by=by, full_rounds=True)
+        for match in (got, want):
+            match.clusters = match.clusters.drop("ref_ra")
+        assert everything(got) == everything(want)
+        assert got.clusters.where("n_members = 0").count() >= 10
+    for root in os.listdir(f"{out_dir}/state"):
+        stored = spark.read.parquet(f"{out_dir}/state/{root}/records")
+        assert stored.where("_split = 1 and _prior_of is not null").count() > 100
