@@ -175,6 +175,6 @@ def crossmatch_zoned(
     """
     scratch = Scratch(records.sparkSession, "zoned-match")
     members = scratch.save(match_zones(records, cuts, radius), "zone-members")
-    flagged = flag_boundary_clusters(members, flag_boundary_records(records, cuts, eps), eps)
+    flagged = flag_boundary_clusters(members, flag_boundary_records(members.drop("zone_id"), cuts, eps), eps)
     spread = scratch.save(spread_influence(members, flagged, eps, transitive), "spread")
     return rematch_boundaries(spread, radius)

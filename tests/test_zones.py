@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from skymesh.operators import zones
+from skymesh.plans.zoned import flag_boundary_clusters
 
 QUARTERS = [90.0, 180.0, 270.0]
 SCHEMA = "detection_id bigint, catalog_id int, ra double, decl double"
@@ -89,3 +90,9 @@ def test_invalid_positions_fail(spark):
     df = spark.createDataFrame([(1, 1, None, 0.0)], SCHEMA)
     with pytest.raises(Exception):
         zones.assign_zones(df, QUARTERS).collect()
+
+
+def test_boundary_clusters_come_from_stored_members(spark, tiny_dir):
+    """The detections are not read again for the boundary strip once the zones are matched."""
+    flagged = flag_boundary_clusters(spark, tiny_dir)
+    assert not any("detections" in name for name in flagged.inputFiles())
